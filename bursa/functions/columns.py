@@ -20,8 +20,8 @@ def date_contains(col: str | Column, text: str) -> Column:
     return c.contains(text) & c.isNotNull()
 
 
-# A trading day written exactly as YYYY-MM-DD with ASCII digits.
-ISO_DAY_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# A trading day written as YYYY-MM-DD with ASCII digits; the length check makes it exact.
+ISO_DAY_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def iso_day_reason(key: str | Column, day: str | Column) -> Column:
@@ -30,7 +30,7 @@ def iso_day_reason(key: str | Column, day: str | Column) -> Column:
     d = F.col(day) if isinstance(day, str) else day
     return (
         F.when(k.isNull(), F.lit("null_key"))
-        .when(d.isNull() | ~d.rlike(ISO_DAY_PATTERN), F.lit("bad_date"))
+        .when(d.isNull() | (F.length(d) != 10) | ~d.rlike(ISO_DAY_PATTERN), F.lit("bad_date"))
         .otherwise(F.lit(None).cast("string"))
     )
 

@@ -103,3 +103,52 @@ def latest_company_profiles(spark: SparkSession, tables_dir: str, work_dir: str
     rows = topic.select(*COMPANY_COLUMNS, *BAR_ORDER).where(F.col("COMPANYID").isNotNull())
     drain(table.upsert_stream(rows, checkpoint=f"{work_dir}/checkpoint"))
     return table.read()
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+LATE_JUNE_COLLECTION_SQL = """
+WITH candidates AS (
+  SELECT * FROM stock_topic WHERE "DATE" LIKE '%2023-06-2%' AND STOCKID IS NOT NULL
+), winners AS (
+  SELECT * FROM candidates
+  QUALIFY row_number() OVER (PARTITION BY STOCKID ORDER BY kafka_offset DESC, kafka_partition DESC) = 1
+)
+SELECT STOCKID AS _id, TICKER AS ticker, "DATE" AS "date", CLOSE AS close FROM winners
+UNION ALL
+SELECT _id, ticker, "date", close FROM stock_docs d
+WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.STOCKID = d._id)
+"""
+
+JUNE_COLLECTION_SQL = """
+WITH candidates AS (
+  SELECT * FROM stock_topic WHERE "DATE" LIKE '%2023-06%' AND STOCKID IS NOT NULL
+), winners AS (
+  SELECT * FROM candidates
+  QUALIFY row_number() OVER (PARTITION BY STOCKID ORDER BY kafka_offset DESC, kafka_partition DESC) = 1
+)
+SELECT STOCKID AS _id, TICKER AS ticker, "DATE" AS "date", "OPEN" AS "open", HIGH AS high, LOW AS low,
+       CLOSE AS close, VOLUME AS volume
+FROM winners
+UNION ALL
+SELECT _id, ticker, "date", "open", high, low, close, volume FROM stock_docs d
+WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.STOCKID = d._id)
+"""
+
+ALL_BARS_COLLECTION_SQL = """
+WITH winners AS (
+  SELECT * FROM stock_topic WHERE STOCKID IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY STOCKID ORDER BY kafka_offset DESC, kafka_partition DESC) = 1
+)
+SELECT STOCKID AS _id, TICKER AS ticker, "DATE" AS "date", "OPEN" AS "open", HIGH AS high, LOW AS low,
+       CLOSE AS close, VOLUME AS volume
+FROM winners
+UNION ALL
+SELECT _id, ticker, "date", "open", high, low, close, volume FROM stock_docs d
+WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.STOCKID = d._id)
+"""
+
+LATEST_COMPANY_PROFILES_SQL = """
+SELECT COMPANYID, TICKER, NAME, LOGO, date_trunc('millisecond', EVENT_TIME) AS EVENT_TIME
+FROM company_topic WHERE COMPANYID IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY COMPANYID ORDER BY kafka_offset DESC, kafka_partition DESC) = 1
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,15 +36,20 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs keep streaming checkpoints and the tables they write under it, so that a lost
-    executor or a restarted job finds them again. The setting must point at shared storage.
+    executor or a restarted job finds them again. On a cluster the setting must point at
+    shared storage. Only a ``local[...]`` session, whose single JVM is the whole cluster,
+    gets a fresh temporary folder when the setting is missing.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder the executors can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder the executors can reach"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
