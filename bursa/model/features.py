@@ -173,7 +173,6 @@ def scored_slots(train: DataFrame, layout: SlotLayout) -> tuple[DataFrame, Label
                 F.stddev_samp(c).alias(f"{c}_scale"),
                 F.stddev_pop(c).alias(f"{c}_sd"),
                 F.covar_pop(c, LABEL).alias(f"{c}_cov"),
-                F.corr(c, LABEL).alias(f"{c}_corr"),
             )
         ],
     )
@@ -188,7 +187,7 @@ def scored_slots(train: DataFrame, layout: SlotLayout) -> tuple[DataFrame, Label
     p = F.col("n_cat") / F.lit(float(n))
     var_x = p * (1 - p)
     cov = p * (F.col("label_mean") - F.lit(mean_y))
-    r2 = F.when(var_x > 0, cov * cov / (var_x * F.lit(sd_y * sd_y))).otherwise(F.lit(0.0))
+    r2 = F.when((var_x > 0) & F.lit(sd_y > 0), cov * cov / (var_x * F.lit(sd_y * sd_y))).otherwise(F.lit(0.0))
     constant = (var_x <= 0) | F.lit(sd_y == 0.0)
     indicators = stats.where(F.col("category_index") < last).select(
         (first_slot + F.col("category_index")).cast("int").alias("slot"),
@@ -203,10 +202,12 @@ def scored_slots(train: DataFrame, layout: SlotLayout) -> tuple[DataFrame, Label
 
     prices = []
     for c in PRICE_COLUMNS:
-        corr = g[f"{c}_corr"]
         sd_x = g[f"{c}_sd"] or 0.0
-        is_constant = sd_x == 0.0 or sd_y == 0.0 or corr is None
-        r2_value = 0.0 if is_constant else corr * corr
+        # r from the population covariance and deviations; a constant slot or label has no
+        # correlation (and Spark's corr would divide by zero under ANSI mode).
+        is_constant = sd_x == 0.0 or sd_y == 0.0
+        r = 0.0 if is_constant else g[f"{c}_cov"] / (sd_x * sd_y)
+        r2_value = r * r
         if is_constant:
             f_value = 0.0
         elif r2_value >= 1.0:
