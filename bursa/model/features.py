@@ -80,45 +80,54 @@ class SlotLayout:
                 )
 
 
-def slot_layout(train: DataFrame) -> SlotLayout:
-    """Count rows and distinct categories (one aggregate job, one row to the driver)."""
-    row = train.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("ticker").alias("tickers"),
-        F.countDistinct("date").alias("dates"),
-    ).first()
-    if row["rows"] == 0:
-        raise NoTrainingRows("no rows matched the training filter")
-    return SlotLayout(int(row["rows"]), int(row["tickers"]), int(row["dates"]))
-
-
-def category_dictionary(train: DataFrame) -> DataFrame:
-    """``column, value, category_index``: each distinct value numbered 0, 1, ... in code-point order.
+def category_stats(train: DataFrame) -> DataFrame:
+    """One row per (source, category): row count, mean label and index within its column.
 
-    Spark compares strings by their UTF-8 bytes, which is code-point order. The window is
-    partitioned by column over the distinct values, so its size is the dictionary's (the
-    model's width), not the row count.
+    Both categorical columns are aggregated in a single pass with grouping sets (partial
+    aggregation on the map side); the window that numbers the values runs over this small
+    result, partitioned by column, so its size is the dictionary's, not the row count's.
+    Spark compares strings by their UTF-8 bytes, which is code-point order.
     """
-    values = None
-    for column in CATEGORY_COLUMNS:
-        part = train.select(F.lit(column).alias("column"), F.col(column).alias("value")).distinct()
-        values = part if values is None else values.unionByName(part)
-    w = Window.partitionBy("column").orderBy("value")
-    return values.select("column", "value", (F.dense_rank().over(w) - 1).cast("double").alias("category_index"))
-
-
-def _category_stats(train: DataFrame) -> DataFrame:
-    """Per category: index within its column, row count and mean label."""
-    stats = None
-    for column in CATEGORY_COLUMNS:
-        part = train.groupBy(F.col(column).alias("category")).agg(
-            F.count(F.lit(1)).alias("n_cat"), F.avg(LABEL).alias("label_mean")
-        ).withColumn("source", F.lit(column))
-        stats = part if stats is None else stats.unionByName(part)
+    grouped = train.groupingSets([["ticker"], ["date"]], "ticker", "date").agg(
+        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("n_cat"), F.avg(LABEL).alias("label_mean")
+    )
+    stats = grouped.select(
+        F.when(F.col("_gid") == 1, F.lit("ticker")).otherwise(F.lit("date")).alias("source"),
+        F.when(F.col("_gid") == 1, F.col("ticker")).otherwise(F.col("date")).alias("category"),
+        "n_cat",
+        "label_mean",
+    )
     w = Window.partitionBy("source").orderBy("category")
     return stats.withColumn("category_index", F.row_number().over(w) - 1)
 
 
+def layout_of(stats: DataFrame) -> SlotLayout:
+    """Row count and distinct categories from :func:`category_stats` (a few rows to the driver)."""
+    counts = {
+        r["source"]: (r["values"], r["rows"])
+        for r in stats.groupBy("source").agg(F.count(F.lit(1)).alias("values"), F.sum("n_cat").alias("rows")).collect()
+    }
+    tickers, rows = counts.get("ticker", (0, 0))
+    dates, _ = counts.get("date", (0, 0))
+    if not rows:
+        raise NoTrainingRows("no rows matched the training filter")
+    return SlotLayout(int(rows), int(tickers), int(dates))
+
+
+def slot_layout(train: DataFrame) -> SlotLayout:
+    """Count rows and distinct tickers and dates of the training rows."""
+    return layout_of(category_stats(train))
+
+
+def category_dictionary(train: DataFrame) -> DataFrame:
+    """``column, value, category_index``: each distinct value numbered 0, 1, ... in code-point order."""
+    return category_stats(train).select(
+        F.col("source").alias("column"),
+        F.col("category").alias("value"),
+        F.col("category_index").cast("double").alias("category_index"),
+    )
+
+
 def _f_statistic(r2: Column, n: Column | float, constant: Column) -> Column:
     """F = r²(n−2)/(1−r²); 0 for a constant slot or label, +inf when r² reaches 1."""
     return (
@@ -150,17 +159,22 @@ class LabelStats:
     sd_y: float
 
 
-def slot_scores(train: DataFrame, layout: SlotLayout) -> DataFrame:
+def slot_scores(train: DataFrame, layout: SlotLayout, stats: DataFrame | None = None) -> DataFrame:
     """One row per slot: ``slot, source, category, scale, f_score`` and fitting statistics.
 
     Beside the reported columns it carries ``mean_x`` (slot mean), ``cov_xy`` (population
     covariance with the label) and ``sd_x`` (population deviation) for the regression.
     """
-    return scored_slots(train, layout)[0]
+    return scored_slots(train, layout, stats)[0]
 
 
-def scored_slots(train: DataFrame, layout: SlotLayout) -> tuple[DataFrame, LabelStats]:
-    """The slot score table and the label's statistics (see :func:`slot_scores`)."""
+def scored_slots(
+    train: DataFrame, layout: SlotLayout, stats: DataFrame | None = None
+) -> tuple[DataFrame, LabelStats]:
+    """The slot score table and the label's statistics (see :func:`slot_scores`).
+
+    ``stats`` is the :func:`category_stats` of ``train`` when the caller already has it.
+    """
     n = layout.rows
     g = train.agg(
         F.avg(LABEL).alias("mean_y"),
@@ -181,7 +195,7 @@ def scored_slots(train: DataFrame, layout: SlotLayout) -> tuple[DataFrame, Label
 
     # Indicator slots: with p = n_v / n, the slot has mean p, population variance p(1 − p)
     # and population covariance p(m_v − ȳ) with the label, m_v being the category's mean.
-    stats = _category_stats(train)
+    stats = category_stats(train) if stats is None else stats
     last = F.when(F.col("source") == "ticker", F.lit(layout.tickers - 1)).otherwise(F.lit(layout.dates - 1))
     first_slot = F.when(F.col("source") == "ticker", F.lit(layout.offset("ticker"))).otherwise(F.lit(layout.offset("date")))
     p = F.col("n_cat") / F.lit(float(n))

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from bursa.model.features import (
     LABEL,
     SlotLayout,
+    category_stats,
+    layout_of,
     scored_slots,
-    slot_layout,
     slot_value,
 )
 
@@ -109,10 +110,14 @@ def fit_price_model(train: DataFrame, reg: float = 0.3, elastic_net: float = 0.8
 
     Fails, naming the column, when ticker or date has fewer than two distinct values.
     """
-    layout = slot_layout(train)
-    layout.require_categories()
-    scores, label = scored_slots(train, layout)
-    (best,) = top_slots(scores, 1)
+    stats = category_stats(train).persist()
+    try:
+        layout = layout_of(stats)
+        layout.require_categories()
+        scores, label = scored_slots(train, layout, stats)
+        (best,) = top_slots(scores, 1)
+    finally:
+        stats.unpersist()
     slope = elastic_net_slope(best.cov_xy, best.sd_x, label.sd_y, reg, elastic_net)
     return PriceModel(slot=best, weight_raw=slope, mean_y=label.mean_y, rows=layout.rows, layout=layout)
 
@@ -145,9 +150,13 @@ def fit_top_k_model(
     Only the ``k`` selected slots are built (as scalar expressions, then assembled), so the
     cost does not grow with the number of categories.
     """
-    layout = slot_layout(train)
-    layout.require_categories()
-    slots = top_slots(scored_slots(train, layout)[0], k)
+    stats = category_stats(train).persist()
+    try:
+        layout = layout_of(stats)
+        layout.require_categories()
+        slots = top_slots(scored_slots(train, layout, stats)[0], k)
+    finally:
+        stats.unpersist()
     names = [f"_slot{i}" for i in range(len(slots))]
     data = train.select(F.col(LABEL), *[s.scaled().alias(n) for s, n in zip(slots, names)])
     data = VectorAssembler(inputCols=names, outputCol="_features").transform(data)

@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from bursa import schemas
 from bursa.model.features import (
     category_dictionary,
+    category_stats,
+    layout_of,
     scored_slots,
     slot_layout,
     training_rows,
@@ -104,12 +106,10 @@ def feature_vector_widths(spark: SparkSession, tables_dir: str, date_text: str =
 
 
 def _scores(spark: SparkSession, tables_dir: str, date_text: str) -> tuple[DataFrame, int]:
-    train = _train(spark, tables_dir, date_text).persist()
-    try:
-        layout = slot_layout(train)
-        scores, _ = scored_slots(train, layout)
-    finally:
-        train.unpersist()
+    train = _train(spark, tables_dir, date_text)
+    stats = category_stats(train)
+    layout = layout_of(stats)
+    scores, _ = scored_slots(train, layout, stats)
     return scores, layout.rows
 
 
