@@ -18,15 +18,16 @@ from bursa.session import new_job_folder
 from bursa.sources.collections import read_keyed_collection
 from bursa.sources.tables import table_path
 from bursa.sources.topics import read_company_topic, read_stock_topic
-from bursa.streaming.keyed_table import KeyedTable
+from bursa.streaming.keyed_table import KeyedTable, key_month_partition
 from bursa.streaming.runner import drain
 
 BAR_ORDER = [schemas.OFFSET, schemas.PARTITION]
 
 
 def bar_collection(spark: SparkSession, root: str) -> KeyedTable:
-    """The keyed bar collection stored under ``root``."""
-    return KeyedTable(spark, root, schemas.STOCK_DOCS_KEY, schemas.STOCK_DOCS.fieldNames(), BAR_ORDER)
+    """The keyed bar collection stored under ``root``, partitioned by the day in the key."""
+    key = schemas.STOCK_DOCS_KEY
+    return KeyedTable(spark, root, key, schemas.STOCK_DOCS.fieldNames(), BAR_ORDER, key_month_partition(key))
 
 
 def bar_upserts(topic: DataFrame, date_text: str | None) -> DataFrame:

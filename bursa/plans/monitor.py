@@ -14,7 +14,7 @@ from bursa.operators.relational import filter_date_like, project_columns
 from bursa.session import new_job_folder
 from bursa.sources.tables import table_path
 from bursa.sources.topics import read_stock_topic
-from bursa.streaming.keyed_table import KeyedTable
+from bursa.streaming.keyed_table import KeyedTable, key_month_partition
 from bursa.streaming.runner import drain, write_append
 
 MONITOR_COLUMNS = ["STOCKID", "DATE", "TICKER", "CLOSE"]
@@ -52,7 +52,7 @@ def latest_january_closes(spark: SparkSession, tables_dir: str, date_text: str =
     topic = read_stock_topic(spark, table_path(tables_dir, "stock_topic"), stream=True)
     order = [schemas.OFFSET, schemas.PARTITION]
     rows = filter_date_like(topic, date_text, column="DATE").select(*MONITOR_COLUMNS, *order).where(F.col("STOCKID").isNotNull())
-    table = KeyedTable(spark, f"{work_dir}/closes", "STOCKID", MONITOR_COLUMNS, order)
+    table = KeyedTable(spark, f"{work_dir}/closes", "STOCKID", MONITOR_COLUMNS, order, key_month_partition("STOCKID"))
     table.create(schema=topic.select(*MONITOR_COLUMNS).schema)
     drain(table.upsert_stream(rows, checkpoint=f"{work_dir}/checkpoint"))
     return table.read()

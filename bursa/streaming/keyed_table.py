@@ -1,21 +1,28 @@
 """A keyed table kept current by streaming upserts ("a later record replaces the document").
 
-Storage is a series of immutable Parquet snapshots plus a small commit log. Each
-micro-batch is reduced to its latest row per key (partial aggregation on the map side),
-merged with the previous snapshot in one shuffle on the key, and written as a new
-snapshot; only then is the version appended to the log. Readers take the newest logged
-version, so a reader never sees a half-written snapshot and a writer never overwrites the
-snapshot it is reading.
-
-Every stored row keeps its ordering columns (topic offset and partition), and a merge keeps
+Storage is plain Parquet written in versions, plus two small logs:
+
+* ``data/v=<version>/_part=<p>/``: the rows of partition ``p`` as of ``version``;
+* ``_log``: one row per committed version with the partitions it rewrote, appended only
+  after its data is written.
+
+A row's partition comes from an integer expression of the row (for bars, the trading day in
+the key), so a micro-batch of recent bars touches only the partitions of its days. A merge
+reduces the batch to its latest row per key (partial aggregation on the map side), reads
+only the touched partitions of the previous version, merges them in one shuffle on the key,
+writes them as the new version and commits. Untouched partitions are carried over by the
+manifest without being read or written. Readers take the newest committed version, so a
+reader never sees a half-written version, and a writer never overwrites what it reads.
+
+Every stored row keeps its ordering columns (topic offset and partition) and a merge keeps
 the greatest ordering per key. The merge of batch ``b`` always starts from the newest
-version older than ``b``, so when Structured Streaming replays a batch after a failure the
-result is rewritten identically: no record is lost and none is applied twice, whatever
-order or grouping the micro-batches arrive in.
+committed version older than ``b``; when Structured Streaming replays a batch after a
+failure, the same partitions are rewritten identically. No record is lost or applied
+twice, whatever order or grouping the micro-batches come in.
 
-On a document store with a native keyed upsert (MongoDB ``replaceOne`` by ``_id``, a
-Delta ``MERGE``), a deployment writes each reduced batch there instead; the reduction and
-its ordering stay the same.
+On a store with a native keyed upsert (MongoDB ``replaceOne`` by ``_id``, a Delta
+``MERGE``), a deployment writes each reduced batch there instead; the reduction and its
+ordering stay the same.
 """
 
 from __future__ import annotations
@@ -23,7 +30,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -32,10 +39,41 @@ from bursa.operators.latest import latest_per_key
 from bursa.streaming.runner import write_each_batch
 
 INITIAL_VERSION = -1
+PART = "_part"
+MAX_PARTITIONS_PER_VERSION = 1_000_000
+
+# One commit row per version: the partitions it rewrote and the folder holding them.
+_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("parts", T.ArrayType(T.LongType())),
+        T.StructField("folder", T.StringType()),
+    ]
+)
+
+
+def hash_partition(key: str, buckets: int = 64) -> Column:
+    """Default partition expression: a hash bucket of the key."""
+    return F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(buckets))
+
+
+def key_month_partition(key: str, buckets: int = 64) -> Column:
+    """Partition bars by the month of the trading day their key ends with (``TICKER_YYYY-MM-DD``).
+
+    New bars arrive for recent days, so a micro-batch of a live feed touches one or two
+    partitions (e.g. ``202306``). Keys that do not end with a day go to negative hash buckets.
+    """
+    month = F.expr(
+        f"try_cast(regexp_replace(substring(substring_index(`{key}`, '_', -1), 1, 7), '-', '') AS BIGINT)"
+    )
+    return F.coalesce(month, F.lit(-1) - hash_partition(key, buckets))
 
 
 class KeyedTable:
-    """A keyed table of ``columns`` (key first) ordered for upserts by ``order_columns``."""
+    """A keyed table of ``columns`` (key first) ordered for upserts by ``order_columns``.
+
+    One streaming query writes a table at a time; any number of readers may read it.
+    """
 
     def __init__(
         self,
@@ -44,40 +82,82 @@ class KeyedTable:
         key: str,
         columns: Sequence[str],
         order_columns: Sequence[str],
+        partition: Column | None = None,
     ):
+        """``partition`` must be an integer expression of the key alone (default: hash buckets)."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.columns = list(columns)
         self.order_columns = list(order_columns)
+        self.partition = partition if partition is not None else hash_partition(key)
         if self.columns[0] != key:
             raise ValueError("the key must be the first column")
 
-    # ----------------------------------------------------------------- layout
-    @property
-    def _log_path(self) -> str:
-        return f"{self.root}/_log"
-
-    def _snapshot_path(self, version: int) -> str:
-        return f"{self.root}/snapshot={version - INITIAL_VERSION:020d}"
+    # ---------------------------------------------------------------- state
+    # The committed state is the newest version and, per partition, the folder of the
+    # version that last rewrote it. It is metadata (one entry per partition), kept on the
+    # driver after the first load and advanced by every commit.
 
-    # ------------------------------------------------------------- versions
-    def current_version(self, before: int | None = None) -> int | None:
-        """Newest committed version, optionally only those older than ``before``."""
+    def _load(self, before: int | None = None) -> tuple[int | None, dict[int, str]]:
         try:
-            log = self.spark.read.parquet(self._log_path)
+            log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log")
         except AnalysisException:
-            return None
+            return None, {}
         if before is not None:
             log = log.where(F.col("version") < F.lit(before))
         (latest,) = log.agg(F.max("version")).first()
-        return latest
+        if latest is None:
+            return None, {}
+        per_part = (
+            log.select("version", "folder", F.explode("parts").alias("part"))
+            .groupBy("part")
+            .agg(F.max_by("folder", "version").alias("folder"))
+            .limit(MAX_PARTITIONS_PER_VERSION + 1)
+            .collect()
+        )
+        return latest, {int(r["part"]): f"{r['folder']}/{PART}={r['part']}" for r in per_part}
+
+    def _state(self, before: int | None = None) -> tuple[int | None, dict[int, str]]:
+        """Committed state, restricted to versions older than ``before`` when given."""
+        cached = getattr(self, "_cached", None)
+        if cached is None or (before is not None and cached[0] is not None and cached[0] >= before):
+            cached = self._load(before)
+            self._cached = cached
+        return cached
 
-    def _commit(self, version: int) -> None:
-        entry = self.spark.createDataFrame([(version,)], T.StructType([T.StructField("version", T.LongType())]))
-        entry.coalesce(1).write.mode("append").parquet(self._log_path)
-
-    # ------------------------------------------------------------- create
+    def current_version(self, before: int | None = None) -> int | None:
+        """Newest committed version, optionally only among those older than ``before``."""
+        if before is None:
+            self._cached = None
+        return self._state(before)[0]
+
+    # --------------------------------------------------------------- write
+    def _write_version(self, rows: DataFrame, version: int, parts: list[int], base: dict[int, str]) -> None:
+        """Write ``rows`` (holding exactly the partitions ``parts``) as ``version`` and commit."""
+        folder = f"{self.root}/data/v={version}"
+        if parts:
+            # Rebalancing on the partition lets AQE write about one file per small partition
+            # and split a large one into advisory-sized files.
+            rows.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(folder)
+        entry = self.spark.createDataFrame([(version, parts, folder)], _LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        paths = dict(base)
+        paths.update({p: f"{folder}/{PART}={p}" for p in parts})
+        self._cached = (version, paths)
+
+    @staticmethod
+    def _parts_of(rows: DataFrame) -> list[int]:
+        parts = [int(r[0]) for r in rows.select(PART).distinct().limit(MAX_PARTITIONS_PER_VERSION + 1).collect()]
+        if len(parts) > MAX_PARTITIONS_PER_VERSION:
+            raise ValueError(f"more than {MAX_PARTITIONS_PER_VERSION} partitions in one version")
+        return sorted(parts)
+
+    def _stored(self, df: DataFrame) -> DataFrame:
+        cols = [F.col(f"`{c}`") for c in self.columns + self.order_columns]
+        return df.select(*cols, self.partition.cast("long").alias(PART))
+
+    # -------------------------------------------------------------- create
     def create(self, initial: DataFrame | None = None, schema: T.StructType | None = None) -> "KeyedTable":
         """Seed the table from ``initial``, or empty with ``schema``.
 
@@ -93,37 +173,61 @@ class KeyedTable:
         seeded = initial.select(*[F.col(f"`{c}`") for c in self.columns]).where(F.col(f"`{self.key}`").isNotNull())
         for c in self.order_columns:
             seeded = seeded.withColumn(c, F.lit(None).cast("long"))
-        seeded.write.mode("overwrite").parquet(self._snapshot_path(INITIAL_VERSION))
-        self._commit(INITIAL_VERSION)
+        seeded = self._stored(seeded).persist()
+        try:
+            # An empty copy keeps the schema for versions that hold no partition yet.
+            seeded.limit(0).write.mode("overwrite").parquet(f"{self.root}/_schema")
+            self._write_version(seeded, INITIAL_VERSION, self._parts_of(seeded), {})
+        finally:
+            seeded.unpersist()
         return self
 
-    # --------------------------------------------------------------- read
+    # ---------------------------------------------------------------- read
+    def _schema(self) -> T.StructType:
+        schema = getattr(self, "_stored_schema", None)
+        if schema is None:
+            schema = self.spark.read.parquet(f"{self.root}/_schema").drop(PART).schema
+            self._stored_schema = schema
+        return schema
+
+    def _read_parts(self, paths: dict[int, str], parts: list[int] | None = None) -> DataFrame:
+        chosen = [paths[p] for p in (parts if parts is not None else sorted(paths)) if p in paths]
+        if not chosen:
+            return self.spark.createDataFrame([], self._schema())
+        return self.spark.read.schema(self._schema()).parquet(*chosen)
+
     def read(self, version: int | None = None, with_order: bool = False) -> DataFrame:
         """The table as of ``version`` (default: newest committed)."""
-        if version is None:
-            version = self.current_version()
-        if version is None:
+        latest, paths = self._load(None if version is None else version + 1)
+        if latest is None:
             raise RuntimeError(f"keyed table at {self.root} has no committed version")
-        df = self.spark.read.parquet(self._snapshot_path(version))
         cols = self.columns + (self.order_columns if with_order else [])
-        return df.select(*[F.col(f"`{c}`") for c in cols])
+        return self._read_parts(paths).select(*[F.col(f"`{c}`") for c in cols])
 
-    # -------------------------------------------------------------- merge
+    # --------------------------------------------------------------- merge
     def _order(self) -> list:
         # Seeded rows have null ordering; -1 sorts them before every real record.
         return [F.coalesce(F.col(c).cast("long"), F.lit(-1).cast("long")) for c in self.order_columns]
 
     def merge(self, updates: DataFrame, version: int) -> None:
         """Apply ``updates`` (key, columns and ordering columns) as version ``version``."""
-        previous = self.current_version(before=version)
+        previous, paths = self._state(before=version)
         if previous is None:
             raise RuntimeError(f"keyed table at {self.root} was not created")
         payload = self.columns + self.order_columns
         batch = latest_per_key(updates.select(*[F.col(f"`{c}`") for c in payload]), self.key, self._order(), payload)
-        base = self.read(previous, with_order=True)
-        merged = latest_per_key(base.unionByName(batch), self.key, self._order(), payload)
-        merged.write.mode("overwrite").parquet(self._snapshot_path(version))
-        self._commit(version)
+        batch = self._stored(batch).persist()
+        try:
+            # Only the partitions the batch touches are read, merged and rewritten. The
+            # partition is a function of the key, so a key never moves between partitions.
+            parts = self._parts_of(batch)
+            merged = batch
+            if parts:
+                base = self._stored(self._read_parts(paths, parts).select(*[F.col(f"`{c}`") for c in payload]))
+                merged = latest_per_key(base.unionByName(batch), self.key, self._order(), payload + [PART])
+            self._write_version(merged, version, parts, paths)
+        finally:
+            batch.unpersist()
 
     def upsert_stream(
         self,

@@ -167,3 +167,29 @@ def test_stream_join_equals_batch_join(spark, scratch):
     key = ["STOCKID", "NAME"]
     assert sorted(map(tuple, got[key].fillna("").values)) == sorted(map(tuple, batch[key].fillna("").values))
     assert len(got) == 2 * 2 * 7  # seven AAAA records per partition, two company versions
+
+
+def test_merge_rewrites_only_the_partitions_it_touches(spark, scratch):
+    from bursa.plans.ingest import bar_collection
+
+    docs = spark.createDataFrame(
+        [
+            ("AAAA_2023-05-02", "AAAA", "2023-05-02", 1.0, 1.0, 1.0, 1.0, 1),
+            ("AAAA_2023-06-05", "AAAA", "2023-06-05", 1.0, 1.0, 1.0, 2.0, 1),
+            ("odd-key", "AAAA", None, None, None, None, 3.0, None),
+        ],
+        STOCK_DOCS,
+    )
+    table = bar_collection(spark, f"{scratch}/bars").create(docs)
+    update = spark.createDataFrame(
+        [("AAAA_2023-06-05", "AAAA", "2023-06-05", 1.0, 1.0, 1.0, 9.0, 5, 10, 0), ("AAAA_2023-06-06", "AAAA", "2023-06-06", 1.0, 1.0, 1.0, 4.0, 5, 11, 0)],
+        "_id string, ticker string, date string, open double, high double, low double, close double, volume bigint, kafka_offset bigint, kafka_partition int",
+    )
+    table.merge(update, 0)
+    log = {r["version"]: sorted(r["parts"]) for r in spark.read.parquet(f"{scratch}/bars/_log").collect()}
+    assert log[0] == [202306]
+    assert len(log[-1]) == 3
+    got = {r["_id"]: r["close"] for r in table.read().collect()}
+    assert got == {"AAAA_2023-05-02": 1.0, "AAAA_2023-06-05": 9.0, "AAAA_2023-06-06": 4.0, "odd-key": 3.0}
+    # A fresh handle on the same folder (a restarted job) sees the same committed state.
+    assert {r["_id"] for r in bar_collection(spark, f"{scratch}/bars").read().collect()} == set(got)
