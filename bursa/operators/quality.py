@@ -9,12 +9,19 @@ from bursa.functions.columns import iso_day_reason
 from bursa.schemas import OFFSET, PARTITION
 
 
-def drop_replayed_copies(df: DataFrame, position: tuple[str, ...] = (PARTITION, OFFSET)) -> DataFrame:
+def drop_replayed_copies(
+    df: DataFrame, position: tuple[str, ...] = (PARTITION, OFFSET), copies_are_identical: bool = True
+) -> DataFrame:
     """One row per topic position. Rows sharing a position are copies of one record.
 
-    Producer retries repeat content at new positions and therefore all stay. This is a
-    hash aggregate on the position with partial aggregation before the shuffle.
+    Producer retries repeat content at new positions and therefore all stay. A replay
+    repeats the whole record, position included, so when copies are identical in every
+    column a plain ``distinct`` gives the same rows; it runs as a hash aggregate on all
+    columns (no sort on either side of the shuffle). With ``copies_are_identical=False``
+    one row is kept per position whatever the payload, at the cost of a sort aggregate.
     """
+    if copies_are_identical:
+        return df.distinct()
     return df.dropDuplicates(list(position))
 
 

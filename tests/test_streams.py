@@ -193,3 +193,20 @@ def test_merge_rewrites_only_the_partitions_it_touches(spark, scratch):
     assert got == {"AAAA_2023-05-02": 1.0, "AAAA_2023-06-05": 9.0, "AAAA_2023-06-06": 4.0, "odd-key": 3.0}
     # A fresh handle on the same folder (a restarted job) sees the same committed state.
     assert {r["_id"] for r in bar_collection(spark, f"{scratch}/bars").read().collect()} == set(got)
+
+
+def test_archive_keeps_every_delivery_once_across_restarts(spark, scratch):
+    from bursa.plans.topic_hygiene import archive_topic
+
+    rows = stock_rows()
+    topic = write_files(spark, rows[:5], STOCK_TOPIC, f"{scratch}/topic", [2, 3])
+    work = f"{scratch}/work"
+    drain(archive_topic(spark, topic, work, max_files_per_trigger=1))
+    # The job stops; a replayed copy of the first records and new records arrive; it restarts.
+    write_files(spark, rows[:2] + rows[5:], STOCK_TOPIC, f"{scratch}/more", [2, 4])
+    for name in sorted(os.listdir(f"{scratch}/more")):
+        os.rename(f"{scratch}/more/{name}", f"{topic}/z-{name}")
+    drain(archive_topic(spark, topic, work, max_files_per_trigger=1))
+    drain(archive_topic(spark, topic, work, max_files_per_trigger=1))
+    got = sorted(r["kafka_offset"] for r in spark.read.parquet(f"{work}/archive").collect())
+    assert got == sorted([seq for seq, *_ in STOCK_EDGE] + [1, 2])
