@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursa import schemas
-from bursa.operators.relational import filter_date_like, rename_to_collection
+from bursa.operators.relational import align_to_target, filter_date_like, rename_to_collection
 from bursa.session import new_job_folder
 from bursa.sources.collections import read_keyed_collection
 from bursa.sources.tables import table_path
@@ -31,10 +31,14 @@ def bar_collection(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def bar_upserts(topic: DataFrame, date_text: str | None) -> DataFrame:
-    """Topic records turned into collection rows with their ordering, null keys rejected."""
+    """Topic records turned into collection rows with their ordering, null keys rejected.
+
+    Columns are renamed to lower case and then mapped onto the collection by position, as
+    an ``INSERT INTO collection SELECT ...`` does, which is how ``stockid`` becomes ``_id``.
+    """
     if date_text is not None:
         topic = filter_date_like(topic, date_text, column="DATE")
-    rows = rename_to_collection(topic, keep=BAR_ORDER)
+    rows = align_to_target(rename_to_collection(topic, keep=BAR_ORDER), schemas.STOCK_DOCS.fieldNames() + BAR_ORDER)
     return rows.where(F.col("_id").isNotNull())
 
 

@@ -6,11 +6,13 @@ output is a multiset. The stream is stateless (filter and projection only): no s
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursa import schemas
-from bursa.operators.relational import filter_date_like, project_columns
+from bursa.operators.relational import filter_date_like
 from bursa.session import new_job_folder
 from bursa.sources.tables import table_path
 from bursa.sources.topics import read_stock_topic
@@ -20,9 +22,19 @@ from bursa.streaming.runner import drain, write_append
 MONITOR_COLUMNS = ["STOCKID", "DATE", "TICKER", "CLOSE"]
 
 
+# The monitor's query, over the topic named as a view; ``:text`` is the date text sought.
+CLOSES_QUERY = "SELECT STOCKID, `DATE`, TICKER, CLOSE FROM {view} WHERE `DATE` LIKE concat('%', :text, '%')"
+
+
 def closes_matching(topic: DataFrame, date_text: str) -> DataFrame:
-    """``STOCKID, DATE, TICKER, CLOSE`` of records whose DATE contains ``date_text``."""
-    return project_columns(filter_date_like(topic, date_text, column="DATE"), MONITOR_COLUMNS)
+    """``STOCKID, DATE, TICKER, CLOSE`` of records whose DATE contains ``date_text``.
+
+    Written as SQL over a view of the topic; the pattern folds to a constant, so Catalyst
+    still turns it into a ``Contains`` filter. Works on streams and tables alike.
+    """
+    view = f"stock_topic_{uuid.uuid4().hex[:12]}"
+    topic.createOrReplaceTempView(view)
+    return topic.sparkSession.sql(CLOSES_QUERY.format(view=view), args={"text": date_text})
 
 
 def monitor_closes(

@@ -97,9 +97,10 @@ SCHEMA_REGISTRY = T.StructType(
     ]
 )
 
-# Rename map from topic columns to the collection's columns; STOCKID becomes the key.
+# Rename map from topic columns to lower case, in the collection's column order. The key
+# keeps its topic name (``stockid``); writing to the collection maps it to ``_id`` by position.
 TOPIC_TO_COLLECTION = [
-    ("STOCKID", "_id"),
+    ("STOCKID", "stockid"),
     ("TICKER", "ticker"),
     ("DATE", "date"),
     ("OPEN", "open"),

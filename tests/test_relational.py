@@ -31,7 +31,8 @@ def topic(spark, rows):
 def test_rename_and_align_by_position(spark):
     df = topic(spark, [("s1", "2024-01-11", 1.5, 0, 1)])
     renamed = rename_to_collection(df)
-    assert renamed.columns == STOCK_DOCS.fieldNames()
+    assert renamed.columns == ["stockid"] + STOCK_DOCS.fieldNames()[1:]
+    assert align_to_target(renamed, STOCK_DOCS.fieldNames()).first()["_id"] == "s1"
     aligned = align_to_target(project_columns(df, ["STOCKID", "TICKER", "DATE", "OPEN", "HIGH", "LOW", "CLOSE", "VOLUME"]), STOCK_DOCS.fieldNames())
     assert aligned.first()["_id"] == "s1"
     with pytest.raises(ValueError):
