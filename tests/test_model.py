@@ -120,3 +120,15 @@ def test_coefficients_follow_the_closed_form(spark):
     b = math.copysign(1, s["c"]) * max(abs(s["c"]) / s["sx"] - 0.24, 0) / (1 + 0.06 / s["sy"]) / s["sx"]
     assert math.isclose(row["weight"], b * s["s"], rel_tol=1e-9)
     assert math.isclose(row["intercept"], s["my"] - b * s["mx"], rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_whole_mllib_pipeline_matches_the_closed_form(spark):
+    from bursa.model.stages import price_pipeline, prediction_report
+    from bursa.plans.price_model import score_training_rows
+
+    train = _train(spark)
+    fitted = price_pipeline().fit(train)
+    got = prediction_report(fitted.transform(train)).toPandas().set_index("_id")
+    want = score_training_rows(train, fit_price_model(train)).toPandas().set_index("_id").loc[got.index]
+    assert ((got.feature - want.feature).abs() <= 1e-9 * want.feature.abs().clip(lower=1)).all()
+    assert ((got.prediction - want.prediction).abs() <= 1e-4 * want.prediction.abs().clip(lower=1)).all()
