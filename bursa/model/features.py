@@ -233,6 +233,30 @@ def scored_slots(
     return indicators.unionByName(price_rows), LabelStats(mean_y, sd_y)
 
 
+def f_test_p_value(f_score, n: int):
+    """One minus the F(1, n−2) cumulative probability of ``f_score``, in double precision.
+
+    The cumulative probability is the regularized incomplete beta function evaluated by
+    commons-math on the JVM (Spark ships it), which is how MLlib's F-test computes it; a
+    p-value below about 1e-16 therefore becomes exactly 0, as it does there.
+    """
+    d = float(n - 2)
+    x = f_score / (f_score + F.lit(d))
+    cdf = F.call_function(
+        "reflect",
+        F.lit("org.apache.commons.math3.special.Beta"),
+        F.lit("regularizedBeta"),
+        x,
+        F.lit(0.5),
+        F.lit(d / 2),
+    ).cast("double")
+    return (
+        F.when(f_score <= 0, F.lit(1.0))
+        .when(f_score == float("inf"), F.lit(0.0))
+        .otherwise(F.lit(1.0) - cdf)
+    )
+
+
 def slot_value(source: str, category: str | None, columns: dict[str, str] | None = None) -> Column:
     """The unscaled value of a slot on a row (indicator: 1.0 when the category matches)."""
     columns = columns or {}

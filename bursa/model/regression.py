@@ -25,6 +25,7 @@ from bursa.model.features import (
     LABEL,
     SlotLayout,
     category_stats,
+    f_test_p_value,
     layout_of,
     scored_slots,
     slot_value,
@@ -99,14 +100,26 @@ def _slot_from_row(row) -> Slot:
     )
 
 
-def top_slots(scores: DataFrame, k: int) -> list[Slot]:
-    """The ``k`` slots with the greatest F, ties to the lower slot (a distributed top-k)."""
-    rows = scores.orderBy(F.col("f_score").desc(), F.col("slot").asc()).limit(k).collect()
-    return [_slot_from_row(r) for r in rows]
+def top_slots(scores: DataFrame, k: int, rank_by: str = "f", rows: int | None = None) -> list[Slot]:
+    """The ``k`` best slots, ties to the lower slot (a distributed top-k).
+
+    ``rank_by="f"`` takes the greatest F statistic. ``rank_by="p_value"`` takes the
+    smallest F-test p-value, as MLlib's selector does; strong slots then all tie at 0.
+    """
+    if rank_by == "f":
+        key = F.col("f_score").desc()
+    elif rank_by == "p_value":
+        if rows is None:
+            raise ValueError("ranking by p-value needs the row count")
+        key = f_test_p_value(F.col("f_score"), rows).asc()
+    else:
+        raise ValueError(f"rank_by must be 'f' or 'p_value', not {rank_by!r}")
+    picked = scores.orderBy(key, F.col("slot").asc()).limit(k).collect()
+    return [_slot_from_row(r) for r in picked]
 
 
-def fit_price_model(train: DataFrame, reg: float = 0.3, elastic_net: float = 0.8) -> PriceModel:
-    """Select the best slot by F and fit the one-slot elastic net on ``train``.
+def fit_price_model(train: DataFrame, reg: float = 0.3, elastic_net: float = 0.8, rank_by: str = "f") -> PriceModel:
+    """Select the best slot (by F, or by p-value) and fit the one-slot elastic net on ``train``.
 
     Fails, naming the column, when ticker or date has fewer than two distinct values.
     """
@@ -115,7 +128,7 @@ def fit_price_model(train: DataFrame, reg: float = 0.3, elastic_net: float = 0.8
         layout = layout_of(stats)
         layout.require_categories()
         scores, label = scored_slots(train, layout, stats)
-        (best,) = top_slots(scores, 1)
+        (best,) = top_slots(scores, 1, rank_by, layout.rows)
     finally:
         stats.unpersist()
     slope = elastic_net_slope(best.cov_xy, best.sd_x, label.sd_y, reg, elastic_net)

@@ -21,6 +21,7 @@ from bursa.model.features import (
     slot_layout,
     training_rows,
 )
+from bursa.model.features import f_test_p_value
 from bursa.model.regression import PriceModel, fit_price_model, fit_top_k_model
 from bursa.operators.joins import join_with_small_side
 from bursa.plans.ingest import ingest_bars
@@ -119,30 +120,6 @@ def feature_f_scores(spark: SparkSession, tables_dir: str, date_text: str = TRAI
     return scores.select("slot", "source", "category", "scale", "f_score")
 
 
-def f_test_p_value(f_score, n: int):
-    """One minus the F(1, n−2) cumulative probability of ``f_score``, in double precision.
-
-    The cumulative probability is the regularized incomplete beta function evaluated by
-    commons-math on the JVM (Spark ships it), which is how MLlib's F-test computes it; a
-    p-value below about 1e-16 therefore becomes exactly 0, as it does there.
-    """
-    d = float(n - 2)
-    x = f_score / (f_score + F.lit(d))
-    cdf = F.call_function(
-        "reflect",
-        F.lit("org.apache.commons.math3.special.Beta"),
-        F.lit("regularizedBeta"),
-        x,
-        F.lit(0.5),
-        F.lit(d / 2),
-    ).cast("double")
-    return (
-        F.when(f_score <= 0, F.lit(1.0))
-        .when(f_score == float("inf"), F.lit(0.0))
-        .otherwise(F.lit(1.0) - cdf)
-    )
-
-
 def select_top_feature_by_pvalue(spark: SparkSession, tables_dir: str, date_text: str = TRAIN_PATTERN) -> DataFrame:
     """The slot with the smallest F-test p-value, ties to the lowest slot."""
     scores, n = _scores(spark, tables_dir, date_text)

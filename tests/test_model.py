@@ -132,3 +132,12 @@ def test_whole_mllib_pipeline_matches_the_closed_form(spark):
     want = score_training_rows(train, fit_price_model(train)).toPandas().set_index("_id").loc[got.index]
     assert ((got.feature - want.feature).abs() <= 1e-9 * want.feature.abs().clip(lower=1)).all()
     assert ((got.prediction - want.prediction).abs() <= 1e-4 * want.prediction.abs().clip(lower=1)).all()
+
+
+def test_rank_by_p_value_follows_the_stock_selector(spark):
+    train = _train(spark)
+    scaled = fit_features(train).transform(train)
+    chosen = stock_selector().fit(scaled).selectedFeatures[0]
+    assert fit_price_model(train, rank_by="p_value").slot.slot == chosen
+    with pytest.raises(ValueError):
+        fit_price_model(train, rank_by="chi2")
