@@ -44,8 +44,15 @@ def read_topic(
 
 
 def record_time(ts) -> "F.Column":
-    """A record timestamp as millisecond wall-clock time without a zone."""
-    return F.date_trunc("millisecond", ts).cast(T.TimestampNTZType())
+    """A record timestamp as millisecond wall-clock time without a zone.
+
+    The microseconds past the last whole millisecond are subtracted from the zone-less
+    value itself, so the result does not depend on the session time zone.
+    """
+    wall = ts.cast(T.TimestampNTZType())
+    seconds = F.extract(F.lit("SECOND"), wall)
+    sub_millis = F.pmod((seconds * 1_000_000).cast("bigint"), F.lit(1000))
+    return F.timestamp_add("MICROSECOND", -sub_millis, wall)
 
 
 def read_stock_topic(spark: SparkSession, path: str, stream: bool = True, **options) -> DataFrame:

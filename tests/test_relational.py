@@ -85,3 +85,19 @@ def test_malformed_bars_reasons(spark):
     valid, bad = split_malformed_bars(topic(spark, rows))
     assert [r["STOCKID"] for r in valid.collect()] == ["s5"]
     assert {r["kafka_offset"]: r["reason"] for r in bad.collect()} == {1: "null_key", 2: "bad_date", 3: "bad_date", 4: "bad_date", 6: "bad_date", 7: "bad_date"}
+
+
+def test_record_time_truncates_to_milliseconds_in_any_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from bursa.sources.topics import record_time
+
+    # 02:30 on 10 March 2024 does not exist in New York; a zone-less value must keep it.
+    df = spark.createDataFrame([(datetime.datetime(2024, 3, 10, 2, 30, 0, 123456),)], "ts timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        (value,) = df.select(record_time(F.col("ts"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert value == datetime.datetime(2024, 3, 10, 2, 30, 0, 123000)
