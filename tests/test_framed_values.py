@@ -209,3 +209,14 @@ def s_subject(spark, tables, sid):
     if tables not in _subjects:
         _subjects[tables] = {r[0]: r[1] for r in spark.read.parquet(f"{tables}/schema_registry.parquet").select("schema_id", "subject").collect()}
     return _subjects[tables].get(sid)
+
+
+def test_raw_ingest_quarantines_exactly_the_bad_stock_values(spark, scratch):
+    tables = data_dir("odd")
+    work = f"{scratch}/raw"
+    raw_values.ingest_from_raw_values(spark, tables, work_dir=work).count()
+    got = sorted(map(tuple, spark.read.parquet(f"{work}/quarantine").select("topic", "partition", "offset", "reason").collect()))
+    want = sorted(
+        map(tuple, raw_values.quarantine_bad_values(spark, tables).where("topic = 'market.stock_bars'").collect())
+    )
+    assert got == want and len(want) > 0

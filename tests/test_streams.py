@@ -210,3 +210,18 @@ def test_archive_keeps_every_delivery_once_across_restarts(spark, scratch):
     drain(archive_topic(spark, topic, work, max_files_per_trigger=1))
     got = sorted(r["kafka_offset"] for r in spark.read.parquet(f"{work}/archive").collect())
     assert got == sorted([seq for seq, *_ in STOCK_EDGE] + [1, 2])
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cuts=st.lists(st.integers(min_value=1, max_value=6), min_size=1, max_size=4), order=st.randoms(), salts=st.integers(1, 5))
+def test_stream_join_is_independent_of_batching(spark, cuts, order, salts):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stock_all = stock_rows() + stock_rows(partition=1)
+    order.shuffle(stock_all)
+    companies = company_rows()
+    order.shuffle(companies)
+    stock = write_files(spark, stock_all, STOCK_TOPIC, f"{run}/stock", cuts + [len(stock_all)])
+    company = write_files(spark, companies, COMPANY_TOPIC, f"{run}/company", [1, 2, 1])
+    drain(join_topics(spark, stock, company, f"{run}/join", "2024-01-11", salt_buckets=salts, max_files_per_trigger=1))
+    got = sorted(map(tuple, spark.read.parquet(f"{run}/join/pairs").select("STOCKID", "NAME").collect()))
+    assert got == [("s1", "Alpha"), ("s1", "Alpha"), ("s1", "Alpha Tbk"), ("s1", "Alpha Tbk")]
