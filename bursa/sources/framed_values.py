@@ -2,8 +2,8 @@
 
 A value is framed as one zero byte, a four-byte big-endian schema id and an Avro binary
 body written with that (registered) schema. The frame checks run as built-in Spark
-expressions; only bodies that pass them go through the vectorized decoder in
-``mapInArrow`` (Arrow batches, no per-row Python objects). Values are decoded against
+expressions; only the schema id and body of values that pass them go to the vectorized
+decoder, a scalar Arrow UDF (Arrow batches, no per-row Python objects). Values are decoded against
 their own writer schema and fields are matched to the output by name.
 
 The registry is metadata (one row per schema version) and is read when the plan is built,
@@ -16,7 +16,7 @@ does not decode is tagged with the first failing check: ``short_frame``, ``bad_m
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -81,46 +81,67 @@ def frame_reason(by_topic: dict[str, dict[int, str]]) -> F.Column:
     )
 
 
-def _decoder(fields_by_id: dict[int, list[Field]], passthrough: list[str], target: T.StructType):
-    target_types = {f.name: f.dataType for f in target.fields}
-
-    def arrow_type(dt: T.DataType) -> pa.DataType:
-        return {
-            T.StringType(): pa.string(),
-            T.DoubleType(): pa.float64(),
-            T.LongType(): pa.int64(),
-            T.IntegerType(): pa.int32(),
-            T.BinaryType(): pa.binary(),
-            T.FloatType(): pa.float32(),
-            T.BooleanType(): pa.bool_(),
-        }[dt]
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            reason = batch.column("_reason")
-            ids = batch.column("_schema_id").to_numpy(zero_copy_only=False)
-            pending = np.asarray(reason.is_null())
-            groups = [(None, np.nonzero(~pending)[0])]
-            for sid in np.unique(ids[pending]):
-                groups.append((int(sid), np.nonzero(pending & (ids == sid))[0]))
-            for sid, rows in groups:
-                if rows.size == 0:
-                    continue
-                part = batch.take(pa.array(rows))
-                columns = {c: part.column(c) for c in passthrough}
-                if sid is None:
-                    decoded, reasons = {}, part.column("_reason")
-                else:
-                    decoded, ok = decode_records(part.column("_body"), fields_by_id[sid])
-                    reasons = pa.array(np.where(ok, None, "bad_body"), type=pa.string())
-                for name, dt in target_types.items():
-                    t = arrow_type(dt)
-                    col = decoded.get(name)
-                    columns[name] = col.cast(t) if col is not None else pa.nulls(len(part), type=t)
-                columns["reason"] = reasons
-                yield pa.RecordBatch.from_pydict(columns)
-
-    return decode
+_ARROW_TYPES = {
+    T.StringType(): pa.string(),
+    T.DoubleType(): pa.float64(),
+    T.LongType(): pa.int64(),
+    T.IntegerType(): pa.int32(),
+    T.BinaryType(): pa.binary(),
+    T.FloatType(): pa.float32(),
+    T.BooleanType(): pa.bool_(),
+}
+DECODED_FLAG = "_decoded"
+
+
+def _body_decoder(fields_by_id: dict[int, list[Field]], target: T.StructType):
+    """A scalar Arrow UDF: (schema id, body) -> struct of the target fields and a decoded flag.
+
+    Rows of one batch are grouped by schema id; each group is decoded in one vectorized
+    pass and the results are put back in row order. A null body gives a null struct.
+    """
+    names = target.fieldNames()
+    types = [_ARROW_TYPES[f.dataType] for f in target.fields]
+    out_type = T.StructType(list(target.fields) + [T.StructField(DECODED_FLAG, T.BooleanType())])
+
+    @F.arrow_udf(out_type)
+    def decode(ids: pa.Array, bodies: pa.Array) -> pa.Array:
+        n = len(bodies)
+        present = ~np.asarray(bodies.is_null())
+        id_values = np.asarray(ids.fill_null(-1).to_numpy(zero_copy_only=False), dtype=np.int64)
+        groups = [(None, np.nonzero(~present)[0])]
+        groups += [(int(sid), np.nonzero(present & (id_values == sid))[0]) for sid in np.unique(id_values[present])]
+        columns: list[list[pa.Array]] = [[] for _ in names]
+        flags, validity, order = [], [], []
+        for sid, rows in groups:
+            if rows.size == 0:
+                continue
+            order.append(rows)
+            if sid is None:
+                for i, t in enumerate(types):
+                    columns[i].append(pa.nulls(rows.size, type=t))
+                flags.append(pa.nulls(rows.size, type=pa.bool_()))
+                validity.append(np.zeros(rows.size, dtype=bool))
+                continue
+            decoded, ok = decode_records(bodies.take(pa.array(rows)), fields_by_id[sid])
+            for i, (name, t) in enumerate(zip(names, types)):
+                col = decoded.get(name)
+                columns[i].append(col.cast(t) if col is not None else pa.nulls(rows.size, type=t))
+            flags.append(pa.array(ok))
+            validity.append(np.ones(rows.size, dtype=bool))
+        if not order:
+            return pa.nulls(0, type=pa.struct([pa.field(nm, t) for nm, t in zip(names, types)] + [pa.field(DECODED_FLAG, pa.bool_())]))
+        # Undo the grouping: position j of the concatenation holds original row order[j].
+        back = np.empty(n, dtype=np.int64)
+        back[np.concatenate(order)] = np.arange(n)
+        take = pa.array(back)
+        arrays = [pa.concat_arrays(parts).take(take) for parts in columns]
+        arrays.append(pa.concat_arrays(flags).take(take))
+        mask = pa.array(~np.concatenate(validity)[back])
+        return pa.StructArray.from_arrays(arrays, names=names + [DECODED_FLAG], mask=mask)
+
+    # Marked non-deterministic so that Catalyst never copies the call into a pushed-down
+    # filter: each body is decoded exactly once, however many columns read the result.
+    return decode.asNondeterministic()
 
 
 def decode_framed(
@@ -133,22 +154,24 @@ def decode_framed(
     """Decode the non-null values of ``topics`` into ``target``'s columns.
 
     Output: ``passthrough`` columns, the target columns and ``reason`` (null when the value
-    decoded). Works on batch tables and streams alike.
+    decoded). Only the schema id and the body of values that pass the frame checks reach
+    Python; everything else stays in the JVM. Works on batch tables and streams alike.
     """
     by_topic = registered_schemas(registry, topics)
     fields_by_id = {sid: parse_record_schema(text) for ids in by_topic.values() for sid, text in ids.items()}
-    passthrough = list(passthrough)
+    decode = _body_decoder(fields_by_id, target)
     framed = values.where(F.col("topic").isin(list(topics)) & F.col("value").isNotNull()).select(
         *passthrough,
-        frame_reason(by_topic).alias("_reason"),
+        frame_reason(by_topic).alias("_frame_reason"),
         _schema_id().alias("_schema_id"),
         F.substring(F.col("value"), 6, 1 << 30).alias("_body"),
     )
-    in_fields = {f.name: f for f in framed.schema.fields}
-    out_schema = T.StructType(
-        [in_fields[c] for c in passthrough] + list(target.fields) + [T.StructField("reason", T.StringType())]
-    )
-    return framed.mapInArrow(_decoder(fields_by_id, passthrough, target), out_schema)
+    body = F.when(F.col("_frame_reason").isNull(), F.col("_body"))
+    with_body = framed.select(*passthrough, "_frame_reason", decode(F.col("_schema_id"), body).alias("_d"))
+    reason = F.coalesce(
+        F.col("_frame_reason"), F.when(~F.col(f"_d.{DECODED_FLAG}"), F.lit("bad_body"))
+    ).alias("reason")
+    return with_body.select(*passthrough, *[F.col(f"_d.{c}").alias(c) for c in target.fieldNames()], reason)
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:
