@@ -18,7 +18,7 @@ from bursa.session import new_job_folder
 from bursa.sources.collections import read_keyed_collection
 from bursa.sources.tables import table_path
 from bursa.sources.topics import read_company_topic, read_stock_topic
-from bursa.streaming.keyed_table import KeyedTable, key_month_partition
+from bursa.streaming.keyed_table import KeyedTable, hash_partition, key_month_partition
 from bursa.streaming.runner import drain
 
 BAR_ORDER = [schemas.OFFSET, schemas.PARTITION]
@@ -102,7 +102,9 @@ def latest_company_profiles(spark: SparkSession, tables_dir: str, work_dir: str
     """Keep the latest profile of every company as a keyed table, upserted as the topic streams."""
     work_dir = work_dir or new_job_folder(spark, "latest_company_profiles")
     topic = read_company_topic(spark, table_path(tables_dir, "company_topic"), stream=True)
-    table = KeyedTable(spark, f"{work_dir}/companies", "COMPANYID", COMPANY_COLUMNS, BAR_ORDER)
+    # Profiles number in the thousands (one per listed company and version): a few hash
+    # buckets of the key are plenty.
+    table = KeyedTable(spark, f"{work_dir}/companies", "COMPANYID", COMPANY_COLUMNS, BAR_ORDER, hash_partition("COMPANYID", 8))
     empty = topic.select(*COMPANY_COLUMNS).schema
     table.create(schema=empty)
     rows = topic.select(*COMPANY_COLUMNS, *BAR_ORDER).where(F.col("COMPANYID").isNotNull())
