@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from bursa import schemas
 from bursa.operators.joins import COMPANY_JOIN_COLUMNS, STOCK_JOIN_COLUMNS, join_on_ticker
 from bursa.operators.relational import filter_date_equals, filter_date_like
+from bursa.operators.split_write import read_part, write_split
 from bursa.plans.ingest import bar_collection, bar_upserts
 from bursa.session import new_job_folder
 from bursa.sources.collections import read_collection, read_keyed_collection
@@ -50,27 +51,29 @@ def _inputs(spark: SparkSession, tables_dir: str, stream: bool) -> tuple[DataFra
     return values, registry
 
 
-def decode_stock_values(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def _decode_to_tables(spark: SparkSession, tables_dir: str, topic: str, payload: T.StructType, work_dir: str) -> DataFrame:
+    """Decode one topic's values once, writing decoded rows and the quarantine side by side."""
+    values, registry = _inputs(spark, tables_dir, stream=False)
+    decoded = decode_framed(values, registry, [topic], payload)
+    good, bad = write_split(decoded, F.col("reason").isNotNull(), f"{work_dir}/values")
+    return read_part(spark, good, decoded.schema)
+
+
+def decode_stock_values(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Typed stock rows from the stock-bar topic's decodable values.
 
-    With ``quarantine_path``, values that do not decode are written there with their reason
-    from the same decoding pass.
+    Values that do not decode go to a quarantine table (``<work_dir>/values/_rejected=true``)
+    written by the same decoding pass, instead of failing the job.
     """
-    values, registry = _inputs(spark, tables_dir, stream=False)
-    decoded = decode_framed(values, registry, [STOCK_TOPIC_NAME], schemas.STOCK_PAYLOAD)
-    if quarantine_path:
-        decoded = decoded.persist()
-        quarantined_rows(decoded).write.mode("overwrite").parquet(quarantine_path)
+    work_dir = work_dir or new_job_folder(spark, "decode_stock_values")
+    decoded = _decode_to_tables(spark, tables_dir, STOCK_TOPIC_NAME, schemas.STOCK_PAYLOAD, work_dir)
     return decoded_rows(decoded).select(*STOCK_DECODED_COLUMNS)
 
 
-def decode_company_values(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Typed company rows from the company-profile topic's decodable values."""
-    values, registry = _inputs(spark, tables_dir, stream=False)
-    decoded = decode_framed(values, registry, [COMPANY_TOPIC_NAME], schemas.COMPANY_PAYLOAD)
-    if quarantine_path:
-        decoded = decoded.persist()
-        quarantined_rows(decoded).write.mode("overwrite").parquet(quarantine_path)
+def decode_company_values(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Typed company rows from the company-profile topic's decodable values, bad ones quarantined."""
+    work_dir = work_dir or new_job_folder(spark, "decode_company_values")
+    decoded = _decode_to_tables(spark, tables_dir, COMPANY_TOPIC_NAME, schemas.COMPANY_PAYLOAD, work_dir)
     return decoded_rows(decoded).select(*COMPANY_DECODED_COLUMNS)
 
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bursa import schemas
 from bursa.functions.columns import position_order
 from bursa.operators.latest import latest_per_key
-from bursa.operators.quality import drop_replayed_copies, split_malformed_bars
+from bursa.functions.columns import iso_day_reason
+from bursa.operators.quality import drop_replayed_copies
+from bursa.operators.split_write import read_part, write_split
 from bursa.session import new_job_folder
 from bursa.sources.tables import table_path
 from bursa.sources.topics import read_stock_topic
@@ -33,25 +36,17 @@ def dedupe_replayed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 QUARANTINE_COLUMNS = [schemas.PARTITION, schemas.OFFSET, "STOCKID", "DATE", "reason"]
 
 
-def quarantine_malformed_bars(
-    spark: SparkSession,
-    tables_dir: str,
-    valid_path: str | None = None,
-    quarantine_path: str | None = None,
-) -> DataFrame:
+def quarantine_malformed_bars(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Records without a bar key or with a day not written YYYY-MM-DD, with the reason.
 
-    With output paths given, valid records are written on unchanged and quarantined ones to
-    their own table, from one scan of the topic.
+    Valid records are written on unchanged and quarantined ones to their own table, both
+    from one scan of the topic; the quarantine table is returned.
     """
+    work_dir = work_dir or new_job_folder(spark, "quarantine_malformed_bars")
     topic = read_stock_topic(spark, table_path(tables_dir, "stock_topic"), stream=False)
-    valid, quarantined = split_malformed_bars(topic)
-    if valid_path:
-        valid.write.mode("overwrite").parquet(valid_path)
-    if quarantine_path:
-        quarantined.write.mode("overwrite").parquet(quarantine_path)
-        return spark.read.parquet(quarantine_path).select(*QUARANTINE_COLUMNS)
-    return quarantined.select(*QUARANTINE_COLUMNS)
+    tagged = topic.withColumn("reason", iso_day_reason("STOCKID", "DATE"))
+    valid_path, quarantine_path = write_split(tagged, F.col("reason").isNotNull(), f"{work_dir}/checked")
+    return read_part(spark, quarantine_path, tagged.schema).select(*QUARANTINE_COLUMNS)
 
 
 def latest_bar_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,3 +101,16 @@ def test_record_time_truncates_to_milliseconds_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert value == datetime.datetime(2024, 3, 10, 2, 30, 0, 123000)
+
+
+def test_split_write_fills_both_tables_from_one_pass(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from bursa.operators.split_write import read_part, write_split
+
+    df = topic(spark, [("s1", "2024-01-11", 1.0, 0, 1), (None, "2024-01-11", 1.0, 0, 2)])
+    good, bad = write_split(df, F.col("STOCKID").isNull(), f"{scratch}/split")
+    assert [r["kafka_offset"] for r in read_part(spark, good, df.schema).collect()] == [1]
+    assert [r["kafka_offset"] for r in read_part(spark, bad, df.schema).collect()] == [2]
+    only_good, none = write_split(df.where("STOCKID IS NOT NULL"), F.col("STOCKID").isNull(), f"{scratch}/split2")
+    assert read_part(spark, none, df.schema).count() == 0
