@@ -128,15 +128,29 @@ def category_dictionary(train: DataFrame) -> DataFrame:
     )
 
 
+# A perfect correlation computed in floating point lands within a few ulps of r² = 1; such
+# values are taken as exactly 1 (F = +inf) rather than as an enormous finite F.
+PERFECT_R2 = 1.0 - 1e-12
+
+
 def _f_statistic(r2: Column, n: Column | float, constant: Column) -> Column:
     """F = r²(n−2)/(1−r²); 0 for a constant slot or label, +inf when r² reaches 1."""
     return (
         F.when(constant, F.lit(0.0))
-        .when(r2 >= 1.0, F.lit(float("inf")))
+        .when(r2 >= PERFECT_R2, F.lit(float("inf")))
         .otherwise(r2 * (F.lit(n) - 2) / (1 - r2))
     )
 
 
+def f_statistic_value(r2: float, n: int, constant: bool) -> float:
+    """The same F as :func:`_f_statistic`, for values already on the driver."""
+    if constant:
+        return 0.0
+    if r2 >= PERFECT_R2:
+        return float("inf")
+    return r2 * (n - 2) / (1 - r2)
+
+
 SCORE_SCHEMA = T.StructType(
     [
         T.StructField("slot", T.IntegerType()),
@@ -179,6 +193,7 @@ def scored_slots(
     g = train.agg(
         F.avg(LABEL).alias("mean_y"),
         F.stddev_pop(LABEL).alias("sd_y"),
+        F.var_pop(LABEL).alias("var_y"),
         *[
             e
             for c in PRICE_COLUMNS
@@ -186,12 +201,13 @@ def scored_slots(
                 F.avg(c).alias(f"{c}_mean"),
                 F.stddev_samp(c).alias(f"{c}_scale"),
                 F.stddev_pop(c).alias(f"{c}_sd"),
+                F.var_pop(c).alias(f"{c}_var"),
                 F.covar_pop(c, LABEL).alias(f"{c}_cov"),
             )
         ],
     )
     g = g.first()
-    mean_y, sd_y = g["mean_y"], g["sd_y"] or 0.0
+    mean_y, sd_y, var_y = g["mean_y"], g["sd_y"] or 0.0, g["var_y"] or 0.0
 
     # Indicator slots: with p = n_v / n, the slot has mean p, population variance p(1 − p)
     # and population covariance p(m_v − ȳ) with the label, m_v being the category's mean.
@@ -201,8 +217,8 @@ def scored_slots(
     p = F.col("n_cat") / F.lit(float(n))
     var_x = p * (1 - p)
     cov = p * (F.col("label_mean") - F.lit(mean_y))
-    r2 = F.when((var_x > 0) & F.lit(sd_y > 0), cov * cov / (var_x * F.lit(sd_y * sd_y))).otherwise(F.lit(0.0))
-    constant = (var_x <= 0) | F.lit(sd_y == 0.0)
+    r2 = F.when((var_x > 0) & F.lit(var_y > 0), cov * cov / (var_x * F.lit(var_y))).otherwise(F.lit(0.0))
+    constant = (var_x <= 0) | F.lit(var_y <= 0.0)
     indicators = stats.where(F.col("category_index") < last).select(
         (first_slot + F.col("category_index")).cast("int").alias("slot"),
         F.col("source"),
@@ -217,17 +233,12 @@ def scored_slots(
     prices = []
     for c in PRICE_COLUMNS:
         sd_x = g[f"{c}_sd"] or 0.0
-        # r from the population covariance and deviations; a constant slot or label has no
+        var_x_value = g[f"{c}_var"] or 0.0
+        # r² from the population covariance and variances; a constant slot or label has no
         # correlation (and Spark's corr would divide by zero under ANSI mode).
-        is_constant = sd_x == 0.0 or sd_y == 0.0
-        r = 0.0 if is_constant else g[f"{c}_cov"] / (sd_x * sd_y)
-        r2_value = r * r
-        if is_constant:
-            f_value = 0.0
-        elif r2_value >= 1.0:
-            f_value = float("inf")
-        else:
-            f_value = r2_value * (n - 2) / (1 - r2_value)
+        is_constant = var_x_value <= 0.0 or var_y <= 0.0
+        r2_value = 0.0 if is_constant else g[f"{c}_cov"] ** 2 / (var_x_value * var_y)
+        f_value = f_statistic_value(r2_value, n, is_constant)
         prices.append((layout.offset(c), c, None, g[f"{c}_scale"], f_value, g[f"{c}_mean"], g[f"{c}_cov"], sd_x))
     price_rows = train.sparkSession.createDataFrame(prices, SCORE_SCHEMA)
     return indicators.unionByName(price_rows), LabelStats(mean_y, sd_y)

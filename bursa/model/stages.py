@@ -28,6 +28,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bursa.model.features import PERFECT_R2
+
 
 def feature_pipeline(handle_invalid: str = "error") -> Pipeline:
     """Index, encode, assemble and scale: ``ticker, date, open, high, low`` -> ``scaledFeatures``."""
@@ -95,8 +97,8 @@ def f_statistics(dataset: DataFrame, features: str, label: str) -> list[float]:
     var_y = row["var_y"] or 0.0
     varying = (var_x > 0) & (var_y > 0)
     r2 = np.where(varying, cov * cov / np.where(varying, var_x * var_y, 1.0), 0.0)
-    with np.errstate(divide="ignore"):
-        f = np.where(r2 >= 1, np.inf, r2 * (n - 2) / np.where(r2 >= 1, 1.0, 1 - r2))
+    perfect = r2 >= PERFECT_R2
+    f = np.where(perfect, np.inf, r2 * (n - 2) / np.where(perfect, 1.0, 1 - r2))
     return np.where(varying, f, 0.0).tolist()
 
 

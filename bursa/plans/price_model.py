@@ -253,8 +253,8 @@ tickers AS (
   FROM cells GROUP BY slot, source, category
 ), scored AS (
   SELECT *, CASE WHEN vx = 0 OR vy = 0 OR r IS NULL THEN 0.0
-                 WHEN r * r >= 1 THEN CAST('Infinity' AS DOUBLE)
-                 ELSE r * r * (n - 2) / (1 - r * r) END AS f_score
+                 WHEN c * c / (vx * vy) >= 1 - 1e-12 THEN CAST('Infinity' AS DOUBLE)
+                 ELSE c * c / (vx * vy) * (n - 2) / (1 - c * c / (vx * vy)) END AS f_score
   FROM stats
 ), fit AS (
   SELECT *, sign(c) * greatest(abs(c) / sx - 0.24, 0) / (1 + 0.06 / sy) / sx AS b

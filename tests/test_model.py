@@ -3,6 +3,8 @@
 import math
 
 import pytest
+from hypothesis import HealthCheck, assume, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bursa.model.features import NoTrainingRows, TooFewCategories, scored_slots, slot_layout, training_rows
@@ -141,3 +143,53 @@ def test_rank_by_p_value_follows_the_stock_selector(spark):
     assert fit_price_model(train, rank_by="p_value").slot.slot == chosen
     with pytest.raises(ValueError):
         fit_price_model(train, rank_by="chi2")
+
+
+def _brute_force_scores(rows):
+    """Slot scales and F scores computed directly from the rows with numpy."""
+    import numpy as np
+
+    rows = [r for r in rows if all(v is not None for v in r[1:7]) and "2023-06" in r[2]]
+    tickers = sorted({r[1] for r in rows})
+    dates = sorted({r[2] for r in rows})
+    y = np.array([r[6] for r in rows], dtype=float)
+    n = len(rows)
+    slots = [np.array([1.0 if r[1] == t else 0.0 for r in rows]) for t in tickers[:-1]]
+    slots += [np.array([1.0 if r[2] == d else 0.0 for r in rows]) for d in dates[:-1]]
+    slots += [np.array([r[i] for r in rows], dtype=float) for i in (3, 4, 5)]
+    out = []
+    for x in slots:
+        scale = x.std(ddof=1)
+        if x.std() == 0 or y.std() == 0:
+            out.append((scale, 0.0))
+            continue
+        r2 = np.cov(x, y, ddof=0)[0, 1] ** 2 / (x.var() * y.var())
+        out.append((scale, math.inf if r2 >= 1 - 1e-12 else r2 * (n - 2) / (1 - r2)))
+    return out
+
+
+price = st.integers(min_value=0, max_value=40).map(lambda v: None if v == 0 else float(v % 7 if v > 30 else v))
+doc_rows = st.lists(
+    st.tuples(st.sampled_from(["AAAA", "BBBB", "cccc", "BBBB "]), st.sampled_from(["2023-06-01", "2023-06-02", "2023-06-05 09:00", "2023-07-03"]), price, price, price, price),
+    min_size=4,
+    max_size=20,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.filter_too_much])
+@given(data=doc_rows)
+def test_slot_scores_match_brute_force(spark, data):
+    rows = [(f"k{i}", t, d, o, h, lo, c, 1) for i, (t, d, o, h, lo, c) in enumerate(data)]
+    kept = [r for r in rows if all(v is not None for v in r[1:7]) and "2023-06" in r[2]]
+    assume(len(kept) >= 3 and len({r[1] for r in kept}) >= 2 and len({r[2] for r in kept}) >= 2)
+    want = _brute_force_scores(rows)
+    train = training_rows(_docs(spark, rows))
+    layout = slot_layout(train)
+    got = scored_slots(train, layout)[0].orderBy("slot").collect()
+    assert len(got) == len(want)
+    for row, (scale, f) in zip(got, want):
+        assert math.isclose(row["scale"], scale, rel_tol=1e-9, abs_tol=1e-12)
+        if math.isinf(f):
+            assert math.isinf(row["f_score"])
+        else:
+            assert math.isclose(row["f_score"], f, rel_tol=1e-6, abs_tol=1e-9)
