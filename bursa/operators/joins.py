@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bursa.schemas import OFFSET, PARTITION
 
@@ -49,18 +50,33 @@ def join_on_ticker(
     return joined.select(*[F.col(c) for c in stock_columns], *[F.col(c) for c in company_columns])
 
 
+def estimated_size(df: DataFrame) -> tuple[int, int]:
+    """Rows and approximate bytes of ``df``, from one aggregate (strings by their UTF-8 length)."""
+    widths = []
+    for field in df.schema.fields:
+        name = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            widths.append(F.coalesce(F.octet_length(name), F.lit(0)))
+        else:
+            widths.append(F.lit(8))
+    row_bytes = sum(widths[1:], widths[0]) if widths else F.lit(0)
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
+    return int(rows), int(size)
+
+
 def join_with_small_side(
     big: DataFrame,
     small: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    max_broadcast_rows: int = 1_000_000,
+    max_broadcast_bytes: int = 64 * 1024 * 1024,
 ) -> DataFrame:
-    """Join ``big`` to ``small``, broadcasting ``small`` only when its row count is proven small.
+    """Join ``big`` to ``small``, broadcasting ``small`` only when its measured size is small.
 
-    ``small`` is counted first (one cheap job; callers persist it when it is reused). Over
-    the limit the join falls back to a shuffle join, which AQE can still re-plan.
+    ``small`` is measured first (one aggregate job; callers persist it when it is reused):
+    its row count and the summed width of its values, strings by their UTF-8 length. Over
+    ``max_broadcast_bytes`` the join falls back to a shuffle join, which AQE can still re-plan.
     """
-    rows = small.count()
-    side = F.broadcast(small) if rows <= max_broadcast_rows else small
+    _, size = estimated_size(small)
+    side = F.broadcast(small) if size <= max_broadcast_bytes else small
     return big.join(side, on, how)

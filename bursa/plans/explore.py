@@ -82,19 +82,21 @@ def latest_profile_per_ticker(company: DataFrame) -> DataFrame:
     return latest.select("TICKER", *[F.col(f"_p.{c}").alias(c) for c in PROFILE_COLUMNS])
 
 
-def enrich_bars_with_latest_company(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def enrich_bars_with_latest_company(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_broadcast_bytes: int = 64 * 1024 * 1024
+) -> DataFrame:
     """Attach the latest company profile of its ticker to every streamed stock record.
 
     The profile table is a static snapshot with one row per ticker. It is computed once,
-    persisted, and broadcast to the stream only when its counted size is under
-    ``max_broadcast_rows``; otherwise every micro-batch joins it by shuffle.
+    persisted, and broadcast to the stream only when its measured size (logos can be long
+    data URIs) is under ``max_broadcast_bytes``; otherwise every micro-batch joins it by shuffle.
     """
     work_dir = work_dir or new_job_folder(spark, "enrich_bars_with_latest_company")
     company = read_company_topic(spark, table_path(tables_dir, "company_topic"), stream=False)
     profiles = latest_profile_per_ticker(company).persist()
     stock = read_stock_topic(spark, table_path(tables_dir, "stock_topic"), stream=True)
     bars = stock.select("STOCKID", "TICKER", "DATE", "CLOSE", schemas.PARTITION, schemas.OFFSET)
-    enriched = join_with_small_side(bars, profiles, "TICKER", "inner", max_broadcast_rows).select(*ENRICHED_COLUMNS)
+    enriched = join_with_small_side(bars, profiles, "TICKER", "inner", max_broadcast_bytes).select(*ENRICHED_COLUMNS)
     try:
         drain(write_append(enriched, f"{work_dir}/checkpoint", path=f"{work_dir}/enriched"))
     finally:

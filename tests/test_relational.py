@@ -114,3 +114,22 @@ def test_split_write_fills_both_tables_from_one_pass(spark, scratch):
     assert [r["kafka_offset"] for r in read_part(spark, bad, df.schema).collect()] == [2]
     only_good, none = write_split(df.where("STOCKID IS NOT NULL"), F.col("STOCKID").isNull(), f"{scratch}/split2")
     assert read_part(spark, none, df.schema).count() == 0
+
+
+def test_small_side_is_broadcast_only_under_its_byte_limit(spark, capsys):
+    from bursa.operators.joins import estimated_size, join_with_small_side
+
+    big = topic(spark, [("s1", "2024-01-11", 1.0, 0, 1)])
+    small = spark.createDataFrame([("AAAA", "x" * 1000)], "TICKER string, LOGO string")
+    assert estimated_size(small) == (1, 1004)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        join_with_small_side(big, small, "TICKER", max_broadcast_bytes=10_000).explain()
+        assert "BroadcastHashJoin" in capsys.readouterr().out
+        over = join_with_small_side(big, small, "TICKER", max_broadcast_bytes=100)
+        over.explain()
+        assert "BroadcastHashJoin" not in capsys.readouterr().out
+        assert over.count() == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
