@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--company-topic", required=True)
     s.add_argument("--day", default="2024-01-11")
     s.add_argument("--salt-buckets", type=int, default=16)
+    s.add_argument("--company-snapshot", action="store_true", help="join against a static company snapshot")
 
     s = sub.add_parser("model", help="fit the close-price model on the collection and score its bars")
     s.add_argument("--collection", required=True)
@@ -87,7 +88,12 @@ def main(argv: list[str] | None = None) -> int:
         from bursa.plans.explore import join_topics
         from bursa.streaming.runner import drain
 
-        drain(join_topics(spark, args.stock_topic, args.company_topic, work, args.day, args.salt_buckets))
+        drain(
+            join_topics(
+                spark, args.stock_topic, args.company_topic, work, args.day, args.salt_buckets,
+                company_snapshot=args.company_snapshot,
+            )
+        )
         spark.read.parquet(f"{work}/pairs").show(args.rows, truncate=False)
     elif args.job == "model":
         from bursa.model.features import training_rows

@@ -43,10 +43,19 @@ def join_topics(
     day: str | None,
     salt_buckets: int = 16,
     max_files_per_trigger: int | None = None,
+    company_snapshot: bool = False,
 ):
-    """Start the stock-company stream join into a Parquet sink under ``work_dir``."""
+    """Start the stock-company join into a Parquet sink under ``work_dir``.
+
+    By default both topics stream and the join keeps both sides' state for the whole run.
+    With ``company_snapshot=True`` the company topic is read once as a static table
+    (stream-static join): no stock state is kept, which suits very long runs, but company
+    records published after the snapshot do not join.
+    """
     stock = read_stock_topic(spark, stock_path, stream=True, max_files_per_trigger=max_files_per_trigger)
-    company = read_company_topic(spark, company_path, stream=True, max_files_per_trigger=max_files_per_trigger)
+    company = read_company_topic(
+        spark, company_path, stream=not company_snapshot, max_files_per_trigger=None if company_snapshot else max_files_per_trigger
+    )
     if day is not None:
         stock = filter_date_equals(stock, day, column="DATE")
     joined = join_on_ticker(stock, company, salt_buckets=salt_buckets)

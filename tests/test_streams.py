@@ -225,3 +225,11 @@ def test_stream_join_is_independent_of_batching(spark, cuts, order, salts):
     drain(join_topics(spark, stock, company, f"{run}/join", "2024-01-11", salt_buckets=salts, max_files_per_trigger=1))
     got = sorted(map(tuple, spark.read.parquet(f"{run}/join/pairs").select("STOCKID", "NAME").collect()))
     assert got == [("s1", "Alpha"), ("s1", "Alpha"), ("s1", "Alpha Tbk"), ("s1", "Alpha Tbk")]
+
+
+def test_stream_static_join_matches_when_companies_precede(spark, scratch):
+    stock = write_files(spark, stock_rows(), STOCK_TOPIC, f"{scratch}/stock", [4, 5])
+    company = write_files(spark, company_rows(), COMPANY_TOPIC, f"{scratch}/company", [4])
+    drain(join_topics(spark, stock, company, f"{scratch}/join", "2024-01-11", salt_buckets=3, max_files_per_trigger=1, company_snapshot=True))
+    got = sorted(map(tuple, spark.read.parquet(f"{scratch}/join/pairs").select("STOCKID", "NAME").collect()))
+    assert got == [("s1", "Alpha"), ("s1", "Alpha Tbk")]
