@@ -35,9 +35,22 @@ STOCK_DECODED_COLUMNS = ["partition", "offset", "EVENT_TIME"] + schemas.STOCK_PA
 COMPANY_DECODED_COLUMNS = ["partition", "offset", "EVENT_TIME"] + schemas.COMPANY_PAYLOAD.fieldNames()
 
 
-def read_raw_values(spark: SparkSession, path: str, stream: bool, **options) -> DataFrame:
-    """Raw topic records (Kafka source columns) from a folder of Parquet files."""
-    return read_topic(spark, path, schemas.RAW_VALUES, stream=stream, **options)
+def read_raw_values(spark: SparkSession, path: str | None, stream: bool, fmt: str = "parquet", **options) -> DataFrame:
+    """Raw topic records with the Kafka source's columns.
+
+    Offline they come from a folder of Parquet files at ``path``. With ``fmt="kafka"`` they
+    come from the broker (``path`` is ignored; pass ``kafka.bootstrap.servers``,
+    ``subscribe`` and ``startingOffsets`` as options, see ``sources.topics.kafka_options``),
+    and the broker's record time is turned into the same zone-less timestamp.
+    """
+    if fmt != "kafka":
+        return read_topic(spark, path, schemas.RAW_VALUES, stream=stream, fmt=fmt, **options)
+    reader = spark.readStream if stream else spark.read
+    df = reader.format("kafka").options(**options).load()
+    wall = F.to_utc_timestamp(F.col("timestamp"), spark.conf.get("spark.sql.session.timeZone")).cast("timestamp_ntz")
+    return df.select(
+        *[wall.alias("timestamp") if c == "timestamp" else F.col(c) for c in schemas.RAW_VALUES.fieldNames()]
+    )
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
@@ -55,7 +68,7 @@ def _decode_to_tables(spark: SparkSession, tables_dir: str, topic: str, payload:
     """Decode one topic's values once, writing decoded rows and the quarantine side by side."""
     values, registry = _inputs(spark, tables_dir, stream=False)
     decoded = decode_framed(values, registry, [topic], payload)
-    good, bad = write_split(decoded, F.col("reason").isNotNull(), f"{work_dir}/values")
+    good, _ = write_split(decoded, F.col("reason").isNotNull(), f"{work_dir}/values")
     return read_part(spark, good, decoded.schema)
 
 
