@@ -6,8 +6,9 @@ Storage is plain Parquet written in versions, plus two small logs:
 * ``_log``: one row per committed version with the partitions it rewrote, appended only
   after its data is written.
 
-A row's partition comes from an integer expression of the row (for bars, the trading day in
-the key), so a micro-batch of recent bars touches only the partitions of its days. A merge
+A row's partition comes from an integer expression of the key (for bars, the month of the
+day in the key), so a micro-batch of recent bars touches only the partitions of its days.
+The first merge reads the seed collection and writes every partition once. A later merge
 reduces the batch to its latest row per key (partial aggregation on the map side), reads
 only the touched partitions of the previous version, merges them in one shuffle on the key,
 writes them as the new version and commits. Untouched partitions are carried over by the
@@ -161,11 +162,11 @@ class KeyedTable:
     def create(self, initial: DataFrame | None = None, schema: T.StructType | None = None) -> "KeyedTable":
         """Seed the table from ``initial``, or empty with ``schema``.
 
-        Seeded rows have no ordering and sort before any record. Seeding is skipped when
-        the table already exists, so a restarted job resumes where it stopped.
+        The seed is not copied: the first merge reads it and writes every partition of the
+        first version in one pass (the seed's rows have no ordering and sort before any
+        record). Call ``create`` again with the same seed after a restart; once a version
+        is committed the table resumes from it, and a replayed first batch re-reads the seed.
         """
-        if self.current_version() is not None:
-            return self
         if initial is None:
             if schema is None:
                 raise ValueError("an empty keyed table needs a schema")
@@ -173,13 +174,11 @@ class KeyedTable:
         seeded = initial.select(*[F.col(f"`{c}`") for c in self.columns]).where(F.col(f"`{self.key}`").isNotNull())
         for c in self.order_columns:
             seeded = seeded.withColumn(c, F.lit(None).cast("long"))
-        seeded = self._stored(seeded).persist()
-        try:
-            # An empty copy keeps the schema for versions that hold no partition yet.
-            seeded.limit(0).write.mode("overwrite").parquet(f"{self.root}/_schema")
-            self._write_version(seeded, INITIAL_VERSION, self._parts_of(seeded), {})
-        finally:
-            seeded.unpersist()
+        self._seed = self._stored(seeded)
+        self._stored_schema = self._seed.drop(PART).schema
+        if self.current_version() is None:
+            # An empty copy keeps the schema for readers of versions that hold no partition.
+            self._seed.limit(0).write.mode("overwrite").parquet(f"{self.root}/_schema")
         return self
 
     # ---------------------------------------------------------------- read
@@ -199,10 +198,13 @@ class KeyedTable:
     def read(self, version: int | None = None, with_order: bool = False) -> DataFrame:
         """The table as of ``version`` (default: newest committed)."""
         latest, paths = self._load(None if version is None else version + 1)
+        cols = [F.col(f"`{c}`") for c in self.columns + (self.order_columns if with_order else [])]
         if latest is None:
-            raise RuntimeError(f"keyed table at {self.root} has no committed version")
-        cols = self.columns + (self.order_columns if with_order else [])
-        return self._read_parts(paths).select(*[F.col(f"`{c}`") for c in cols])
+            seed = getattr(self, "_seed", None)
+            if seed is None:
+                raise RuntimeError(f"keyed table at {self.root} has no committed version")
+            return seed.select(*cols)
+        return self._read_parts(paths).select(*cols)
 
     # --------------------------------------------------------------- merge
     def _order(self) -> list:
@@ -212,15 +214,21 @@ class KeyedTable:
     def merge(self, updates: DataFrame, version: int) -> None:
         """Apply ``updates`` (key, columns and ordering columns) as version ``version``."""
         previous, paths = self._state(before=version)
-        if previous is None:
+        seed = getattr(self, "_seed", None)
+        if previous is None and seed is None:
             raise RuntimeError(f"keyed table at {self.root} was not created")
         payload = self.columns + self.order_columns
         batch = latest_per_key(updates.select(*[F.col(f"`{c}`") for c in payload]), self.key, self._order(), payload)
         batch = self._stored(batch).persist()
         try:
-            # Only the partitions the batch touches are read, merged and rewritten. The
-            # partition is a function of the key, so a key never moves between partitions.
             parts = self._parts_of(batch)
+            if previous is None:
+                # First version: the seed and the batch, merged and written in one pass.
+                merged = latest_per_key(seed.unionByName(batch), self.key, self._order(), payload + [PART])
+                self._write_version(merged, version, sorted(set(parts) | set(self._parts_of(seed))), {})
+                return
+            # Later versions: only the partitions the batch touches are read, merged and
+            # rewritten. The partition is a function of the key, so keys never move.
             merged = batch
             if parts:
                 base = self._stored(self._read_parts(paths, parts).select(*[F.col(f"`{c}`") for c in payload]))

@@ -181,18 +181,25 @@ def test_merge_rewrites_only_the_partitions_it_touches(spark, scratch):
         STOCK_DOCS,
     )
     table = bar_collection(spark, f"{scratch}/bars").create(docs)
+    schema = "_id string, ticker string, date string, open double, high double, low double, close double, volume bigint, kafka_offset bigint, kafka_partition int"
+    first = spark.createDataFrame([("AAAA_2023-06-05", "AAAA", "2023-06-05", 1.0, 1.0, 1.0, 8.0, 5, 9, 0)], schema)
+    table.merge(first, 0)
     update = spark.createDataFrame(
         [("AAAA_2023-06-05", "AAAA", "2023-06-05", 1.0, 1.0, 1.0, 9.0, 5, 10, 0), ("AAAA_2023-06-06", "AAAA", "2023-06-06", 1.0, 1.0, 1.0, 4.0, 5, 11, 0)],
-        "_id string, ticker string, date string, open double, high double, low double, close double, volume bigint, kafka_offset bigint, kafka_partition int",
+        schema,
     )
-    table.merge(update, 0)
+    table.merge(update, 1)
     log = {r["version"]: sorted(r["parts"]) for r in spark.read.parquet(f"{scratch}/bars/_log").collect()}
-    assert log[0] == [202306]
-    assert len(log[-1]) == 3
+    assert len(log[0]) == 3  # the first version writes every partition of the seed
+    assert log[1] == [202306]  # later versions rewrite only what they touch
     got = {r["_id"]: r["close"] for r in table.read().collect()}
     assert got == {"AAAA_2023-05-02": 1.0, "AAAA_2023-06-05": 9.0, "AAAA_2023-06-06": 4.0, "odd-key": 3.0}
     # A fresh handle on the same folder (a restarted job) sees the same committed state.
     assert {r["_id"] for r in bar_collection(spark, f"{scratch}/bars").read().collect()} == set(got)
+    # Replaying the first batch after a restart rebuilds version 0 from the seed identically.
+    again = bar_collection(spark, f"{scratch}/bars").create(docs)
+    again.merge(first, 0)
+    assert {r["_id"]: r["close"] for r in again.read(version=0).collect()}["AAAA_2023-06-05"] == 8.0
 
 
 def test_archive_keeps_every_delivery_once_across_restarts(spark, scratch):
