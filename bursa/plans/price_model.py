@@ -194,10 +194,9 @@ def score_topic_with_price_model(
     work_dir = work_dir or new_job_folder(spark, "score_topic_with_price_model")
     train = _train(spark, tables_dir, date_text).persist()
     model = fit_price_model(train, reg, elastic_net)
-    dictionary = category_dictionary(train)
-    tickers = dictionary.where(F.col("column") == "ticker").select(F.col("value").alias("TICKER")).persist()
-    dates = dictionary.where(F.col("column") == "date").select(F.col("value").alias("DATE")).persist()
-    train.unpersist()
+    dictionary = category_dictionary(train).persist()
+    tickers = dictionary.where(F.col("column") == "ticker").select(F.col("value").alias("TICKER"))
+    dates = dictionary.where(F.col("column") == "date").select(F.col("value").alias("DATE"))
 
     topic = read_stock_topic(spark, table_path(tables_dir, "stock_topic"), stream=True)
     records = topic.where(
@@ -211,8 +210,8 @@ def score_topic_with_price_model(
     try:
         drain(write_append(scored, f"{work_dir}/checkpoint", path=f"{work_dir}/scored"))
     finally:
-        tickers.unpersist()
-        dates.unpersist()
+        dictionary.unpersist()
+        train.unpersist()
     return spark.read.parquet(f"{work_dir}/scored").select(*SCORED_COLUMNS)
 
 
