@@ -240,3 +240,14 @@ def test_stream_static_join_matches_when_companies_precede(spark, scratch):
     drain(join_topics(spark, stock, company, f"{scratch}/join", "2024-01-11", salt_buckets=3, max_files_per_trigger=1, company_snapshot=True))
     got = sorted(map(tuple, spark.read.parquet(f"{scratch}/join/pairs").select("STOCKID", "NAME").collect()))
     assert got == [("s1", "Alpha"), ("s1", "Alpha Tbk")]
+
+
+def test_empty_keyed_table_reads_its_seed_until_the_first_batch(spark, scratch):
+    from bursa.streaming.keyed_table import KeyedTable, hash_partition
+
+    schema = "COMPANYID string, NAME string, kafka_offset bigint, kafka_partition int"
+    table = KeyedTable(spark, f"{scratch}/t", "COMPANYID", ["COMPANYID", "NAME"], ["kafka_offset", "kafka_partition"], hash_partition("COMPANYID", 4))
+    table.create(schema=spark.createDataFrame([], "COMPANYID string, NAME string").schema)
+    assert table.read().count() == 0
+    table.merge(spark.createDataFrame([("c1", "Alpha", 3, 0), ("c1", "Alpha Tbk", 2, 1), (None, "x", 9, 0)], schema), 0)
+    assert [tuple(r) for r in table.read().collect()] == [("c1", "Alpha")]
