@@ -1,5 +1,5 @@
 """Decoding registry-framed Avro values: golden bytes, every quarantine reason, a round trip
-through a reference encoder, and a per-record decoder over the real tables."""
+through an independent encoder, and an independent per-record decoder over the real tables."""
 
 import json
 import struct
@@ -48,7 +48,7 @@ def zigzag(n):
 
 
 def encode(fields, values):
-    """Reference encoder: a record of ["null", T] unions."""
+    """An independent encoder for records of ["null", T] unions."""
     out = bytearray()
     for (_, t), v in zip(fields, values):
         if v is None:
@@ -94,6 +94,7 @@ def _values(spark, records):
 
 def test_each_bad_value_gets_its_first_reason(spark):
     stock, company = "market.stock_bars", "market.company_profiles"
+    # Values made up for this test, most of them deliberately corrupted.
     records = [
         (stock, frame(263, GOLDEN_STOCK)),  # good
         (stock, frame(264, GOLDEN_STOCK + zigzag(1) + zigzag(5))),  # good, extra writer field
@@ -126,7 +127,7 @@ records = st.lists(st.tuples(text, text, text, number, number, number, number, c
 
 @settings(max_examples=40, deadline=None)
 @given(rows=records)
-def test_round_trip_through_reference_encoder(rows):
+def test_round_trip_through_an_independent_encoder(rows):
     bodies = [encode(STOCK_FIELDS, r) for r in rows]
     cols, ok = decode_records(pa.array(bodies, pa.binary()), parse_record_schema(record_schema("S", STOCK_FIELDS)))
     assert ok.all()
@@ -135,7 +136,7 @@ def test_round_trip_through_reference_encoder(rows):
 
 
 def decode_one(body, fields):
-    """Per-record reference decoder for ["null", T] records; None when the body is bad."""
+    """An independent per-record decoder for ["null", T] records; None when the body is bad."""
     pos, out = 0, []
 
     def varint():

@@ -16,8 +16,9 @@ from bursa.plans.ingest import ingest_bars
 from bursa.schemas import COMPANY_TOPIC, STOCK_DOCS, STOCK_TOPIC
 from bursa.streaming.runner import drain
 
-# Edge rows: a null ticker, a null date, a clock-suffixed date, a text date that is not a
-# prefix match, a volume past 2^31, and two versions of one bar, the later with a null close.
+# Edge rows made up for these tests: a null ticker, a null date, a clock-suffixed date, a
+# text date that is not a prefix match, a volume past 2^31, and two versions of one bar, the
+# later with a null close.
 STOCK_EDGE = [
     (1, "s1", "AAAA", "2024-01-11", 100.0, 110.0, 95.0, 105.5, 1200),
     (2, "s2", "BBBB", "2024-01-11", 50.0, 52.0, 49.0, 51.0, 3000000000),
