@@ -10,6 +10,7 @@ session's ``spark.checkpoint.dir``), so rerunning with the same ``--work-dir`` r
     python -m bursa join    --stock-topic T --company-topic K --day 2024-01-11
     python -m bursa model   --collection C --pattern 2023-06 --reg 0.3 --elastic-net 0.8
     python -m bursa archive --topic T
+    python -m bursa decode  --values V --registry R --topic-name market.stock_bars
 """
 
 from __future__ import annotations
@@ -56,6 +57,11 @@ def _parser() -> argparse.ArgumentParser:
 
     s = sub.add_parser("archive", help="land the stock topic in an exactly-once Parquet folder")
     s.add_argument("--topic", required=True)
+
+    s = sub.add_parser("decode", help="decode registry-framed values of one topic; quarantine bad ones")
+    s.add_argument("--values", required=True)
+    s.add_argument("--registry", required=True)
+    s.add_argument("--topic-name", default="market.stock_bars")
     return p
 
 
@@ -114,6 +120,19 @@ def main(argv: list[str] | None = None) -> int:
 
         drain(archive_topic(spark, args.topic, work))
         print(f"archived to {work}/archive")
+    elif args.job == "decode":
+        from pyspark.sql import functions as F
+
+        from bursa import schemas
+        from bursa.operators.split_write import write_split
+        from bursa.plans.raw_values import read_raw_values, read_registry
+        from bursa.sources.framed_values import STOCK_TOPIC_NAME, decode_framed
+
+        payload = schemas.STOCK_PAYLOAD if args.topic_name == STOCK_TOPIC_NAME else schemas.COMPANY_PAYLOAD
+        values = read_raw_values(spark, args.values, stream=False)
+        decoded = decode_framed(values, read_registry(spark, args.registry), [args.topic_name], payload)
+        good, bad = write_split(decoded, F.col("reason").isNotNull(), f"{work}/values")
+        print(f"decoded rows in {good}\nquarantined values in {bad}")
     return 0
 
 
