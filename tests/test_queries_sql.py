@@ -38,3 +38,10 @@ def test_job_matches_sql(spark, folder, job, sql):
     got = job(spark, tables).toPandas()
     want = duck(tables).execute(sql).fetchdf()
     assert_same_rows(got, want)
+
+
+def test_enrichment_without_broadcast_matches_sql(spark):
+    tables = data_dir("odd")
+    got = explore.enrich_bars_with_latest_company(spark, tables, max_broadcast_bytes=0).toPandas()
+    want = duck(tables).execute(explore.BARS_WITH_LATEST_COMPANY_SQL).fetchdf()
+    assert_same_rows(got, want)
