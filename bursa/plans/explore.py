@@ -19,7 +19,7 @@ from bursa.session import new_job_folder
 from bursa.sources.collections import read_preview_collection
 from bursa.sources.tables import table_path
 from bursa.sources.topics import read_company_topic, read_stock_topic
-from bursa.streaming.runner import drain, write_append
+from bursa.streaming.runner import drain, start_stateful, write_append
 
 JOIN_COLUMNS = STOCK_JOIN_COLUMNS + COMPANY_JOIN_COLUMNS
 
@@ -44,6 +44,7 @@ def join_topics(
     salt_buckets: int = 16,
     max_files_per_trigger: int | None = None,
     company_snapshot: bool = False,
+    state_partitions: int | None = None,
 ):
     """Start the stock-company join into a Parquet sink under ``work_dir``.
 
@@ -59,7 +60,9 @@ def join_topics(
     if day is not None:
         stock = filter_date_equals(stock, day, column="DATE")
     joined = join_on_ticker(stock, company, salt_buckets=salt_buckets)
-    return write_append(joined, f"{work_dir}/checkpoint", path=f"{work_dir}/pairs")
+    return start_stateful(
+        spark, lambda: write_append(joined, f"{work_dir}/checkpoint", path=f"{work_dir}/pairs"), state_partitions
+    )
 
 
 def join_bars_companies_on_day(spark: SparkSession, tables_dir: str, day: str = "2024-01-11", work_dir: str | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ from bursa.sources.framed_values import (
 )
 from bursa.sources.tables import table_path
 from bursa.sources.topics import read_topic
-from bursa.streaming.runner import drain, write_append, write_each_batch
+from bursa.streaming.runner import drain, start_stateful, write_append, write_each_batch
 
 STOCK_DECODED_COLUMNS = ["partition", "offset", "EVENT_TIME"] + schemas.STOCK_PAYLOAD.fieldNames()
 COMPANY_DECODED_COLUMNS = ["partition", "offset", "EVENT_TIME"] + schemas.COMPANY_PAYLOAD.fieldNames()
@@ -180,7 +180,7 @@ def join_raw_bars_companies_on_day(
         schemas.COMPANY_PAYLOAD,
     )
     joined = join_on_ticker(filter_date_equals(stock, day, column="DATE"), company, salt_buckets=salt_buckets)
-    pairs = write_append(joined, f"{work_dir}/checkpoint", path=f"{work_dir}/pairs")
+    pairs = start_stateful(spark, lambda: write_append(joined, f"{work_dir}/checkpoint", path=f"{work_dir}/pairs"))
     bad = quarantined_rows(
         decode_framed(values, registry, [STOCK_TOPIC_NAME, COMPANY_TOPIC_NAME], T.StructType([]))
     )

@@ -17,6 +17,24 @@ def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool, proce
     return writer.start()
 
 
+def start_stateful(spark, start: Callable[[], StreamingQuery], state_partitions: int | None = None) -> StreamingQuery:
+    """Start a stateful query with ``state_partitions`` state-store partitions.
+
+    A stateful query keeps the partition count of its first run for its whole life, so it
+    is chosen here: by default twice the cluster's cores, not the session's batch shuffle
+    setting. The session setting is restored once the query has started; a restarted query
+    keeps the count recorded in its checkpoint.
+    """
+    partitions = state_partitions or 2 * spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def drain(query: StreamingQuery) -> None:
     """Wait until an ``availableNow`` query has processed everything, re-raising its failure."""
     query.awaitTermination()
