@@ -7,17 +7,20 @@ fields. Lines whose template occurs in enough documents are dropped from all of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bursa.llm.corpus import ROW, numbered, read_table, stored, without
 
-SPACE = r"[\x20\x09-\x0D]+"
+#: White space within a line that isn't a single space.
+ODD_SPACE = r"\x20*[\x09\x0B-\x0D][\x20\x09\x0B-\x0D]*|\x20{2,}"
 LEADING_TOKENS = 3
 MIN_TOKENS = 4
 MIN_DOCUMENTS = 10
 #: A token is fixed where at least this share of a leaf's lines have it, so a position has ten at most.
 FIXED_SHARE = 0.1
+#: A position whose fixed tokens cover less than this share of the leaf's lines is a field in all of them.
+MIN_COVERED = 0.8
 #: Least share of fixed tokens in a template.
 MIN_FIXED = 0.75
 #: Leaves with recurring lines are broadcast up to this number, and joined by a shuffle beyond it.
@@ -26,12 +29,15 @@ RESULT = ["text", "n_lines", "n_dropped"]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(_row, line, form, leaf) of all lines with enough tokens; a form is a line's tokens with masked digits."""
-    lines = docs.select(ROW, F.posexplode(F.split("text", "\n")).alias("line", "_text"))
-    form = F.regexp_replace(F.trim(F.regexp_replace("_text", SPACE, " ")), "[0-9]+", "#")
-    tokens = F.length("form") - F.length(F.translate("form", " ", "")) + 1
+    """(_row, line, form, leaf) of all lines with enough tokens; a form is a line's tokens with masked digits.
+
+    Whole texts are masked before they are split, so that every line is masked once.
+    """
+    masked = F.regexp_replace(F.regexp_replace("text", ODD_SPACE, " "), "[0-9]+", "#")
+    lines = docs.select(ROW, F.posexplode(F.split(masked, "\n")).alias("line", "_text")).select(ROW, "line", F.trim("_text").alias("form"))
+    tokens = F.length("form") - F.length(F.replace("form", F.lit(" "), F.lit(""))) + 1
     leaf = F.xxhash64(tokens, F.substring_index("form", " ", LEADING_TOKENS))
-    return lines.select(ROW, "line", form.alias("form")).where(tokens >= MIN_TOKENS).withColumn("leaf", leaf)
+    return lines.where(tokens >= MIN_TOKENS).withColumn("leaf", leaf)
 
 
 def recurring_forms(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -42,6 +48,8 @@ def recurring_forms(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
     tokens = forms.select("leaf", "documents", F.posexplode(F.split("form", " ")).alias("at", "token"))
     tokens = tokens.groupBy("leaf", "at", "token").agg(F.sum("documents").alias("documents")).join(totals, "leaf")
     fixed = tokens.where(F.col("documents") >= F.greatest(F.lit(2), FIXED_SHARE * F.col("total")))
+    covered = F.sum("documents").over(Window.partitionBy("leaf", "at"))
+    fixed = fixed.withColumn("_covered", covered).where(F.col("_covered") >= MIN_COVERED * F.col("total"))
     fixed = fixed.groupBy("leaf").agg(F.collect_list(F.concat_ws(" ", F.col("at").cast("string"), "token")).alias("fixed"))
     is_fixed = lambda token, at: F.array_contains("fixed", F.concat_ws(" ", at.cast("string"), token))
     template = F.transform(F.split("form", " "), lambda token, at: F.when(is_fixed(token, at), token))
