@@ -197,7 +197,7 @@ def test_recurring_templates_are_dropped(spark, empty):
     rng = random.Random(2)
     prose = lambda: " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(9))
     texts = [f"{prose()}\nPage {i} of 90 was printed by reader {rng.choice(WORDS)}\n{prose()}" for i in range(40)] + [None, ""]
-    got = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).toPandas()
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").toPandas()
     assert (got.n_dropped[:40] == 1).all() and got.text[0] == "\n".join(texts[0].split("\n")[::2])
     assert got.text[40] is None and got.text[41] == "" and list(got.n_lines[39:]) == [3, 0, 1]
     assert line_templates.drop_recurring_lines(empty).count() == 0
