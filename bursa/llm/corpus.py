@@ -47,7 +47,8 @@ def running_total(
 ) -> DataFrame:
     """Add ``name``: the total of ``value`` over the rows of the same ``group`` that come earlier.
 
-    The order is a seeded shuffle: by a hash of the ``order`` columns, then by those columns.
+    The order is a seeded shuffle: by a hash of the ``order`` columns, then by those columns. It doesn't
+    depend on how the table is partitioned; a row number, where there is one, only parts equal rows.
     ``rows`` is the number of rows, of which about 20,000 share a hash range. Each range is
     totalled on its own, and only the totals of ranges are accumulated across a group, so a group
     with most of the rows is still spread over many tasks. ``group`` must not be null.
@@ -60,7 +61,8 @@ def running_total(
     totals = placed.groupBy(*keys).agg(F.sum(value).alias("_total"))
     earlier = Window.partitionBy(*([group] if group else [F.lit(0)])).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(*keys, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
-    within = Window.partitionBy(*keys).orderBy("_hash", *order).rowsBetween(Window.unboundedPreceding, -1)
+    ties = [ROW] if ROW in df.columns and ROW not in order else []
+    within = Window.partitionBy(*keys).orderBy("_hash", *order, *ties).rowsBetween(Window.unboundedPreceding, -1)
     return (
         placed.join(starts, keys)
         .withColumn(name, F.col("_start") + F.coalesce(F.sum(value).over(within), F.lit(0)))

@@ -95,7 +95,7 @@ def mix_sources(
     ends = F.transform("blocks", lambda b: F.least(b * block_words, max_repeats * F.col("source_size")))
     sources = targets.join(blocks, "n", "left").withColumn("_ends", F.coalesce(ends, F.array_repeat(F.lit(0).cast("long"), shards)))
     placed = rows.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    placed = running_total(placed, count, "size", ["doc_id", "size", ROW], "n", "_at", seed)
+    placed = running_total(placed, count, "size", ["doc_id", "size"], "n", "_at", seed)
 
     def taken_before(end):
         whole = F.floor(end / F.greatest(F.col("source_size"), F.lit(1)))
