@@ -123,7 +123,7 @@ def ingest_from_raw_values(
         batch = batch.persist()
         try:
             good = _split_batch(batch, f"{work_dir}/quarantine", batch_id)
-            table.merge(bar_upserts(good, date_text), batch_id)
+            table.merge(bar_upserts(good, date_text), batch_id, f"{work_dir}/checkpoint")
         finally:
             batch.unpersist()
 

@@ -2,9 +2,9 @@
 
 Storage is plain Parquet written in versions, plus two small logs:
 
-* ``data/v=<version>/_part=<p>/``: the rows of partition ``p`` as of ``version``;
-* ``_log``: one row per committed version with the partitions it rewrote, appended only
-  after its data is written.
+* ``data/<version>-<id>/_part=<p>/``: the rows of partition ``p`` as of ``version``;
+* ``_log``: one row per committed version with the partitions it rewrote, the writer and the
+  writer's batch, appended only after its data is written.
 
 A row's partition comes from an integer expression of the key (for bars, the month of the
 day in the key), so a micro-batch of recent bars touches only the partitions of its days.
@@ -16,10 +16,10 @@ manifest without being read or written. Readers take the newest committed versio
 reader never sees a half-written version, and a writer never overwrites what it reads.
 
 Every stored row keeps its ordering columns (topic offset and partition) and a merge keeps
-the greatest ordering per key. The merge of batch ``b`` always starts from the newest
-committed version older than ``b``; when Structured Streaming replays a batch after a
-failure, the same partitions are rewritten identically. No record is lost or applied
-twice, whatever order or grouping the micro-batches come in.
+the greatest ordering per key. Every merge builds on the newest committed version and writes
+to a folder of its own, so several jobs can write the table one after another. A batch that
+its writer has already committed is skipped when Structured Streaming replays it. No record
+is lost or applied twice, whatever order or grouping the micro-batches come in.
 
 On a store with a native keyed upsert (MongoDB ``replaceOne`` by ``_id``, a Delta
 ``MERGE``), a deployment writes each reduced batch there instead; the reduction and its
@@ -28,6 +28,7 @@ ordering stay the same.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -41,7 +42,6 @@ from bursa.streaming.runner import write_each_batch
 
 INITIAL_VERSION = -1
 PART = "_part"
-MAX_PARTITIONS_PER_VERSION = 1_000_000
 
 # One commit row per version: the partitions it rewrote and the folder holding them.
 _LOG_SCHEMA = T.StructType(
@@ -49,6 +49,8 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("parts", T.ArrayType(T.LongType())),
         T.StructField("folder", T.StringType()),
+        T.StructField("writer", T.StringType()),
+        T.StructField("batch", T.LongType()),
     ]
 )
 
@@ -62,11 +64,11 @@ def key_month_partition(key: str, buckets: int = 64) -> Column:
     """Partition bars by the month of the trading day their key ends with (``TICKER_YYYY-MM-DD``).
 
     New bars arrive for recent days, so a micro-batch of a live feed touches one or two
-    partitions (e.g. ``202306``). Keys that do not end with a day go to negative hash buckets.
+    partitions (e.g. ``202306``). Keys that do not end with a real day go to negative hash
+    buckets, so the number of partitions is bounded by the calendar.
     """
-    month = F.expr(
-        f"try_cast(regexp_replace(substring(substring_index(`{key}`, '_', -1), 1, 7), '-', '') AS BIGINT)"
-    )
+    day = F.regexp_extract(F.col(f"`{key}`"), r"_(\d{4}-\d{2}-\d{2})$", 1)
+    month = F.when(day.try_cast("date").isNotNull(), F.regexp_replace(F.substring(day, 1, 7), "-", "").try_cast("bigint"))
     return F.coalesce(month, F.lit(-1) - hash_partition(key, buckets))
 
 
@@ -100,59 +102,61 @@ class KeyedTable:
     # version that last rewrote it. It is metadata (one entry per partition), kept on the
     # driver after the first load and advanced by every commit.
 
-    def _load(self, before: int | None = None) -> tuple[int | None, dict[int, str]]:
+    def _read_log(self) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log")
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log")
         except AnalysisException:
-            return None, {}
-        if before is not None:
-            log = log.where(F.col("version") < F.lit(before))
-        (latest,) = log.agg(F.max("version")).first()
+            return None
+
+    def _load(self) -> tuple[int | None, dict[int, str]]:
+        log = self._read_log()
+        latest = None if log is None else log.agg(F.max("version")).first()[0]
         if latest is None:
             return None, {}
         per_part = (
             log.select("version", "folder", F.explode("parts").alias("part"))
             .groupBy("part")
             .agg(F.max_by("folder", "version").alias("folder"))
-            .limit(MAX_PARTITIONS_PER_VERSION + 1)
             .collect()
         )
         return latest, {int(r["part"]): f"{r['folder']}/{PART}={r['part']}" for r in per_part}
 
-    def _state(self, before: int | None = None) -> tuple[int | None, dict[int, str]]:
-        """Committed state, restricted to versions older than ``before`` when given."""
-        cached = getattr(self, "_cached", None)
-        if cached is None or (before is not None and cached[0] is not None and cached[0] >= before):
-            cached = self._load(before)
-            self._cached = cached
-        return cached
+    def _state(self) -> tuple[int | None, dict[int, str]]:
+        if getattr(self, "_cached", None) is None:
+            self._cached = self._load()
+        return self._cached
+
+    def _is_committed(self, writer: str, batch: int) -> bool:
+        """Whether ``writer`` has committed ``batch``; its batches come in order, so only the last counts."""
+        last = getattr(self, "_last_batches", {}).get(writer)
+        if last is None:
+            log = self._read_log()
+            last = None if log is None else log.where(F.col("writer") == writer).agg(F.max("batch")).first()[0]
+        return last is not None and batch <= last
 
-    def current_version(self, before: int | None = None) -> int | None:
-        """Newest committed version, optionally only among those older than ``before``."""
-        if before is None:
-            self._cached = None
-        return self._state(before)[0]
+    def current_version(self) -> int | None:
+        """Newest committed version."""
+        self._cached = None
+        return self._state()[0]
 
     # --------------------------------------------------------------- write
-    def _write_version(self, rows: DataFrame, version: int, parts: list[int], base: dict[int, str]) -> None:
-        """Write ``rows`` (holding exactly the partitions ``parts``) as ``version`` and commit."""
-        folder = f"{self.root}/data/v={version}"
+    def _write_version(self, rows: DataFrame, parts: list[int], writer: str, batch: int) -> None:
+        """Write ``rows`` (holding exactly the partitions ``parts``) as the next version and commit."""
+        latest, base = self._state()
+        version = 0 if latest is None else latest + 1
+        folder = f"{self.root}/data/{version}-{uuid.uuid4().hex[:12]}"
         if parts:
             # Rebalancing on the partition lets AQE write about one file per small partition
             # and split a large one into advisory-sized files.
-            rows.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(folder)
-        entry = self.spark.createDataFrame([(version, parts, folder)], _LOG_SCHEMA)
+            rows.hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
+        entry = self.spark.createDataFrame([(version, parts, folder, writer, batch)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
-        paths = dict(base)
-        paths.update({p: f"{folder}/{PART}={p}" for p in parts})
-        self._cached = (version, paths)
+        self._cached = (version, {**base, **{p: f"{folder}/{PART}={p}" for p in parts}})
+        self._last_batches = {**getattr(self, "_last_batches", {}), writer: batch}
 
     @staticmethod
     def _parts_of(rows: DataFrame) -> list[int]:
-        parts = [int(r[0]) for r in rows.select(PART).distinct().limit(MAX_PARTITIONS_PER_VERSION + 1).collect()]
-        if len(parts) > MAX_PARTITIONS_PER_VERSION:
-            raise ValueError(f"more than {MAX_PARTITIONS_PER_VERSION} partitions in one version")
-        return sorted(parts)
+        return sorted(int(r[0]) for r in rows.select(PART).distinct().collect())
 
     def _stored(self, df: DataFrame) -> DataFrame:
         cols = [F.col(f"`{c}`") for c in self.columns + self.order_columns]
@@ -165,7 +169,7 @@ class KeyedTable:
         The seed is not copied: the first merge reads it and writes every partition of the
         first version in one pass (the seed's rows have no ordering and sort before any
         record). Call ``create`` again with the same seed after a restart; once a version
-        is committed the table resumes from it, and a replayed first batch re-reads the seed.
+        is committed the table resumes from it and the seed is not read again.
         """
         if initial is None:
             if schema is None:
@@ -195,9 +199,9 @@ class KeyedTable:
             return self.spark.createDataFrame([], self._schema())
         return self.spark.read.schema(self._schema()).parquet(*chosen)
 
-    def read(self, version: int | None = None, with_order: bool = False) -> DataFrame:
-        """The table as of ``version`` (default: newest committed)."""
-        latest, paths = self._load(None if version is None else version + 1)
+    def read(self, with_order: bool = False) -> DataFrame:
+        """The table as of its newest committed version."""
+        latest, paths = self._load()
         cols = [F.col(f"`{c}`") for c in self.columns + (self.order_columns if with_order else [])]
         if latest is None:
             seed = getattr(self, "_seed", None)
@@ -211,9 +215,11 @@ class KeyedTable:
         # Seeded rows have null ordering; -1 sorts them before every real record.
         return [F.coalesce(F.col(c).cast("long"), F.lit(-1).cast("long")) for c in self.order_columns]
 
-    def merge(self, updates: DataFrame, version: int) -> None:
-        """Apply ``updates`` (key, columns and ordering columns) as version ``version``."""
-        previous, paths = self._state(before=version)
+    def merge(self, updates: DataFrame, batch_id: int, writer: str) -> None:
+        """Apply ``updates`` (key, columns and ordering columns) unless ``writer`` has committed ``batch_id``."""
+        if self._is_committed(writer, batch_id):
+            return
+        previous, paths = self._state()
         seed = getattr(self, "_seed", None)
         if previous is None and seed is None:
             raise RuntimeError(f"keyed table at {self.root} was not created")
@@ -225,7 +231,7 @@ class KeyedTable:
             if previous is None:
                 # First version: the seed and the batch, merged and written in one pass.
                 merged = latest_per_key(seed.unionByName(batch), self.key, self._order(), payload + [PART])
-                self._write_version(merged, version, sorted(set(parts) | set(self._parts_of(seed))), {})
+                self._write_version(merged, sorted(set(parts) | set(self._parts_of(seed))), writer, batch_id)
                 return
             # Later versions: only the partitions the batch touches are read, merged and
             # rewritten. The partition is a function of the key, so keys never move.
@@ -233,7 +239,7 @@ class KeyedTable:
             if parts:
                 base = self._stored(self._read_parts(paths, parts).select(*[F.col(f"`{c}`") for c in payload]))
                 merged = latest_per_key(base.unionByName(batch), self.key, self._order(), payload + [PART])
-            self._write_version(merged, version, parts, paths)
+            self._write_version(merged, parts, writer, batch_id)
         finally:
             batch.unpersist()
 
@@ -244,9 +250,9 @@ class KeyedTable:
         available_now: bool = True,
         processing_time: str | None = None,
     ) -> StreamingQuery:
-        """Upsert every micro-batch of ``stream``; batch ids become table versions."""
+        """Upsert every micro-batch of ``stream``; the checkpoint's path names the writer."""
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            self.merge(batch, batch_id)
+            self.merge(batch, batch_id, checkpoint)
 
         return write_each_batch(stream, checkpoint, apply, available_now, processing_time)
