@@ -8,13 +8,14 @@ the hot ticker is spread over several tasks by salting (``join_on_ticker``).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursa import schemas
 from bursa.functions.columns import latest_of
 from bursa.operators.joins import COMPANY_JOIN_COLUMNS, STOCK_JOIN_COLUMNS, join_on_ticker, join_with_small_side
-from bursa.operators.relational import filter_date_equals, preview_rows
+from bursa.operators.relational import filter_date_equals, limit_rows, preview_rows
 from bursa.session import new_job_folder
 from bursa.sources.collections import read_preview_collection
 from bursa.sources.tables import table_path
@@ -30,9 +31,22 @@ def preview_collection(spark: SparkSession, collection_path: str, first: int = 1
 
 
 def preview_bar_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The preview sample as a DataFrame: limit 10, then 5, in no defined order."""
-    sample = preview_collection(spark, table_path(tables_dir, "stock_preview"))
-    return spark.createDataFrame(sample, schema=schemas.STOCK_PREVIEW)
+    """The preview sample as a DataFrame: limit 10, then 5, in no defined order. Null prices stay null."""
+    rows = read_preview_collection(spark, table_path(tables_dir, "stock_preview"))
+    return limit_rows(limit_rows(rows, 10), 5)
+
+
+def _salts_of_run(spark: SparkSession, work_dir: str, wanted: int) -> int:
+    """The number of salts that the join under ``work_dir`` started with, or ``wanted`` for a new one.
+
+    Company records are kept in the join's state once for each salt, so a restart must use the same number.
+    """
+    path = f"{work_dir}/salt_buckets"
+    try:
+        return spark.read.schema("buckets int").parquet(path).first()[0]
+    except AnalysisException:
+        spark.createDataFrame([(wanted,)], "buckets int").write.parquet(path)
+        return wanted
 
 
 def join_topics(
@@ -53,6 +67,7 @@ def join_topics(
     (stream-static join): no stock state is kept, which suits very long runs, but company
     records published after the snapshot do not join.
     """
+    salt_buckets = _salts_of_run(spark, work_dir, salt_buckets)
     stock = read_stock_topic(spark, stock_path, stream=True, max_files_per_trigger=max_files_per_trigger)
     company = read_company_topic(
         spark, company_path, stream=not company_snapshot, max_files_per_trigger=None if company_snapshot else max_files_per_trigger

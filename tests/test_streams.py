@@ -184,12 +184,12 @@ def test_merge_rewrites_only_the_partitions_it_touches(spark, scratch):
     table = bar_collection(spark, f"{scratch}/bars").create(docs)
     schema = "_id string, ticker string, date string, open double, high double, low double, close double, volume bigint, kafka_offset bigint, kafka_partition int"
     first = spark.createDataFrame([("AAAA_2023-06-05", "AAAA", "2023-06-05", 1.0, 1.0, 1.0, 8.0, 5, 9, 0)], schema)
-    table.merge(first, 0)
+    table.merge(first, 0, "job")
     update = spark.createDataFrame(
         [("AAAA_2023-06-05", "AAAA", "2023-06-05", 1.0, 1.0, 1.0, 9.0, 5, 10, 0), ("AAAA_2023-06-06", "AAAA", "2023-06-06", 1.0, 1.0, 1.0, 4.0, 5, 11, 0)],
         schema,
     )
-    table.merge(update, 1)
+    table.merge(update, 1, "job")
     log = {r["version"]: sorted(r["parts"]) for r in spark.read.parquet(f"{scratch}/bars/_log").collect()}
     assert len(log[0]) == 3  # the first version writes every partition of the seed
     assert log[1] == [202306]  # later versions rewrite only what they touch
@@ -197,10 +197,35 @@ def test_merge_rewrites_only_the_partitions_it_touches(spark, scratch):
     assert got == {"AAAA_2023-05-02": 1.0, "AAAA_2023-06-05": 9.0, "AAAA_2023-06-06": 4.0, "odd-key": 3.0}
     # A fresh handle on the same folder (a restarted job) sees the same committed state.
     assert {r["_id"] for r in bar_collection(spark, f"{scratch}/bars").read().collect()} == set(got)
-    # Replaying the first batch after a restart rebuilds version 0 from the seed identically.
+    # A replayed batch is skipped after a restart; another job's first batch builds on what is there.
     again = bar_collection(spark, f"{scratch}/bars").create(docs)
-    again.merge(first, 0)
-    assert {r["_id"]: r["close"] for r in again.read(version=0).collect()}["AAAA_2023-06-05"] == 8.0
+    again.merge(first, 0, "job")
+    assert len(spark.read.parquet(f"{scratch}/bars/_log").collect()) == 2
+    other = spark.createDataFrame([("BBBB_2023-06-06", "BBBB", "2023-06-06", 1.0, 1.0, 1.0, 7.0, 5, 1, 0)], schema)
+    again.merge(other, 0, "other job")
+    got["BBBB_2023-06-06"] = 7.0
+    assert {r["_id"]: r["close"] for r in bar_collection(spark, f"{scratch}/bars").read().collect()} == got
+
+
+def test_months_are_partitions_only_for_real_days(spark):
+    from bursa.streaming.keyed_table import key_month_partition
+
+    keys = ["A_2023-06-05", "A_2023-13-05", "A_7654321", "A_2023-06", "A", "A_2023-06-05_x"]
+    got = spark.createDataFrame([(k,) for k in keys], "_id string").select(key_month_partition("_id")).collect()
+    assert got[0][0] == 202306 and all(-64 <= r[0] < 0 for r in got[1:])
+
+
+def test_restarted_join_keeps_its_salts(spark, scratch):
+    company = write_files(spark, company_rows(), COMPANY_TOPIC, f"{scratch}/company", [4])
+    stock = write_files(spark, stock_rows()[:4], STOCK_TOPIC, f"{scratch}/stock", [4])
+    drain(join_topics(spark, stock, company, f"{scratch}/join", None, salt_buckets=2))
+    write_files(spark, stock_rows()[4:], STOCK_TOPIC, f"{scratch}/more", [5])
+    for name in sorted(os.listdir(f"{scratch}/more")):
+        os.rename(f"{scratch}/more/{name}", f"{stock}/z-{name}")
+    drain(join_topics(spark, stock, company, f"{scratch}/join", None, salt_buckets=16))
+    drain(join_topics(spark, stock, company, f"{scratch}/once", None))
+    pairs = lambda run: sorted(map(str, spark.read.parquet(f"{scratch}/{run}/pairs").select("STOCKID", "NAME").collect()))
+    assert pairs("join") == pairs("once") and len(pairs("join")) > 4
 
 
 def test_archive_keeps_every_delivery_once_across_restarts(spark, scratch):
@@ -250,5 +275,5 @@ def test_empty_keyed_table_reads_its_seed_until_the_first_batch(spark, scratch):
     table = KeyedTable(spark, f"{scratch}/t", "COMPANYID", ["COMPANYID", "NAME"], ["kafka_offset", "kafka_partition"], hash_partition("COMPANYID", 4))
     table.create(schema=spark.createDataFrame([], "COMPANYID string, NAME string").schema)
     assert table.read().count() == 0
-    table.merge(spark.createDataFrame([("c1", "Alpha", 3, 0), ("c1", "Alpha Tbk", 2, 1), (None, "x", 9, 0)], schema), 0)
+    table.merge(spark.createDataFrame([("c1", "Alpha", 3, 0), ("c1", "Alpha Tbk", 2, 1), (None, "x", 9, 0)], schema), 0, "job")
     assert [tuple(r) for r in table.read().collect()] == [("c1", "Alpha")]
