@@ -16,7 +16,7 @@ from bursa import schemas
 from bursa.operators.joins import COMPANY_JOIN_COLUMNS, STOCK_JOIN_COLUMNS, join_on_ticker
 from bursa.operators.relational import filter_date_equals, filter_date_like
 from bursa.operators.split_write import read_part, write_split
-from bursa.plans.ingest import bar_collection, bar_upserts
+from bursa.plans.ingest import BAR_ORDER, bar_collection, bar_upserts
 from bursa.session import new_job_folder
 from bursa.sources.collections import read_collection, read_keyed_collection
 from bursa.sources.framed_values import (
@@ -28,7 +28,8 @@ from bursa.sources.framed_values import (
     quarantined_rows,
 )
 from bursa.sources.tables import table_path
-from bursa.sources.topics import read_topic
+from bursa.sources.topics import read_stock_topic, read_topic
+from bursa.streaming.keyed_table import KeyedTable, key_month_partition
 from bursa.streaming.runner import drain, start_stateful, write_append, write_each_batch
 
 STOCK_DECODED_COLUMNS = ["partition", "offset", "EVENT_TIME"] + schemas.STOCK_PAYLOAD.fieldNames()
@@ -106,6 +107,24 @@ def _split_batch(decoded: DataFrame, quarantine_root: str, batch_id: int) -> Dat
     return as_topic_records(decoded_rows(decoded), schemas.STOCK_PAYLOAD)
 
 
+def upsert_raw_bars(decoded: DataFrame, table: KeyedTable, work_dir: str, date_text: str, **order: int) -> None:
+    """Drain a stream of decoded stock values into ``table``; bad values go to ``<work_dir>/quarantine``.
+
+    ``order`` gives constant values for ordering columns that the records lack.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            good = _split_batch(batch, f"{work_dir}/quarantine", batch_id)
+            bars = bar_upserts(good, date_text).withColumns({c: F.lit(v).cast("long") for c, v in order.items()})
+            table.merge(bars, batch_id, f"{work_dir}/checkpoint")
+        finally:
+            batch.unpersist()
+
+    drain(write_each_batch(decoded, f"{work_dir}/checkpoint", apply))
+
+
 def ingest_from_raw_values(
     spark: SparkSession,
     tables_dir: str,
@@ -118,17 +137,36 @@ def ingest_from_raw_values(
     decoded = decode_framed(values, registry, [STOCK_TOPIC_NAME], schemas.STOCK_PAYLOAD)
     collection = read_keyed_collection(spark, table_path(tables_dir, "stock_docs"))
     table = bar_collection(spark, f"{work_dir}/collection").create(collection)
+    upsert_raw_bars(decoded, table, work_dir, date_text)
+    return table.read().select("_id", "ticker", "date", "close")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            good = _split_batch(batch, f"{work_dir}/quarantine", batch_id)
-            table.merge(bar_upserts(good, date_text), batch_id, f"{work_dir}/checkpoint")
-        finally:
-            batch.unpersist()
 
-    drain(write_each_batch(decoded, f"{work_dir}/checkpoint", apply))
-    return table.read().select("_id", "ticker", "date", "close")
+SOURCE_RANK = "source_rank"
+
+
+def ingest_two_topics_one_collection(
+    spark: SparkSession, tables_dir: str, date_text: str = "2023-06", work_dir: str | None = None
+) -> DataFrame:
+    """Two ingest jobs, the decoded topic's and the raw values', keep one bar collection.
+
+    Offsets of two topics can't be compared, so the table orders records by the rank of their source first: a bar
+    of the raw values replaces one of the decoded topic, whichever job runs or resumes last. Each job has its own
+    checkpoint under ``work_dir``.
+    """
+    work_dir = work_dir or new_job_folder(spark, "ingest_two_topics_one_collection")
+    collection = read_keyed_collection(spark, table_path(tables_dir, "stock_docs"))
+    key = schemas.STOCK_DOCS_KEY
+    order = [SOURCE_RANK, *BAR_ORDER]
+    table = KeyedTable(spark, f"{work_dir}/collection", key, schemas.STOCK_DOCS.fieldNames(), order, key_month_partition(key)).create(collection)
+
+    topic = read_stock_topic(spark, table_path(tables_dir, "stock_topic"), stream=True)
+    bars = bar_upserts(topic, date_text).withColumn(SOURCE_RANK, F.lit(1).cast("long"))
+    drain(table.upsert_stream(bars, checkpoint=f"{work_dir}/decoded/checkpoint"))
+
+    values, registry = _inputs(spark, tables_dir, stream=True)
+    decoded = decode_framed(values, registry, [STOCK_TOPIC_NAME], schemas.STOCK_PAYLOAD)
+    upsert_raw_bars(decoded, table, f"{work_dir}/raw", date_text, **{SOURCE_RANK: 2})
+    return table.read()
 
 
 MONITOR_COLUMNS = ["STOCKID", "DATE", "TICKER", "CLOSE"]

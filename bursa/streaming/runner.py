@@ -72,7 +72,8 @@ def write_each_batch(
     handler: Callable[[DataFrame, int], None],
     available_now: bool = True,
     processing_time: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand every micro-batch to ``handler(batch, batch_id)``; handlers must be idempotent per id."""
-    writer = stream.writeStream.foreachBatch(handler)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler)
     return _start(writer, checkpoint, available_now, processing_time)

@@ -221,3 +221,24 @@ def test_raw_ingest_quarantines_exactly_the_bad_stock_values(spark, scratch):
         map(tuple, raw_values.quarantine_bad_values(spark, tables).where("topic = 'market.stock_bars'").collect())
     )
     assert got == want and len(want) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_raw_values_replace_bars_of_the_decoded_topic(spark, folder):
+    tables = data_dir(folder)
+
+    def winners(records):
+        """Bar fields of the record with the greatest offset, then partition, of each June bar."""
+        best = {}
+        for position, key, *bar in records:
+            if key is not None and "2023-06" in (bar[1] or "") and position >= best.get(key, (position,))[0]:
+                best[key] = (position, *bar)
+        return {key: bar[1:] for key, bar in best.items()}
+
+    bar = ["STOCKID", "TICKER", "DATE", "OPEN", "HIGH", "LOW", "CLOSE", "VOLUME"]
+    topic = spark.read.parquet(f"{tables}/stock_topic.parquet").select(F.struct("kafka_offset", "kafka_partition"), *bar)
+    raw = raw_values.decode_stock_values(spark, tables).select(F.struct("offset", "partition"), *bar)
+    want = {r[0]: tuple(r)[1:] for r in spark.read.parquet(f"{tables}/stock_docs.parquet").collect()}
+    want |= winners(map(tuple, topic.collect())) | winners(map(tuple, raw.collect()))
+    got = raw_values.ingest_two_topics_one_collection(spark, tables).collect()
+    assert len(got) == len(want) and {r[0]: tuple(r)[1:] for r in got} == want

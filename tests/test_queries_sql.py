@@ -2,7 +2,7 @@
 
 import pytest
 
-from bursa.plans import explore, ingest, monitor, price_model, topic_hygiene
+from bursa.plans import bar_reports, explore, forecast, ingest, monitor, price_model, topic_hygiene
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duck
 
@@ -28,6 +28,12 @@ CASES = [
     (price_model.price_model_june, price_model.JUNE_PREDICTIONS_SQL),
     (price_model.score_topic_with_price_model, price_model.TOPIC_PREDICTIONS_SQL),
     (price_model.refresh_and_refit_price_model, price_model.REFRESHED_PREDICTIONS_SQL),
+    (bar_reports.ticker_daily_summary, bar_reports.TICKER_DAILY_SUMMARY_SQL),
+    (bar_reports.reconcile_collection_with_topic, bar_reports.OUT_OF_STEP_SQL),
+    (bar_reports.hourly_price_bars, bar_reports.HOURLY_BARS_SQL),
+    (bar_reports.bar_version_lateness, bar_reports.VERSION_LATENESS_SQL),
+    (forecast.price_model_holdout_error, forecast.HOLDOUT_ERROR_SQL),
+    (forecast.next_close_forecast, forecast.NEXT_CLOSE_SQL),
 ]
 
 

@@ -277,3 +277,18 @@ def test_empty_keyed_table_reads_its_seed_until_the_first_batch(spark, scratch):
     assert table.read().count() == 0
     table.merge(spark.createDataFrame([("c1", "Alpha", 3, 0), ("c1", "Alpha Tbk", 2, 1), (None, "x", 9, 0)], schema), 0, "job")
     assert [tuple(r) for r in table.read().collect()] == [("c1", "Alpha")]
+
+
+def test_late_and_replayed_records_correct_hours_already_written(spark, scratch):
+    from bursa.plans.bar_reports import HOURLY_COLUMNS, roll_up_hours
+
+    start = datetime.datetime(2024, 1, 11, 2, 0, 0)
+    # Made-up prices of one bar: (offset, minutes after two o'clock, close).
+    record = lambda offset, minutes, close: (start + datetime.timedelta(minutes=minutes), "A_2024-01-11", "A", None, None, None, None, close, None, 0, offset)
+    first, second, next_hour, late = record(1, 10, 5.0), record(2, 59, 7.0), record(3, 60, 9.0), record(4, 1, 3.0)
+    rows = [first, second, next_hour, record(5, 70, None), late, first, next_hour]
+    topic = write_files(spark, rows, STOCK_TOPIC, f"{scratch}/topic", [2, 2, 3])
+    table, query = roll_up_hours(spark, topic, f"{scratch}/work", max_files_per_trigger=1)
+    drain(query)
+    got = sorted(tuple(r)[1:] for r in table.read().select(*HOURLY_COLUMNS).collect())
+    assert got == [(start, 3.0, 7.0, 3.0, 7.0, 3), (start + datetime.timedelta(hours=1), 9.0, 9.0, 9.0, 9.0, 1)]
