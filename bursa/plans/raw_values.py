@@ -98,6 +98,12 @@ def quarantine_bad_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantined_rows(decoded)
 
 
+def _decode_batch(values: DataFrame, registry_path: str) -> DataFrame:
+    """Decode a micro-batch of stock values with the registry as it is now."""
+    registry = read_registry(values.sparkSession, registry_path)
+    return decode_framed(values, registry, [STOCK_TOPIC_NAME], schemas.STOCK_PAYLOAD)
+
+
 def _split_batch(decoded: DataFrame, quarantine_root: str, batch_id: int) -> DataFrame:
     """Write a micro-batch's bad values to its own quarantine folder; return its good rows.
 
@@ -107,14 +113,16 @@ def _split_batch(decoded: DataFrame, quarantine_root: str, batch_id: int) -> Dat
     return as_topic_records(decoded_rows(decoded), schemas.STOCK_PAYLOAD)
 
 
-def upsert_raw_bars(decoded: DataFrame, table: KeyedTable, work_dir: str, date_text: str, **order: int) -> None:
-    """Drain a stream of decoded stock values into ``table``; bad values go to ``<work_dir>/quarantine``.
+def upsert_raw_bars(
+    values: DataFrame, registry_path: str, table: KeyedTable, work_dir: str, date_text: str, **order: int
+) -> None:
+    """Drain a stream of raw stock values into ``table``; bad values go to ``<work_dir>/quarantine``.
 
     ``order`` gives constant values for ordering columns that the records lack.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = _decode_batch(batch, registry_path).persist()
         try:
             good = _split_batch(batch, f"{work_dir}/quarantine", batch_id)
             bars = bar_upserts(good, date_text).withColumns({c: F.lit(v).cast("long") for c, v in order.items()})
@@ -122,7 +130,7 @@ def upsert_raw_bars(decoded: DataFrame, table: KeyedTable, work_dir: str, date_t
         finally:
             batch.unpersist()
 
-    drain(write_each_batch(decoded, f"{work_dir}/checkpoint", apply))
+    drain(write_each_batch(values, f"{work_dir}/checkpoint", apply))
 
 
 def ingest_from_raw_values(
@@ -133,11 +141,10 @@ def ingest_from_raw_values(
 ) -> DataFrame:
     """Decode raw stock values as they stream, upsert bars matching ``date_text``, read back."""
     work_dir = work_dir or new_job_folder(spark, "ingest_from_raw_values")
-    values, registry = _inputs(spark, tables_dir, stream=True)
-    decoded = decode_framed(values, registry, [STOCK_TOPIC_NAME], schemas.STOCK_PAYLOAD)
+    values, _ = _inputs(spark, tables_dir, stream=True)
     collection = read_keyed_collection(spark, table_path(tables_dir, "stock_docs"))
     table = bar_collection(spark, f"{work_dir}/collection").create(collection)
-    upsert_raw_bars(decoded, table, work_dir, date_text)
+    upsert_raw_bars(values, table_path(tables_dir, "schema_registry"), table, work_dir, date_text)
     return table.read().select("_id", "ticker", "date", "close")
 
 
@@ -163,9 +170,8 @@ def ingest_two_topics_one_collection(
     bars = bar_upserts(topic, date_text).withColumn(SOURCE_RANK, F.lit(1).cast("long"))
     drain(table.upsert_stream(bars, checkpoint=f"{work_dir}/decoded/checkpoint"))
 
-    values, registry = _inputs(spark, tables_dir, stream=True)
-    decoded = decode_framed(values, registry, [STOCK_TOPIC_NAME], schemas.STOCK_PAYLOAD)
-    upsert_raw_bars(decoded, table, f"{work_dir}/raw", date_text, **{SOURCE_RANK: 2})
+    values, _ = _inputs(spark, tables_dir, stream=True)
+    upsert_raw_bars(values, table_path(tables_dir, "schema_registry"), table, f"{work_dir}/raw", date_text, **{SOURCE_RANK: 2})
     return table.read()
 
 
@@ -180,11 +186,11 @@ def monitor_from_raw_values(
 ) -> DataFrame:
     """Decode raw stock values as they stream; emit closes of records dated in January 2024."""
     work_dir = work_dir or new_job_folder(spark, "monitor_from_raw_values")
-    values, registry = _inputs(spark, tables_dir, stream=True)
-    decoded = decode_framed(values, registry, [STOCK_TOPIC_NAME], schemas.STOCK_PAYLOAD)
+    values, _ = _inputs(spark, tables_dir, stream=True)
+    registry_path = table_path(tables_dir, "schema_registry")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = _decode_batch(batch, registry_path).persist()
         try:
             good = _split_batch(batch, f"{work_dir}/quarantine", batch_id)
             closes = filter_date_like(good, date_text, column="DATE").select(*MONITOR_COLUMNS)
@@ -192,7 +198,7 @@ def monitor_from_raw_values(
         finally:
             batch.unpersist()
 
-    drain(write_each_batch(decoded, f"{work_dir}/checkpoint", apply))
+    drain(write_each_batch(values, f"{work_dir}/checkpoint", apply))
     return spark.read.parquet(f"{work_dir}/closes").select(*MONITOR_COLUMNS)
 
 

@@ -6,12 +6,14 @@ expressions; only the schema id and body of values that pass them go to the vect
 decoder, a scalar Arrow UDF (Arrow batches, no per-row Python objects). Values are decoded against
 their own writer schema and fields are matched to the output by name.
 
-The registry is metadata (one row per schema version) and is read when the plan is built,
-exactly as ``from_avro`` needs its schema at plan time; its size is checked.
+Values are joined to the registry by subject and schema id, so any number of schemas may be
+registered. Jobs that keep running decode inside each micro-batch and read the registry
+anew there, so a schema registered meanwhile is found.
 
 Tombstones (null values) give neither a row nor a quarantine entry. Every other value that
 does not decode is tagged with the first failing check: ``short_frame``, ``bad_magic``,
-``unknown_schema`` or ``bad_body``.
+``unknown_schema`` or ``bad_body``. A schema with types that the decoder lacks makes the
+values written with it ``bad_body`` and doesn't touch others.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from pyspark import cloudpickle
 from bursa import schemas
 from bursa.functions import avro_binary
 from bursa.functions.avro_binary import Field, decode_records, parse_record_schema
+from bursa.operators.joins import join_with_small_side
 from bursa.sources.topics import record_time
 
 # The decoder runs in Python workers. Shipping its module by value keeps the tasks
@@ -37,7 +40,6 @@ cloudpickle.register_pickle_by_value(avro_binary)
 
 STOCK_TOPIC_NAME = "market.stock_bars"
 COMPANY_TOPIC_NAME = "market.company_profiles"
-MAX_REGISTRY_ROWS = 100_000
 RAW_METADATA = ["topic", "partition", "offset", "timestamp"]
 
 
@@ -46,37 +48,25 @@ def subject_of(topic: str) -> str:
     return f"{topic}-value"
 
 
-def registered_schemas(registry: DataFrame, topics: Sequence[str]) -> dict[str, dict[int, str]]:
-    """Writer schemas by id for each topic's value subject, read from the registry table."""
-    subjects = {subject_of(t): t for t in topics}
-    rows = (
-        registry.where(F.col("subject").isin(list(subjects)))
-        .select("schema_id", "subject", "schema")
-        .limit(MAX_REGISTRY_ROWS + 1)
-        .collect()
+def registered_schemas(registry: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """``_subject, _schema_id, _schema``: the writer schemas of each topic's value subject, one row per id."""
+    return (
+        registry.where(F.col("subject").isin([subject_of(t) for t in topics]))
+        .select(F.col("subject").alias("_subject"), F.col("schema_id").cast("bigint").alias("_schema_id"), F.col("schema").alias("_schema"))
+        .dropDuplicates(["_subject", "_schema_id"])
     )
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"more than {MAX_REGISTRY_ROWS} registered schema versions")
-    out: dict[str, dict[int, str]] = {t: {} for t in topics}
-    for r in rows:
-        out[subjects[r["subject"]]][int(r["schema_id"])] = r["schema"]
-    return out
 
 
 def _schema_id() -> F.Column:
     return F.conv(F.hex(F.substring(F.col("value"), 2, 4)), 16, 10).cast("bigint")
 
 
-def frame_reason(by_topic: dict[str, dict[int, str]]) -> F.Column:
-    """First failing frame check of ``value``, or null when the body should be decoded."""
-    known = F.lit(False)
-    for topic, ids in by_topic.items():
-        if ids:
-            known = known | ((F.col("topic") == F.lit(topic)) & _schema_id().isin(sorted(ids)))
+def frame_reason() -> F.Column:
+    """First failing frame check of ``value``, or null when the body should be decoded with ``_schema``."""
     return (
         F.when(F.octet_length("value") < 5, F.lit("short_frame"))
         .when(F.substring(F.col("value"), 1, 1) != F.lit(bytes([0])), F.lit("bad_magic"))
-        .when(~known, F.lit("unknown_schema"))
+        .when(F.col("_schema").isNull(), F.lit("unknown_schema"))
         .otherwise(F.lit(None).cast("string"))
     )
 
@@ -93,10 +83,18 @@ _ARROW_TYPES = {
 DECODED_FLAG = "_decoded"
 
 
-def _body_decoder(fields_by_id: dict[int, list[Field]], target: T.StructType):
-    """A scalar Arrow UDF: (schema id, body) -> struct of the target fields and a decoded flag.
+def _fields_of(schema: str) -> list[Field] | None:
+    """The fields of a writer schema, or None if the decoder can't read it."""
+    try:
+        return parse_record_schema(schema)
+    except (ValueError, KeyError, TypeError):
+        return None
+
 
-    Rows of one batch are grouped by schema id; each group is decoded in one vectorized
+def _body_decoder(target: T.StructType):
+    """A scalar Arrow UDF: (writer schema, body) -> struct of the target fields and a decoded flag.
+
+    Rows of one batch are grouped by schema; each group is decoded in one vectorized
     pass and the results are put back in row order. A null body gives a null struct.
     """
     names = target.fieldNames()
@@ -104,10 +102,12 @@ def _body_decoder(fields_by_id: dict[int, list[Field]], target: T.StructType):
     out_type = T.StructType(list(target.fields) + [T.StructField(DECODED_FLAG, T.BooleanType())])
 
     @F.arrow_udf(out_type)
-    def decode(ids: pa.Array, bodies: pa.Array) -> pa.Array:
+    def decode(writers: pa.Array, bodies: pa.Array) -> pa.Array:
         n = len(bodies)
         present = ~np.asarray(bodies.is_null())
-        id_values = np.asarray(ids.fill_null(-1).to_numpy(zero_copy_only=False), dtype=np.int64)
+        encoded = writers.dictionary_encode()
+        fields_by_id = [text and _fields_of(text) for text in encoded.dictionary.to_pylist()]
+        id_values = np.asarray(encoded.indices.fill_null(-1).to_numpy(zero_copy_only=False), dtype=np.int64)
         groups = [(None, np.nonzero(~present)[0])]
         groups += [(int(sid), np.nonzero(present & (id_values == sid))[0]) for sid in np.unique(id_values[present])]
         columns: list[list[pa.Array]] = [[] for _ in names]
@@ -122,7 +122,11 @@ def _body_decoder(fields_by_id: dict[int, list[Field]], target: T.StructType):
                 flags.append(pa.nulls(rows.size, type=pa.bool_()))
                 validity.append(np.zeros(rows.size, dtype=bool))
                 continue
-            decoded, ok = decode_records(bodies.take(pa.array(rows)), fields_by_id[sid])
+            fields = fields_by_id[sid]
+            if fields is None:
+                decoded, ok = {}, np.zeros(rows.size, dtype=bool)
+            else:
+                decoded, ok = decode_records(bodies.take(pa.array(rows)), fields, names)
             for i, (name, t) in enumerate(zip(names, types)):
                 col = decoded.get(name)
                 columns[i].append(col.cast(t) if col is not None else pa.nulls(rows.size, type=t))
@@ -154,20 +158,16 @@ def decode_framed(
     """Decode the non-null values of ``topics`` into ``target``'s columns.
 
     Output: ``passthrough`` columns, the target columns and ``reason`` (null when the value
-    decoded). Only the schema id and the body of values that pass the frame checks reach
+    decoded). Only the schema and the body of values that pass the frame checks reach
     Python; everything else stays in the JVM. Works on batch tables and streams alike.
     """
-    by_topic = registered_schemas(registry, topics)
-    fields_by_id = {sid: parse_record_schema(text) for ids in by_topic.values() for sid, text in ids.items()}
-    decode = _body_decoder(fields_by_id, target)
-    framed = values.where(F.col("topic").isin(list(topics)) & F.col("value").isNotNull()).select(
-        *passthrough,
-        frame_reason(by_topic).alias("_frame_reason"),
-        _schema_id().alias("_schema_id"),
-        F.substring(F.col("value"), 6, 1 << 30).alias("_body"),
-    )
-    body = F.when(F.col("_frame_reason").isNull(), F.col("_body"))
-    with_body = framed.select(*passthrough, "_frame_reason", decode(F.col("_schema_id"), body).alias("_d"))
+    decode = _body_decoder(target)
+    chosen = values.where(F.col("topic").isin(list(topics)) & F.col("value").isNotNull())
+    keyed = chosen.select(*passthrough, "value", F.concat("topic", F.lit(subject_of(""))).alias("_subject"), _schema_id().alias("_schema_id"))
+    known = join_with_small_side(keyed, registered_schemas(registry, topics), ["_subject", "_schema_id"], "left")
+    framed = known.select(*passthrough, frame_reason().alias("_frame_reason"), "_schema", F.substr("value", F.lit(6)).alias("_body"))
+    sound = lambda name: F.when(F.col("_frame_reason").isNull(), F.col(name))
+    with_body = framed.select(*passthrough, "_frame_reason", decode(sound("_schema"), sound("_body")).alias("_d"))
     reason = F.coalesce(
         F.col("_frame_reason"), F.when(~F.col(f"_d.{DECODED_FLAG}"), F.lit("bad_body"))
     ).alias("reason")

@@ -242,3 +242,13 @@ def test_raw_values_replace_bars_of_the_decoded_topic(spark, folder):
     want |= winners(map(tuple, topic.collect())) | winners(map(tuple, raw.collect()))
     got = raw_values.ingest_two_topics_one_collection(spark, tables).collect()
     assert len(got) == len(want) and {r[0]: tuple(r)[1:] for r in got} == want
+
+
+def test_unusual_schemas_touch_only_their_own_values(spark):
+    topic, subject = "market.stock_bars", "market.stock_bars-value"
+    record = lambda kind: json.dumps({"type": "record", "name": "S", "fields": [{"name": "VOLUME", "type": kind}]})
+    kinds = [{"type": "long", "logicalType": "timestamp-millis"}, {"type": "array", "items": "long"}]
+    registry = spark.createDataFrame([(i, subject, i, record(k)) for i, k in enumerate(kinds, 1)], schemas.SCHEMA_REGISTRY)
+    values = _values(spark, [(topic, frame(1, zigzag(7))), (topic, frame(2, zigzag(0)))])
+    got = decode_framed(values, registry, [topic], schemas.STOCK_PAYLOAD).orderBy("offset").collect()
+    assert [(r["VOLUME"], r["reason"]) for r in got] == [(7, None), (None, "bad_body")]
