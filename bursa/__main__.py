@@ -5,6 +5,7 @@ checkpoints and keyed tables live under ``--work-dir`` (default: a fresh folder
 session's ``spark.checkpoint.dir``), so rerunning with the same ``--work-dir`` resumes.
 
     python -m bursa ingest  --topic T --collection C --pattern 2023-06-2
+    python -m bursa ingest  --broker host:9092 --registry R --collection C --starting-offsets latest --continuous
     python -m bursa monitor --topic T --pattern 2024-01 --sink console --continuous
     python -m bursa preview --collection P
     python -m bursa join    --stock-topic T --company-topic K --day 2024-01-11
@@ -19,6 +20,7 @@ import argparse
 import sys
 
 from bursa.session import build_session, new_job_folder
+from bursa.streaming.runner import STATE_PARTITIONS
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -29,9 +31,15 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="job", required=True)
 
     s = sub.add_parser("ingest", help="upsert topic bars matching a date pattern into the keyed collection")
-    s.add_argument("--topic", required=True)
-    s.add_argument("--collection", required=True)
+    source = s.add_mutually_exclusive_group(required=True)
+    source.add_argument("--topic", help="folder of decoded topic records")
+    source.add_argument("--broker", help="host:port of a broker with registry-framed values; needs --registry")
+    s.add_argument("--topic-name", default="market.stock_bars", help="topic to read from the broker")
+    s.add_argument("--registry", help="schema registry table")
+    s.add_argument("--starting-offsets", default="earliest", choices=["earliest", "latest"])
+    s.add_argument("--collection", required=True, help="keyed collection to update; plain Parquet files are copied first")
     s.add_argument("--pattern", default="2023-06-2")
+    s.add_argument("--continuous", action="store_true", help="keep running instead of draining once")
 
     s = sub.add_parser("monitor", help="stream closing prices of bars matching a date pattern")
     s.add_argument("--topic", required=True)
@@ -48,6 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--day", default="2024-01-11")
     s.add_argument("--salt-buckets", type=int, default=16)
     s.add_argument("--company-snapshot", action="store_true", help="join against a static company snapshot")
+    s.add_argument("--state-partitions", type=int, default=STATE_PARTITIONS, help="kept for the life of the join")
+    s.add_argument("--continuous", action="store_true", help="keep running instead of draining once")
 
     s = sub.add_parser("model", help="fit the close-price model on the collection and score its bars")
     s.add_argument("--collection", required=True)
@@ -66,14 +76,28 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.job == "ingest" and args.broker and not args.registry:
+        parser.error("--broker needs --registry")
     spark = build_session(app_name=f"bursa-{args.job}", master=args.master)
     work = args.work_dir or new_job_folder(spark, args.job)
 
     if args.job == "ingest":
-        from bursa.plans.ingest import ingest_bars
+        from bursa.plans.ingest import bar_upserts, collection_to_update
+        from bursa.plans.raw_values import read_raw_values, upsert_raw_bars
+        from bursa.sources.topics import kafka_options, read_stock_topic
+        from bursa.streaming.runner import drain
 
-        table = ingest_bars(spark, args.topic, args.collection, work, args.pattern)
+        table = collection_to_update(spark, args.collection, work)
+        print(f"updating {table.root}")
+        if args.broker:
+            options = kafka_options(args.broker, args.topic_name, args.starting_offsets)
+            values = read_raw_values(spark, None, stream=True, fmt="kafka", **options)
+            upsert_raw_bars(values, args.registry, table, work, args.pattern, not args.continuous)
+        else:
+            bars = bar_upserts(read_stock_topic(spark, args.topic, stream=True), args.pattern)
+            drain(table.upsert_stream(bars, f"{work}/checkpoint", not args.continuous))
         table.read().select("_id", "ticker", "date", "close").show(args.rows, truncate=False)
     elif args.job == "monitor":
         from bursa.plans.monitor import monitor_closes
@@ -97,7 +121,8 @@ def main(argv: list[str] | None = None) -> int:
         drain(
             join_topics(
                 spark, args.stock_topic, args.company_topic, work, args.day, args.salt_buckets,
-                company_snapshot=args.company_snapshot,
+                company_snapshot=args.company_snapshot, state_partitions=args.state_partitions,
+                available_now=not args.continuous,
             )
         )
         spark.read.parquet(f"{work}/pairs").show(args.rows, truncate=False)
@@ -105,9 +130,9 @@ def main(argv: list[str] | None = None) -> int:
         from bursa.model.features import training_rows
         from bursa.model.regression import fit_price_model
         from bursa.plans.price_model import score_training_rows
-        from bursa.sources.collections import read_keyed_collection
+        from bursa.plans.ingest import read_bar_collection
 
-        train = training_rows(read_keyed_collection(spark, args.collection), args.pattern).persist()
+        train = training_rows(read_bar_collection(spark, args.collection), args.pattern).persist()
         model = fit_price_model(train, args.reg, args.elastic_net)
         print(
             f"slot {model.slot.slot} ({model.slot.source} {model.slot.category or ''}) "

@@ -70,13 +70,23 @@ def join_with_small_side(
     on: str | Sequence[str],
     how: str = "inner",
     max_broadcast_bytes: int = 64 * 1024 * 1024,
+    salt_buckets: int = 16,
 ) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only when its measured size is small.
 
     ``small`` is measured first (one aggregate job; callers persist it when it is reused):
     its row count and the summed width of its values, strings by their UTF-8 length. Over
-    ``max_broadcast_bytes`` the join falls back to a shuffle join, which AQE can still re-plan.
+    ``max_broadcast_bytes`` it is a shuffle join that spreads each key of ``big`` over
+    ``salt_buckets`` tasks and repeats ``small`` once for each, since one key can hold a large
+    share of ``big``. ``how`` is a join that returns rows of ``big``: inner, left, left_semi
+    or left_anti.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"join type {how} would repeat unmatched rows of the small side")
     _, size = estimated_size(small)
-    side = F.broadcast(small) if size <= max_broadcast_bytes else small
-    return big.join(side, on, how)
+    if size <= max_broadcast_bytes:
+        return big.join(F.broadcast(small), on, how)
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(salt_buckets)).cast("int")
+    salts = F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+    keys = [on] if isinstance(on, str) else list(on)
+    return big.withColumn("_salt", salt).join(small.withColumn("_salt", salts), [*keys, "_salt"], how).drop("_salt")

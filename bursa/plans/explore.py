@@ -59,13 +59,15 @@ def join_topics(
     max_files_per_trigger: int | None = None,
     company_snapshot: bool = False,
     state_partitions: int | None = None,
+    available_now: bool = True,
 ):
     """Start the stock-company join into a Parquet sink under ``work_dir``.
 
     By default both topics stream and the join keeps both sides' state for the whole run.
     With ``company_snapshot=True`` the company topic is read once as a static table
     (stream-static join): no stock state is kept, which suits very long runs, but company
-    records published after the snapshot do not join.
+    records published after the snapshot do not join. With ``available_now=False`` the join
+    keeps running and takes new records as they come.
     """
     salt_buckets = _salts_of_run(spark, work_dir, salt_buckets)
     stock = read_stock_topic(spark, stock_path, stream=True, max_files_per_trigger=max_files_per_trigger)
@@ -76,7 +78,9 @@ def join_topics(
         stock = filter_date_equals(stock, day, column="DATE")
     joined = join_on_ticker(stock, company, salt_buckets=salt_buckets)
     return start_stateful(
-        spark, lambda: write_append(joined, f"{work_dir}/checkpoint", path=f"{work_dir}/pairs"), state_partitions
+        spark,
+        lambda: write_append(joined, f"{work_dir}/checkpoint", path=f"{work_dir}/pairs", available_now=available_now),
+        state_partitions,
     )
 
 

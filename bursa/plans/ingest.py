@@ -9,6 +9,7 @@ only after the stream has drained.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,33 @@ def bar_collection(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, key, schemas.STOCK_DOCS.fieldNames(), BAR_ORDER, key_month_partition(key))
 
 
+def read_bar_collection(spark: SparkSession, path: str) -> DataFrame:
+    """The bars at ``path``, each in its latest version: a keyed collection or plain Parquet files."""
+    table = bar_collection(spark, path)
+    return read_keyed_collection(spark, path) if table.current_version() is None else table.read()
+
+
+def collection_to_update(spark: SparkSession, path: str, work_dir: str) -> KeyedTable:
+    """The keyed bar collection that an ingest job of ``path`` writes.
+
+    A keyed collection is updated in place, and started where ``path`` holds nothing yet.
+    Plain Parquet files are left as they are: they seed a keyed collection under ``work_dir``.
+    """
+    table = bar_collection(spark, path)
+    if table.current_version() is None:
+        try:
+            snapshot = read_keyed_collection(spark, path)
+            if not snapshot.isEmpty():
+                return bar_collection(spark, f"{work_dir}/collection").create(snapshot)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        # An empty first version marks the folder as a keyed collection before any bar is written.
+        table.create(schema=schemas.STOCK_DOCS)
+        table.merge(table.read(with_order=True), 0, "create")
+    return table.create(schema=schemas.STOCK_DOCS)
+
+
 def bar_upserts(topic: DataFrame, date_text: str | None) -> DataFrame:
     """Topic records turned into collection rows with their ordering, null keys rejected.
 

@@ -114,10 +114,17 @@ def _split_batch(decoded: DataFrame, quarantine_root: str, batch_id: int) -> Dat
 
 
 def upsert_raw_bars(
-    values: DataFrame, registry_path: str, table: KeyedTable, work_dir: str, date_text: str, **order: int
+    values: DataFrame,
+    registry_path: str,
+    table: KeyedTable,
+    work_dir: str,
+    date_text: str,
+    available_now: bool = True,
+    **order: int,
 ) -> None:
     """Drain a stream of raw stock values into ``table``; bad values go to ``<work_dir>/quarantine``.
 
+    With ``available_now=False`` it goes on with new values until it is stopped.
     ``order`` gives constant values for ordering columns that the records lack.
     """
 
@@ -130,7 +137,7 @@ def upsert_raw_bars(
         finally:
             batch.unpersist()
 
-    drain(write_each_batch(values, f"{work_dir}/checkpoint", apply))
+    drain(write_each_batch(values, f"{work_dir}/checkpoint", apply, available_now))
 
 
 def ingest_from_raw_values(

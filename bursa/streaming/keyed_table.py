@@ -140,15 +140,22 @@ class KeyedTable:
         return self._state()[0]
 
     # --------------------------------------------------------------- write
-    def _write_version(self, rows: DataFrame, parts: list[int], writer: str, batch: int) -> None:
-        """Write ``rows`` (holding exactly the partitions ``parts``) as the next version and commit."""
+    def _write_version(self, rows: DataFrame, parts: list[int] | None, writer: str, batch: int) -> None:
+        """Write ``rows`` as the next version and commit.
+
+        ``parts`` are the partitions they hold; None looks them up in what was written, which
+        spares a scan of the rows' source.
+        """
         latest, base = self._state()
         version = 0 if latest is None else latest + 1
         folder = f"{self.root}/data/{version}-{uuid.uuid4().hex[:12]}"
-        if parts:
+        if parts is None or parts:
             # Rebalancing on the partition lets AQE write about one file per small partition
             # and split a large one into advisory-sized files.
             rows.hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
+        if parts is None:
+            written = T.StructType([*self._schema().fields, T.StructField(PART, T.LongType())])
+            parts = self._parts_of(self.spark.read.schema(written).parquet(folder))
         entry = self.spark.createDataFrame([(version, parts, folder, writer, batch)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
         self._cached = (version, {**base, **{p: f"{folder}/{PART}={p}" for p in parts}})
@@ -227,12 +234,12 @@ class KeyedTable:
         batch = latest_per_key(updates.select(*[F.col(f"`{c}`") for c in payload]), self.key, self._order(), payload)
         batch = self._stored(batch).persist()
         try:
-            parts = self._parts_of(batch)
             if previous is None:
                 # First version: the seed and the batch, merged and written in one pass.
                 merged = latest_per_key(seed.unionByName(batch), self.key, self._order(), payload + [PART])
-                self._write_version(merged, sorted(set(parts) | set(self._parts_of(seed))), writer, batch_id)
+                self._write_version(merged, None, writer, batch_id)
                 return
+            parts = self._parts_of(batch)
             # Later versions: only the partitions the batch touches are read, merged and
             # rewritten. The partition is a function of the key, so keys never move.
             merged = batch

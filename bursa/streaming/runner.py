@@ -7,6 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from bursa.session import DEFAULT_CONF
+
+STATE_PARTITIONS = 200
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -18,21 +23,25 @@ def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool, proce
 
 
 def start_stateful(spark, start: Callable[[], StreamingQuery], state_partitions: int | None = None) -> StreamingQuery:
-    """Start a stateful query with ``state_partitions`` state-store partitions.
+    """Start a stateful query with ``state_partitions`` state-store partitions, in RocksDB.
 
     A stateful query keeps the partition count of its first run for its whole life, so it
-    is chosen here: by default twice the cluster's cores, not the session's batch shuffle
-    setting. The session setting is restored once the query has started; a restarted query
-    keeps the count recorded in its checkpoint.
+    is chosen here, not taken from the session's batch shuffle setting. A job that goes on
+    for longer than one run passes a count (``STATE_PARTITIONS`` suits a cluster), since the
+    cores it starts with say little about those it will have. Without one, the count is
+    twice the cores, which suits a run that ends with its input. The session's settings are
+    restored once the query has started; a restarted query keeps those in its checkpoint.
     """
     partitions = state_partitions or 2 * spark.sparkContext.defaultParallelism
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    settings = {"spark.sql.shuffle.partitions": str(partitions), STATE_STORE: DEFAULT_CONF[STATE_STORE]}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return start()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def drain(query: StreamingQuery) -> None:
