@@ -40,7 +40,6 @@ from pyspark.sql.streaming import StreamingQuery
 from bursa.operators.latest import latest_per_key
 from bursa.streaming.runner import write_each_batch
 
-INITIAL_VERSION = -1
 PART = "_part"
 
 # One commit row per version: the partitions it rewrote and the folder holding them.
