@@ -152,10 +152,10 @@ def close_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """(_row, doc_id, fingerprint, component_id) for every row of ``docs`` (doc_id, text).
+    """(_row, doc_id, fingerprint, component_id, _group) for every row of ``docs`` (doc_id, text).
 
     ``component_id`` is the smallest doc_id that can be reached over fingerprints that differ in at most
-    ``max_bits`` bits. Texts without words, null ones included, share fingerprint zero and are linked.
+    ``max_bits`` bits. Groups can share it where ids are missing or reused; ``_group`` tells them apart. Texts without words, null ones included, share fingerprint zero and are linked.
     Repeated rows are one group. An empty table gives an empty result.
     """
     rows = stored(numbered(docs.select("doc_id", "text")).select(ROW, "doc_id", fingerprint_column("text", shingle_words).alias("print")))
@@ -163,19 +163,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     roots = component_roots(close_prints(firsts, max_bits))
     grouped = firsts.join(roots, firsts["print"] == roots["node"], "left").select("print", "first", F.coalesce("root", "print").alias("root"))
     ids = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = grouped.select("print", "root").join(ids, "root").select("print", "component_id")
+    named = grouped.select("print", "root").join(ids, "root").select("print", "component_id", F.col("root").alias("_group"))
     return rows.join(named, "print").select(
-        ROW, "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
+        ROW, "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "_group"
     )
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row of each near-duplicate group: the one with the smallest doc_id. Columns stay as they are."""
+    """One row of each near-duplicate group: the first with the smallest doc_id. Columns stay as they are."""
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    best = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.min(ROW).alias(ROW))
+    best = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("_group").agg(F.min(ROW).alias(ROW))
     return numbered(docs).join(best.select(ROW), ROW, "left_semi").select(without(docs, [ROW]))
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash over four-word shingles and its near-duplicate group at four bits or fewer."""
-    return near_duplicate_groups(read_table(spark, tables_dir, "documents")).drop(ROW)
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents")).drop(ROW, "_group")

@@ -139,10 +139,19 @@ def test_near_duplicates_equal_all_pairs(docs, empty):
         if (prints[a] ^ prints[b]).bit_count() <= 4 and group[a] != group[b]:
             group = [group[a] if g == group[b] else g for g in group]
     assert (got.component_id == got.groupby(np.array(group)).doc_id.transform("min")).all()
-    assert simhash_dedup.keep_one_per_group(docs).count() == got.component_id.nunique()
+    assert simhash_dedup.keep_one_per_group(docs).count() == len(set(group))
     assert simhash_dedup.near_duplicate_groups(empty).count() == 0
 
 
+def test_groups_with_missing_or_reused_ids_keep_a_row_each(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice(WORDS) for _ in range(50)) for _ in range(9)]
+    rows = [(None if i < 5 else 7, t) for i, t in enumerate(texts)] + [(None, texts[8]), (9, texts[0])]
+    kept = simhash_dedup.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts)
+    assert {r["text"]: r["doc_id"] for r in kept}[texts[0]] == 9
+
+
 def test_close_prints_connect_dense_and_sparse_families(spark):
     rng = random.Random(9)
     centre = rng.getrandbits(64)
