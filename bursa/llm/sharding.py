@@ -1,9 +1,10 @@
 """Sharding by balanced label propagation.
 
-Documents start spread evenly. In each round the members of a group of linked documents move to the
-shard where most of the group lies, as far as that shard has room. Links that stay within a shard only
-grow in number, and a group larger than a shard fills one after another. Unlinked documents then
-fill every shard to its exact quota.
+Documents start with evenly spread labels, one for each shard. In each round a group of linked documents
+takes the label that most of its members have, among the shards with room for the whole group. Groups that
+find their shard filled by others try again. What fits into no shard as a whole, such as a group larger
+than a shard, is spread over the room that is left. Unlinked documents then fill every shard to its
+exact quota.
 """
 
 from __future__ import annotations
@@ -14,47 +15,81 @@ from pyspark.sql import functions as F
 from bursa.llm.corpus import ROW, numbered, read_table, running_total, stored, without
 
 SHARDS = 8
-ROUNDS = 6
-
-
-def _loads(placed: DataFrame, shards: int) -> list[int]:
-    found = dict(map(tuple, placed.groupBy("shard").count().collect()))
-    return [found.get(k, 0) for k in range(shards)]
+#: Groups with more than this part of a shard are placed first, the largest before all others. They are few.
+LARGE_PART = 1000
+#: Up to this number, the remaining groups are placed one by one instead of in rounds.
+FEW_GROUPS = 10_000
 
 
 def _by_shard(values: list[int]) -> Column:
     return F.array(*[F.lit(v).cast("long") for v in values])
 
 
-def propagate(linked: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> DataFrame:
-    """Move the rows of ``linked`` (_row, link, shard) towards their groups' shards within ``quotas``.
+def _settle(groups: list, room: list[int]) -> tuple[list[tuple[str, int]], list[tuple[str, int]]]:
+    """Place ``groups`` (link, size, votes) one by one, largest first, and take their sizes from ``room``.
 
-    A group is known by the counts of its members in each shard, so its size doesn't matter.
+    Gives (link, shard) of those placed and (link, size) of those that no shard has room for.
+    """
+    placed, left = [], []
+    for link, size, votes in sorted(groups, key=lambda g: (-g[1], g[0])):
+        fitting = [k for k, free in enumerate(room) if free >= size]
+        if fitting:
+            shard = max(fitting, key=lambda k: (votes[k], room[k]))
+            room[shard] -= size
+            placed.append((link, shard))
+        else:
+            left.append((link, size))
+    return placed, left
+
+
+def _spread(left: list[tuple[str, int]], room: list[int]) -> list[tuple[str, int, int, int]]:
+    """(link, shard, first, end): which members of the groups ``left`` go where, in as few shards as possible."""
+    parts = []
+    for link, size in left:
+        first = 0
+        while first < size:
+            shard = max(range(len(room)), key=lambda k: room[k])
+            end = min(size, first + room[shard])
+            room[shard] -= end - first
+            parts.append((link, shard, first, end))
+            first = end
+    return parts
+
+
+def propagate(linked: DataFrame, quotas: list[int], few: int = FEW_GROUPS) -> DataFrame:
+    """(_row, shard) for the rows of ``linked`` (_row, link, shard), whose groups come together within ``quotas``.
+
+    Groups that don't fit anywhere are fewer than the shards: together they find room, but none in one shard.
     """
-    shards = len(quotas)
-    for _ in range(rounds):
-        room = [max(0, q - n) for q, n in zip(quotas, _loads(linked, shards))]
-        votes = linked.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
-        rank = F.col("n") * shards + (shards - 1 - F.col("shard"))
-        votes = votes.withColumn("rank", rank).withColumn("room", F.get(_by_shard(room), F.col("shard")))
-        best = F.max(F.when(F.col("room") > 0, F.struct("rank", "shard", "room")))
-        groups = votes.groupBy("link").agg(best.alias("to"), F.collect_list(F.struct("shard", "n", "rank")).alias("_votes"))
-        moving = F.aggregate("_votes", F.lit(0).cast("long"), lambda s, v: s + F.when(v["rank"] < F.col("to.rank"), v["n"]).otherwise(0))
-        groups = groups.where("to is not null").withColumn("_moving", moving).where("_moving > 0")
-        groups = stored(groups.select("link", F.col("to.shard").alias("to"), F.col("to.rank").alias("rank"), F.col("to.room").alias("room"), "_moving", "_votes"))
-        count = groups.count()
-        if not count:
-            break
-        ordered = running_total(groups, count, "_moving", ["link"], "to")
-        weaker = F.transform(F.filter("_votes", lambda v: v["rank"] < F.col("rank")), lambda v: v["shard"])
-        moves = ordered.select("link", "to", weaker.alias("_from"), ((F.col("room") - F.col("before")) / F.col("_moving")).alias("_share")).where("_share > 0")
-        draw = F.pmod(F.xxhash64(ROW), F.lit(1 << 30)) / float(1 << 30)
-        goes = F.array_contains("_from", F.col("shard")) & (draw < F.col("_share"))
-        linked = stored(linked.join(moves, "link", "left").select(ROW, "link", F.when(goes, F.col("to")).otherwise(F.col("shard")).alias("shard")))
-    return linked
-
-
-def balanced_shards(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+    spark, room = linked.sparkSession, list(quotas)
+    votes = F.array(*[F.count(F.when(F.col("shard") == k, 1)) for k in range(len(quotas))])
+    groups = stored(linked.groupBy("link").agg(F.count(F.lit(1)).alias("size"), votes.alias("votes")))
+    large = F.col("size") > max(quotas) // LARGE_PART
+    placed, left = _settle(groups.where(large).collect(), room)
+    groups, rounds = groups.where(~large), []
+    while (count := groups.count()) > few:
+        fitting = [F.when(F.lit(free) >= F.col("size"), F.struct(F.col("votes")[k].alias("n"), F.lit(k).alias("to"))) for k, free in enumerate(room)]
+        groups = groups.withColumn("to", F.array_max(F.array(*fitting))["to"])
+        left += [tuple(g) for g in groups.where("to is null").select("link", "size").collect()]
+        tried = running_total(groups.where("to is not null"), count, "size", ["link"], "to")
+        tried = stored(tried.withColumn("fits", F.col("before") + F.col("size") <= F.get(_by_shard(room), F.col("to"))))
+        rounds.append(tried.where("fits").select("link", F.col("to").alias("shard")))
+        for shard, taken in tried.where("fits").groupBy("to").agg(F.sum("size")).collect():
+            room[shard] -= taken
+        groups = tried.where("not fits").select("link", "size", "votes")
+    more, rest = _settle(groups.collect(), room)
+    parts = spark.createDataFrame(_spread(sorted(left + rest, key=lambda g: (g[1], g[0])), room), "link string, shard int, first long, end long")
+    few_links = F.broadcast(spark.createDataFrame(placed + more, "link string, shard int"))
+    members = linked.select(ROW, "link")
+    found = members.join(few_links, "link").select(ROW, "shard")
+    for settled in rounds:
+        found = found.union(members.join(settled, "link").select(ROW, "shard"))
+    split = members.join(F.broadcast(parts.select("link").distinct()), "link", "left_semi").withColumn("_one", F.lit(1))
+    split = running_total(split, sum(quotas), "_one", [ROW], "link", "_at").join(F.broadcast(parts), "link")
+    return found.union(split.where("_at >= first and _at < end").select(ROW, "shard"))
+
+
+def balanced_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     """(_row, shard, slot) for every row of ``rows`` (_row, link); equal ``link`` values are linked.
 
     Shard sizes differ by one row at most, and slots count from 0 in each shard without gaps.
@@ -63,10 +98,10 @@ def balanced_shards(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     quotas = [count // shards + (k < count % shards) for k in range(shards)]
     linked_keys = rows.groupBy("link").count().where("count > 1").select("link")
     start = F.pmod(F.xxhash64(ROW, F.lit("start")), F.lit(shards)).cast("int")
-    linked = propagate(stored(rows.join(linked_keys, "link", "left_semi").select(ROW, "link", start.alias("shard"))), quotas, rounds)
-    linked = stored(running_total(linked.withColumn("_one", F.lit(1)), count, "_one", [ROW], "shard", "slot"))
-    kept = linked.where(F.col("slot") < F.get(_by_shard(quotas), F.col("shard"))).select(ROW, "shard", "slot")
-    loads = _loads(kept, shards)
+    linked = propagate(stored(rows.join(linked_keys, "link", "left_semi").select(ROW, "link", start.alias("shard"))), quotas)
+    kept = stored(running_total(linked.withColumn("_one", F.lit(1)), count, "_one", [ROW], "shard", "slot").select(ROW, "shard", "slot"))
+    found = dict(map(tuple, kept.groupBy("shard").count().collect()))
+    loads = [found.get(k, 0) for k in range(shards)]
     rest = rows.join(kept, ROW, "left_anti").select(ROW, F.lit(1).alias("_one"))
     rest = running_total(rest, count, "_one", [ROW], name="_at")
     ends = [sum(q - n for q, n in zip(quotas[: k + 1], loads)) for k in range(shards)]
@@ -84,14 +119,14 @@ def _rows(docs: DataFrame) -> DataFrame:
     return stored(numbered(docs.select("doc_id", "text")).select(ROW, "doc_id", size.alias("size"), F.crc32(body).alias("text_crc32"), link.alias("link")))
 
 
-def assign_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """(_row, doc_id, size, text_crc32, law, shard, slot, grown_shard) for every row of ``docs`` (doc_id, text).
 
-    The law is ``rows``: shards differ by one row at most. Equal texts share a shard unless they are
-    more than it holds. Repeated rows are placed one by one; an empty table gives an empty result.
+    The law is ``rows``: shards differ by one row at most. Equal texts share a shard unless none
+    has room for all of them, larger groups first. Repeated rows are placed one by one; an empty table gives an empty result.
     """
     rows = _rows(docs)
-    return rows.join(balanced_shards(rows.select(ROW, "link"), shards, rounds), ROW).select(
+    return rows.join(balanced_shards(rows.select(ROW, "link"), shards), ROW).select(
         ROW, "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 

@@ -54,6 +54,23 @@ def test_shards_are_even_gapless_and_keep_equal_texts_together(docs, empty):
     assert sharding.sharded_documents(docs, 4).columns == ["doc_id", "text", "source", "size", "shard", "slot"]
 
 
+def test_copies_stay_together_beside_a_group_larger_than_a_shard(spark):
+    texts = ["everywhere"] * 200 + [f"pair {i // 2}" for i in range(240)] + [f"single {i}" for i in range(160)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sharding.sharded_documents(table, 8).toPandas()
+    assert (got.shard.value_counts() == 75).all()
+    assert (got[got.text.str.startswith("pair")].groupby("text").shard.nunique() == 1).all()
+    assert got[got.text == "everywhere"].shard.nunique() < 8
+
+
+def test_groups_settle_in_rounds(spark):
+    links = [("large", i % 3) for i in range(4000)] + [(f"pair {i // 2}", i % 3) for i in range(5000)]
+    linked = spark.createDataFrame([(i, *r) for i, r in enumerate(links)], "_row long, link string, shard int")
+    got = sharding.propagate(linked, [3000] * 3, few=0).join(linked.drop("shard"), "_row").toPandas()
+    assert len(got) == len(links) and (got.shard.value_counts() == 3000).all()
+    assert (got[got.link != "large"].groupby("link").shard.nunique() == 1).all()
+
+
 def test_blocks_go_to_the_highest_quotients(spark):
     targets = [(1, 53.0), (2, 24.0), (3, 23.0), (4, 0.0), (5, 7.5)]
     got = {r["n"]: r["blocks"] for r in mixing.apportion(spark.createDataFrame(targets, "n int, target double"), 7, 5).collect()}
