@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import deque
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 
@@ -37,31 +38,82 @@ BOILERPLATE_MARKS = set(
     " recommended related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 HEADER_MARKS = {"banner", "header", "masthead"}
+#: Words in names such as has-sidebar or comments-open, which tell a state and don't name a part.
+STATE_WORDS = set("closed disabled enabled has no not open with without".split())
 
 IN_BOILERPLATE, IN_ARTICLE, BESIDE_ARTICLE = -10.0, 4.0, -6.0
 PARAGRAPH, SENTENCE_END, LINKED, PER_WORD, MOST_FOR_WORDS, START = 1.0, 0.5, -4.0, 0.1, 2.5, -1.5
 NEXT_BLOCK, SAME_CONTAINER = 0.5, 1.0
 
 
+@dataclass(frozen=True)
+class Tag:
+    """A tag's name and what its class, id and role say: ``named`` if a whole one of them is a boilerplate word."""
+
+    closes: bool = False
+    name: str = ""
+    named: bool = False
+    marked: bool = False
+    header: bool = False
+
+
 @lru_cache(maxsize=20_000)
-def _tag(markup: str) -> tuple[bool, str, bool, bool]:
-    """Whether a tag closes, its name, and whether it opens boilerplate or a page header."""
+def _tag(markup: str) -> Tag:
     found = NAME.match(markup)
     if not found:
-        return False, "", False, False
-    name = found[2].lower()
-    marks = {w for groups in MARKS.findall(markup) for w in re.split(r"[^a-z]+", "".join(groups).lower())} if "=" in markup else set()
-    return bool(found[1]), name, name in BOILERPLATE_TAGS or bool(marks & BOILERPLATE_MARKS), name == "header" or bool(marks & HEADER_MARKS)
+        return Tag()
+    names = {n for groups in MARKS.findall(markup) for n in "".join(groups).lower().split()} if "=" in markup else set()
+    parts = [set(re.split(r"[^a-z]+", n)) for n in names]
+    words = {w for part in parts if not part & STATE_WORDS for w in part}
+    return Tag(bool(found[1]), found[2].lower(), bool(names & BOILERPLATE_MARKS), bool(words & BOILERPLATE_MARKS), bool(words & HEADER_MARKS))
+
+
+@dataclass(frozen=True)
+class Container:
+    """An open element, the number of the one around it, and whether it or one around it is of a kind."""
+
+    tag: Tag
+    outer: int
+    article: bool = False
+    aside: bool = False
+    named: bool = False
+
+
+def boilerplate_containers(containers: list[Container], headings: list[int]) -> list[bool]:
+    """Whether each container is boilerplate or lies in it. ``headings`` has the containers of top headings.
+
+    Class names don't count on the body, on the main element, nor on what holds the article: its main
+    element, its first article outside parts such as comments, or else its first top heading there. On an
+    article, only whole names count.
+    """
+    clear = [not (c.aside or c.named) for c in containers]
+    mains = [n for n, c in enumerate(containers) if c.tag.name == "main" and not c.aside][:1]
+    articles = [n for n, c in enumerate(containers) if c.tag.name == "article" and clear[n]]
+    articles = articles or [n for n in headings if containers[n].article and not containers[n].aside] or [n for n in headings if clear[n]]
+    holders = {0}
+    for number in mains + articles[:1]:
+        while number:
+            holders.add(number)
+            number = containers[number].outer
+    found = [False]
+    for number, c in enumerate(containers[1:], 1):
+        tag, free = c.tag, number in holders or c.tag.name in ("body", "main")
+        marked = not free and (tag.named if tag.name == "article" else tag.marked)
+        header = tag.name == "header" or tag.header and not free
+        found.append(found[c.outer] or tag.name in BOILERPLATE_TAGS or marked or header and not c.article)
+    return found
 
 
 def text_blocks(html: str) -> list[tuple[str, int, float]]:
     """(text, container, score) of each block in page order; a positive score speaks for content."""
-    blocks: list[tuple[str, int, float, bool]] = []
-    path = [("", 0, False, False)]  # name, number, in boilerplate, in the article
+    blocks: list[tuple[str, int, float]] = []
+    containers = [Container(Tag(), 0)]
+    headings: list[int] = []
+    path = [0]
     pieces: list[str] = []
-    containers = at = linked = 0
+    at = linked = 0
     link_from = None
-    paragraph = has_article = False
+    paragraph = False
 
     def close_block() -> None:
         nonlocal linked, link_from
@@ -69,11 +121,9 @@ def text_blocks(html: str) -> list[tuple[str, int, float]]:
         if link_from is not None:
             linked += sum(map(len, pieces[link_from:]))
         if text:
-            _, number, boilerplate, article = path[-1]
             score = START + min(MOST_FOR_WORDS, PER_WORD * (text.count(" ") + 1)) + LINKED * min(1.0, linked / len(text))
             score += PARAGRAPH * paragraph + SENTENCE_END * (text[-1] in ".!?:;\"'”»…")
-            score += IN_BOILERPLATE * boilerplate + IN_ARTICLE * article
-            blocks.append((text, number, score, article))
+            blocks.append((text, path[-1], score))
         pieces.clear()
         linked, link_from = 0, None
 
@@ -84,7 +134,8 @@ def text_blocks(html: str) -> list[tuple[str, int, float]]:
         markup = found[0]
         if found[1] or markup.startswith("<!"):
             continue
-        closes, name, boilerplate, header = _tag(markup)
+        tag = _tag(markup)
+        closes, name = tag.closes, tag.name
         if name == "a":
             if closes and link_from is not None:
                 linked += sum(map(len, pieces[link_from:]))
@@ -95,19 +146,25 @@ def text_blocks(html: str) -> list[tuple[str, int, float]]:
             continue
         close_block()
         paragraph = not closes and (name == "p" or name[0] == "h" and name[1:].isdigit())
+        if name == "h1" and not closes:
+            headings.append(path[-1])
         if name in CONTAINERS:
             if not closes:
-                containers += 1
-                _, _, outer, article = path[-1]
-                article = article or name in ("article", "main")
-                has_article = has_article or article
-                path.append((name, containers, outer or boilerplate or header and not article, article))
+                outer = containers[path[-1]]
+                free = name in ("body", "main")
+                article = outer.article or name in ("article", "main")
+                aside = outer.aside or name in BOILERPLATE_TAGS or name == "header" and not article
+                containers.append(Container(tag, path[-1], article, aside, outer.named or tag.named and not free))
+                path.append(len(containers) - 1)
             else:
-                depth = next((i for i in range(len(path) - 1, 0, -1) if path[i][0] == name), len(path))
+                depth = next((i for i in range(len(path) - 1, 0, -1) if containers[path[i]].tag.name == name), len(path))
                 del path[depth:]
     pieces.append(html[at:])
     close_block()
-    return [(text, number, score + BESIDE_ARTICLE * (has_article and not article)) for text, number, score, article in blocks]
+    boilerplate = boilerplate_containers(containers, headings)
+    has_article = any(c.article and not gone for c, gone in zip(containers, boilerplate))
+    place = [IN_BOILERPLATE * gone + (IN_ARTICLE if c.article else BESIDE_ARTICLE * has_article) for c, gone in zip(containers, boilerplate)]
+    return [(text, number, score + place[number]) for text, number, score in blocks]
 
 
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

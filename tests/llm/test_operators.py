@@ -148,6 +148,23 @@ def test_main_text(spark):
     assert got[1] == ("A title\nOne & two three.\nShort.", 31) and got[2] == got[3] == ("", 0)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='single right-sidebar'><article>{}</article>",
+        "<body class=header-fixed><div class='wrap social'><article class='post comments-open'>{}</article></div>",
+        "<div class='search-page'><main id=share>{}</main></div>",
+        "<div class='page left-sidebar'>{}</div>",
+        "<div class=post>{}</div><div id=comments><article class=comment-body><p>I liked this very much, thank you all.</article></div>",
+    ],
+)
+def test_layout_classes_around_an_article_do_not_hide_it(page):
+    text = "<h1>A long title of some words</h1><p>The river runs along the old stone wall, and then into the sea."
+    beside = "<div class='cookie-notice'><p>We use cookies to please you, and many more.</div>"
+    want = "A long title of some words\nThe river runs along the old stone wall, and then into the sea."
+    assert html_extraction.main_text(page.format(text) + beside) == want
+
+
 def test_near_duplicates_equal_all_pairs(docs, empty):
     got = simhash_dedup.near_duplicate_groups(docs).toPandas()
     prints = [int(p, 16) for p in got.fingerprint]
