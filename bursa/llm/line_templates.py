@@ -15,7 +15,6 @@ from bursa.llm.corpus import ROW, numbered, read_table, stored, without
 #: White space within a line that isn't a single space.
 ODD_SPACE = r"\x20*[\x09\x0B-\x0D][\x20\x09\x0B-\x0D]*|\x20{2,}"
 LEADING_TOKENS = 3
-MIN_TOKENS = 4
 MIN_DOCUMENTS = 10
 #: A token is fixed where at least this share of a leaf's lines have it, so a position has ten at most.
 FIXED_SHARE = 0.1
@@ -29,7 +28,10 @@ RESULT = ["text", "n_lines", "n_dropped"]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(_row, line, form, leaf) of all lines with enough tokens; a form is a line's tokens with masked digits.
+    """(_row, line, form, leaf) of all lines but blank ones; a form is a line's tokens with masked digits.
+
+    Lines of up to three tokens have a leaf for each form. Those of masked digits alone are left out, because
+    different numbers are no recurring line.
 
     Whole texts are masked before they are split, so that every line is masked once.
     """
@@ -37,7 +39,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     lines = docs.select(ROW, F.posexplode(F.split(masked, "\n")).alias("line", "_text")).select(ROW, "line", F.trim("_text").alias("form"))
     tokens = F.length("form") - F.length(F.replace("form", F.lit(" "), F.lit(""))) + 1
     leaf = F.xxhash64(tokens, F.substring_index("form", " ", LEADING_TOKENS))
-    return lines.where(tokens >= MIN_TOKENS).withColumn("leaf", leaf)
+    return lines.where((tokens > LEADING_TOKENS) | F.col("form").rlike("[^# ]")).withColumn("leaf", leaf)
 
 
 def recurring_forms(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -65,8 +67,8 @@ def recurring_forms(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, and ``n_lines`` and ``n_dropped``.
 
-    Every occurrence goes, so copies of whole documents should be removed first. Lines with fewer
-    than four tokens stay. A null text stays null with no lines. Result columns replace input columns of
+    Every occurrence goes, so copies of whole documents should be removed first. Blank lines
+    and lines of up to three numbers stay. A null text stays null with no lines. Result columns replace input columns of
     the same name.
     """
     lines = _lines(numbered(docs.select("text")))

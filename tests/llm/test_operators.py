@@ -246,6 +246,12 @@ def test_recurring_templates_are_dropped(spark, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_short_recurring_lines_are_dropped(spark):
+    texts = [f"All rights reserved.\n\n{i}\nword{chr(97 + i)}\nPage {i}" for i in range(12)]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert {r["text"] for r in got.collect()} == {f"\n{i}\nword{chr(97 + i)}" for i in range(12)}
+
+
 def test_tree_scores(docs, empty):
     got = suffix_tree_lm.score_texts(docs, docs).toPandas()
     split = lambda t: [*re.findall(WHITE, (t or "").lower()), None]
