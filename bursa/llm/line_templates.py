@@ -1,8 +1,9 @@
 """Line deduplication with a log-template tree.
 
 Lines are sorted into leaves by their number of tokens and their first three tokens, with digits
-masked. Within a leaf, tokens that many of its lines share at a position are fixed, and the others are
-fields. Lines whose template occurs in enough documents are dropped from all of them.
+masked. A template's fixed tokens occur in more documents than the values of its fields. So each line is
+tried with its rarer tokens as fields, a few more each time, and lines that then agree are a cluster. Lines
+whose template occurs in enough documents are dropped from all of them, whatever else is in the leaf.
 """
 
 from __future__ import annotations
@@ -16,13 +17,9 @@ from bursa.llm.corpus import ROW, numbered, read_table, stored, without
 ODD_SPACE = r"\x20*[\x09\x0B-\x0D][\x20\x09\x0B-\x0D]*|\x20{2,}"
 LEADING_TOKENS = 3
 MIN_DOCUMENTS = 10
-#: A token is fixed where at least this share of a leaf's lines have it, so a position has ten at most.
-FIXED_SHARE = 0.1
-#: A position whose fixed tokens cover less than this share of the leaf's lines is a field in all of them.
-MIN_COVERED = 0.8
 #: Least share of fixed tokens in a template.
 MIN_FIXED = 0.75
-#: Leaves with recurring lines are broadcast up to this number, and joined by a shuffle beyond it.
+#: Leaves with recurring lines, and frequent tokens, are broadcast up to this number and joined by a shuffle beyond it.
 MAX_BROADCAST_LEAVES = 100_000
 RESULT = ["text", "n_lines", "n_dropped"]
 
@@ -46,21 +43,24 @@ def recurring_forms(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
     """(leaf, form) of the lines whose template occurs in at least ``min_documents`` documents."""
     by_document = stored(lines.select("leaf", "form", ROW).distinct())
     forms = stored(by_document.groupBy("leaf", "form").agg(F.count(F.lit(1)).alias("documents")))
-    totals = forms.groupBy("leaf").agg(F.sum("documents").alias("total"))
-    tokens = forms.select("leaf", "documents", F.posexplode(F.split("form", " ")).alias("at", "token"))
-    tokens = tokens.groupBy("leaf", "at", "token").agg(F.sum("documents").alias("documents")).join(totals, "leaf")
-    fixed = tokens.where(F.col("documents") >= F.greatest(F.lit(2), FIXED_SHARE * F.col("total")))
-    covered = F.sum("documents").over(Window.partitionBy("leaf", "at"))
-    fixed = fixed.withColumn("_covered", covered).where(F.col("_covered") >= MIN_COVERED * F.col("total"))
-    fixed = fixed.groupBy("leaf").agg(F.collect_list(F.concat_ws(" ", F.col("at").cast("string"), "token")).alias("fixed"))
-    is_fixed = lambda token, at: F.array_contains("fixed", F.concat_ws(" ", at.cast("string"), token))
-    template = F.transform(F.split("form", " "), lambda token, at: F.when(is_fixed(token, at), token))
-    general = forms.join(fixed, "leaf").select("leaf", "form", template.alias("template"))
-    general = general.where(F.size(F.filter("template", lambda t: t.isNotNull())) >= MIN_FIXED * F.size("template"))
-    general = general.select("leaf", "form", F.xxhash64(F.to_json(F.struct("template"), {"ignoreNullFields": "false"})).alias("template"))
-    documents = by_document.join(general, ["leaf", "form"]).select("leaf", "template", ROW).distinct()
+    number = F.xxhash64("form").alias("number")  # the form itself would be copied for each of its tokens
+    words = F.split("form", " ")
+    tokens = forms.select("leaf", number, "documents", F.size(words).alias("size"), F.posexplode(words).alias("at", "token"))
+    tokens = tokens.where(F.col("at") >= LEADING_TOKENS - 1)  # all lines of a leaf share the tokens before
+    frequent = tokens.groupBy("leaf", "at", "token").agg(F.sum("documents").alias("seen"))
+    frequent = stored(frequent.where(F.col("seen") >= min_documents))
+    small = frequent.count() <= MAX_BROADCAST_LEAVES
+    known = tokens.join(F.broadcast(frequent) if small else frequent, ["leaf", "at", "token"])
+    known = known.select("leaf", "number", "size", "seen", F.xxhash64("at", "token").alias("token"))
+    as_frequent = Window.partitionBy("leaf", "number").orderBy(F.desc("seen")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    fixed, template = F.count(F.lit(1)).over(as_frequent), F.sum(F.col("token").bitwiseAND(F.lit((1 << 40) - 1))).over(as_frequent)
+    general = known.select("leaf", "number", "size", fixed.alias("fixed"), template.alias("template"))
+    general = general.where(F.col("fixed") + LEADING_TOKENS - 1 >= MIN_FIXED * F.col("size"))
+    general = stored(general.select("leaf", "number", "template").distinct())
+    documents = by_document.select("leaf", number, ROW).join(general, ["leaf", "number"]).select("leaf", "template", ROW).distinct()
     common = documents.groupBy("leaf", "template").count().where(F.col("count") >= min_documents)
-    varied = general.join(common, ["leaf", "template"], "left_semi").select("leaf", "form")
+    recurring = general.join(common, ["leaf", "template"], "left_semi").select("leaf", "number")
+    varied = forms.select("leaf", "form", number).join(recurring, ["leaf", "number"], "left_semi").select("leaf", "form")
     return varied.union(forms.where(F.col("documents") >= min_documents).select("leaf", "form")).distinct()
 
 

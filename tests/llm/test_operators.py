@@ -246,6 +246,16 @@ def test_recurring_templates_are_dropped(spark, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_templates_are_found_among_other_lines_of_their_leaf(spark):
+    rng = random.Random(8)
+    made = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    lines = [f"If you have questions about {made()} contact the support team" for _ in range(60)]
+    prose = [" ".join(["If you have", *(made() for _ in range(7))]) for _ in range(600)]
+    table = spark.createDataFrame(list(enumerate(lines + prose)), "doc_id int, text string")
+    got = line_templates.drop_recurring_lines(table).toPandas().set_index("doc_id").n_dropped
+    assert (got[got.index < 60] == 1).all() and (got[got.index >= 60] == 0).all()
+
+
 def test_short_recurring_lines_are_dropped(spark):
     texts = [f"All rights reserved.\n\n{i}\nword{chr(97 + i)}\nPage {i}" for i in range(12)]
     got = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
