@@ -50,3 +50,24 @@ def latest_of(order: Sequence[Column], payload: Sequence[str]) -> Column:
     """
     fields = [o.alias(f"_o{i}") for i, o in enumerate(order)] + [F.col(f"`{c}`") for c in payload]
     return F.max(F.struct(*fields))
+
+
+def bar_ticker_and_day(key: str = "STOCKID") -> tuple[Column, Column]:
+    """The two parts of a bar's key, ``TICKER_DAY``, split at its last underscore.
+
+    The key keeps the plain ticker and day where a record's own may be null or written otherwise.
+    """
+    day = F.substring_index(key, "_", -1)
+    return F.substr(key, F.lit(1), F.length(key) - F.length(day) - 1), day
+
+
+def is_real_day(text: str | Column) -> Column:
+    """True where the first ten characters are a day of the calendar, written ``YYYY-MM-DD``."""
+    day = F.substring(text, 1, 10)
+    return F.coalesce(day.rlike(f"{ISO_DAY_PATTERN}$") & day.try_cast("date").isNotNull(), F.lit(False))
+
+
+def epoch_micros(wall: Column) -> Column:
+    """Microseconds from 1970 to a zone-less time; the session's time zone plays no part."""
+    since = wall - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (since.cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("long")

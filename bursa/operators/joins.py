@@ -90,3 +90,27 @@ def join_with_small_side(
     salts = F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
     keys = [on] if isinstance(on, str) else list(on)
     return big.withColumn("_salt", salt).join(small.withColumn("_salt", salts), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_within(earlier: DataFrame, later: DataFrame, key: str, seconds: int) -> DataFrame:
+    """Pairs of equal ``key`` where ``later`` comes 0 to ``seconds`` after ``earlier``, bounds included.
+
+    Both sides have a ``key`` and a TIMESTAMP ``_time``; other columns must have different names. Works on
+    tables and on streams. Where both streams have a watermark on ``_time``, a record leaves the join state
+    once the watermark shows that no partner can still come.
+
+    Time is cut into buckets of that length. An earlier record stands in its own bucket and the next one,
+    so only neighbours in time meet, and a busy key spreads over as many tasks as it has buckets.
+    """
+    bucket = F.floor(F.unix_micros("_time") / F.lit(seconds * 1_000_000)).cast("long")
+    first = earlier.select(
+        F.col(key).alias("_earlier_key"),
+        F.col("_time").alias("_earlier_time"),
+        *[F.col(c) for c in earlier.columns if c not in (key, "_time")],
+        F.explode(F.array(bucket, bucket + 1)).alias("_earlier_bucket"),
+    )
+    second = later.withColumn("_bucket", bucket)
+    near = (F.col("_time") >= F.col("_earlier_time")) & (F.col("_time") <= F.col("_earlier_time") + F.expr(f"interval {seconds} seconds"))
+    return second.join(first, (F.col(key) == F.col("_earlier_key")) & (F.col("_bucket") == F.col("_earlier_bucket")) & near).drop(
+        "_earlier_key", "_earlier_bucket", "_bucket"
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 import pandas as pd
@@ -10,10 +11,13 @@ import pandas as pd
 TABLES = ["stock_topic", "company_topic", "stock_values", "schema_registry", "stock_docs", "stock_preview"]
 
 
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(tables_dir: str, tables: list[str] = TABLES) -> duckdb.DuckDBPyConnection:
+    """Views of the tables, each a Parquet file or a folder of them."""
     con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    for t in tables:
+        files = f"{tables_dir}/{t}.parquet"
+        files += "/*.parquet" if os.path.isdir(files) else ""
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{files}')")
     return con
 
 

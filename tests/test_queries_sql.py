@@ -2,7 +2,8 @@
 
 import pytest
 
-from bursa.plans import bar_reports, explore, forecast, ingest, monitor, price_model, topic_hygiene
+from bursa.plans import bar_reports, explore, forecast, ingest, monitor, monthly_models, price_model, price_moves
+from bursa.plans import profile_history, ticker_activity, topic_hygiene
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duck
 
@@ -34,6 +35,14 @@ CASES = [
     (bar_reports.bar_version_lateness, bar_reports.VERSION_LATENESS_SQL),
     (forecast.price_model_holdout_error, forecast.HOLDOUT_ERROR_SQL),
     (forecast.next_close_forecast, forecast.NEXT_CLOSE_SQL),
+    (profile_history.bars_with_profile_at_event_time, profile_history.PROFILE_AT_EVENT_TIME_SQL),
+    (profile_history.updates_after_profile_change, profile_history.UPDATES_AFTER_PROFILE_SQL),
+    (ticker_activity.ticker_update_bursts, ticker_activity.UPDATE_BURSTS_SQL),
+    (ticker_activity.ticker_silences, ticker_activity.SILENCES_SQL),
+    (price_moves.updates_outside_previous_band, price_moves.OUTSIDE_BAND_SQL),
+    (price_moves.daily_top_movers, price_moves.TOP_MOVERS_SQL),
+    (monthly_models.score_with_stored_monthly_models, monthly_models.MONTHLY_SCORES_SQL),
+    (monthly_models.tune_price_model_over_time, monthly_models.TUNED_PENALTIES_SQL),
 ]
 
 
