@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import os
-
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` in ``tables_dir``: a ``<name>.parquet`` file or folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def stream_location(path: str) -> tuple[str, dict[str, str]]:
-    """Folder and reader options that stream the files at ``path``.
+def stream_location(path: str) -> str:
+    """What a file stream reads to follow the table at ``path``.
 
-    File stream sources watch a folder. A table stored as a single local file is streamed
-    from its parent folder, restricted to that file name.
+    File stream sources take a folder or a pattern. A pattern that matches only ``path`` serves a table
+    stored as a single file as well as one stored as a folder, in any store that Spark can read.
     """
-    if "://" not in path and os.path.isfile(path):
-        folder, name = os.path.split(os.path.abspath(path))
-        return folder, {"pathGlobFilter": name}
-    return path, {}
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"

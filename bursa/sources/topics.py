@@ -30,11 +30,10 @@ def read_topic(
     ``EVENT_TIME`` is truncated to whole milliseconds, the precision the topic declares.
     """
     if stream:
-        location, extra = stream_location(path)
-        reader = spark.readStream.format(fmt).schema(schema).options(**extra, **options)
+        reader = spark.readStream.format(fmt).schema(schema).options(**options)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        df = reader.load(location)
+        df = reader.load(stream_location(path))
     else:
         df = spark.read.format(fmt).schema(schema).options(**options).load(path)
     df = df.select(*schema.fieldNames())

@@ -11,6 +11,8 @@ from bursa.session import DEFAULT_CONF
 
 STATE_PARTITIONS = 200
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: A join of streams then keeps one store per state partition instead of four.
+JOIN_STATE = "spark.sql.streaming.join.stateFormatVersion"
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
@@ -33,15 +35,18 @@ def start_stateful(spark, start: Callable[[], StreamingQuery], state_partitions:
     restored once the query has started; a restarted query keeps those in its checkpoint.
     """
     partitions = state_partitions or 2 * spark.sparkContext.defaultParallelism
-    settings = {"spark.sql.shuffle.partitions": str(partitions), STATE_STORE: DEFAULT_CONF[STATE_STORE]}
-    before = {key: spark.conf.get(key) for key in settings}
+    settings = {"spark.sql.shuffle.partitions": str(partitions), STATE_STORE: DEFAULT_CONF[STATE_STORE], JOIN_STATE: "3"}
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         return start()
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def drain(query: StreamingQuery) -> None:
