@@ -1,6 +1,7 @@
 """Token ids of a corpus in binary files that training jobs read at any document.
 
-A file holds some documents in ascending order of ``doc_id``: their token ids end to end, and where each
+A file holds some documents in ascending order of ``doc_id``: their token ids end to end (two bytes each where
+all ids of the file are below 65,536, else four), and where each
 document ends and which ``doc_id`` it has as Elias-Fano codes, which take a few bits a document and still give
 any one of them at once. A table beside the files lists those that belong to the corpus, in order.
 
@@ -37,7 +38,7 @@ PARTITION_BYTES = 1 << 26
 KNOWN_WORDS = 1 << 20
 
 _MAGIC = b"TOKENS01"
-_HEAD = struct.Struct("<8sQqQQQ")
+_HEAD = struct.Struct("<8sBQqQQQ")
 LISTED = "part int, piece int, path string, documents long, tokens long"
 
 
@@ -86,19 +87,21 @@ def file_bytes(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> bytes
     known = doc_ids.drop_null().to_numpy().astype(np.int64)
     first = int(known[0]) if len(known) else 0
     ends, keys = encode(np.cumsum(lengths)), encode(known.view(np.uint64) - np.array(first).astype(np.uint64))
-    return _HEAD.pack(_MAGIC, len(ids), first, doc_ids.null_count, len(ends), len(keys)) + ids.astype("<u4").tobytes() + ends + keys
+    width = 2 if ids.max(initial=0) < 1 << 16 else 4
+    head = _HEAD.pack(_MAGIC, width, len(ids), first, doc_ids.null_count, len(ends), len(keys))
+    return head + ids.astype(f"<u{width}").tobytes() + ends + keys
 
 
 class TokenFile:
     """The documents of one file."""
 
     def __init__(self, data: bytes | memoryview):
-        magic, n_ids, self.first, self.without_id, ends, keys = _HEAD.unpack_from(data)
+        magic, width, n_ids, self.first, self.without_id, ends, keys = _HEAD.unpack_from(data)
         if magic != _MAGIC:
             raise ValueError("not a file of token ids")
-        at = _HEAD.size + 4 * n_ids
+        at = _HEAD.size + width * n_ids
         view = memoryview(data)
-        self.ids = np.frombuffer(data, "<u4", n_ids, _HEAD.size)
+        self.ids = np.frombuffer(data, f"<u{width}", n_ids, _HEAD.size)
         self.ends, self.keys = MonotoneNumbers(view[at : at + ends]), MonotoneNumbers(view[at + ends : at + ends + keys])
 
     def __len__(self) -> int:
@@ -177,7 +180,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 file = open_file(path)
                 ends = file.ends.all().astype(np.int64)
                 starts = np.concatenate([[0], ends[:-1]])
-                sums = [zlib.crc32(file.ids[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+                ids = file.ids.astype("<u4")
+                sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
                 columns = [file.doc_ids(), pa.array(starts + base), pa.array(ends - starts), pa.array(sums, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
