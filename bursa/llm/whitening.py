@@ -25,10 +25,11 @@ from bursa.llm.corpus import read_table, stored
 STEPS = 64
 COMPONENTS = 16
 #: Directions beyond the wanted ones, which speed up convergence.
-GUARD = 16
+GUARD = 32
 DEGREE = 10
 TOLERANCE = 1e-13
 BLOCK_VALUES = 1 << 20
+PARTITION_BYTES = 1 << 26
 COORDINATES = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
 
 
@@ -36,18 +37,23 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def stepped_vectors(vectors: DataFrame) -> tuple[DataFrame, int]:
-    """``vec_id`` and the entries of each sound vector in whole steps, and the length of vectors."""
+def stepped_vectors(vectors: DataFrame) -> tuple[DataFrame, int, int]:
+    """``vec_id`` and the entries of each sound vector in whole steps, the length of vectors and their number."""
     entries = F.transform("embedding", lambda e: F.floor(e.cast("double") * STEPS).cast("long"))
     finite = F.forall("embedding", lambda e: e.isNotNull() & ~F.isnan(e) & (F.abs(e) < float("inf")))
     sound = vectors.where(F.col("embedding").isNotNull() & finite)
     lengths = sound.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
-    width = lengths["length"] if lengths else 0
-    return sound.where(F.size("embedding") == width).select("vec_id", entries.alias("entries")), width
+    width, rows = (lengths["length"], lengths["count"]) if lengths else (0, 0)
+    return sound.where(F.size("embedding") == width).select("vec_id", entries.alias("entries")), width, rows
 
 
-def in_blocks(vectors: DataFrame, width: int) -> DataFrame:
-    """Each distinct vector once, many to a row, stored so that every pass reads the same."""
+def in_blocks(vectors: DataFrame, width: int, rows: int) -> DataFrame:
+    """Each distinct vector once, many to a row, stored so that every pass reads the same.
+
+    Many passes follow, so they get no more tasks than their bytes or the cluster's cores call for.
+    """
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, -(-8 * rows * width // PARTITION_BYTES))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = max(1, BLOCK_VALUES // width)
@@ -56,7 +62,7 @@ def in_blocks(vectors: DataFrame, width: int) -> DataFrame:
                 block = _matrix(batch.column(0).slice(start, rows), width)
                 yield pa.RecordBatch.from_arrays([pa.array([block.astype("<i8").tobytes()], pa.binary())], ["block"])
 
-    return stored(vectors.select("entries").distinct().mapInArrow(pack, "block binary"))
+    return stored(vectors.select("entries").distinct().coalesce(tasks).mapInArrow(pack, "block binary"))
 
 
 def _summed(blocks: DataFrame, parts: Callable[[np.ndarray], np.ndarray], width: int, kind: str) -> np.ndarray:
@@ -126,9 +132,9 @@ class Whitening:
         return self.sums / self.n
 
 
-def fit_whitening(vectors: DataFrame, width: int, components: int = COMPONENTS) -> Whitening | None:
-    """Fit on the distinct vectors; None if they don't vary."""
-    blocks = in_blocks(vectors, width)
+def fit_whitening(vectors: DataFrame, width: int, rows: int, components: int = COMPONENTS) -> Whitening | None:
+    """Fit on the distinct ones of ``rows`` vectors; None if they don't vary."""
+    blocks = in_blocks(vectors, width, rows)
     totals = _summed(blocks, lambda x: np.append(x.sum(0), len(x)), width, "long")
     if not len(totals) or totals[-1] < 2:
         return None
@@ -157,8 +163,8 @@ def whitened_coordinates(vectors: DataFrame, components: int = COMPONENTS) -> Da
     ``explained`` is the component's share of all variance, and ``identity_error`` how far the covariance of all
     coordinates is from the identity.
     """
-    stepped, width = stepped_vectors(vectors)
-    fitted = fit_whitening(stepped, width, components) if width else None
+    stepped, width, rows = stepped_vectors(vectors)
+    fitted = fit_whitening(stepped, width, rows, components) if width else None
     if fitted is None:
         return vectors.sparkSession.createDataFrame([], COORDINATES)
 
