@@ -35,6 +35,7 @@ MARK_BITS = 26
 _PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _IN_WORD = ~(_PIECE_ENDS | np.isin(np.arange(256), list(b" \t")))
 _ORDER = np.uint64(0x9E3779B97F4A7C15)
+_KEPT = np.uint64((1 << 64) - (1 << 24))
 
 
 class Words:
@@ -65,8 +66,12 @@ class Words:
 
 
 def extended(prefix: np.ndarray, following: np.ndarray) -> np.ndarray:
-    """Codes of phrases that are one word longer."""
-    return mixed(prefix * _ORDER + following)
+    """Codes of phrases that are one word longer.
+
+    They only sort suffixes into groups and tell which may be frequent; phrases are counted by their words. So 40
+    bits do, and compress better: phrases that share a code share a group.
+    """
+    return np.maximum(mixed(prefix * _ORDER + following) & _KEPT, ~_KEPT)
 
 
 def is_marked(marks: np.ndarray, codes: np.ndarray) -> np.ndarray:
