@@ -8,7 +8,7 @@ that are too rare for any phrase cut suffixes short beforehand.
 
 Everything is counted per language; null counts as ``und``. Null and empty texts have no words. Repeated rows
 count each time. Of other columns none matters. An empty table has no phrases. A task holds one text or about
-two megabytes of texts at a time.
+one megabyte of texts at a time.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from bursa.operators.joins import join_with_small_side
 DEPTH = 5
 MIN_COUNT = 100
 #: Suffixes in a group, about; a task needs some 200 bytes for each.
-GROUP_SUFFIXES = 1 << 20
-TEXT_BYTES = 1 << 21
+GROUP_SUFFIXES = 1 << 18
+TEXT_BYTES = 1 << 20
 MARK_BITS = 26
 
 _PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
