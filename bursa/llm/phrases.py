@@ -35,7 +35,8 @@ MARK_BITS = 26
 _PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _IN_WORD = ~(_PIECE_ENDS | np.isin(np.arange(256), list(b" \t")))
 _ORDER = np.uint64(0x9E3779B97F4A7C15)
-_KEPT = np.uint64((1 << 64) - (1 << 24))
+_CUT = 24
+_KEPT = np.uint64((1 << 64) - (1 << _CUT))
 
 
 class Words:
@@ -189,7 +190,7 @@ def grouped_suffixes(docs: DataFrame, marks, heavy: dict[int, np.ndarray], group
                 if chosen.any():
                     kept = [c[chosen] if i < last else np.zeros(chosen.sum(), np.uint64) for i, c in enumerate(codes)]
                     lengths = [np.full(chosen.sum(), n, np.uint64) for n in (d, last)]
-                    parts.append([*kept, *lengths, prefixes[d][chosen] % np.uint64(groups)])
+                    parts.append([*kept, *lengths, (prefixes[d][chosen] >> np.uint64(_CUT)) % np.uint64(groups)])
             left = is_heavy & (prefixes[d + 1] > 0) if d < DEPTH else left
         *columns, key = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, np.uint64)] * (DEPTH + 3)
         return _packed(columns, key)
