@@ -9,6 +9,8 @@ only after the stream has drained.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,15 +60,15 @@ def collection_to_update(spark: SparkSession, path: str, work_dir: str) -> Keyed
     return table.create(schema=schemas.STOCK_DOCS)
 
 
-def bar_upserts(topic: DataFrame, date_text: str | None) -> DataFrame:
-    """Topic records turned into collection rows with their ordering, null keys rejected.
+def bar_upserts(topic: DataFrame, date_text: str | None, order: Sequence[str] = BAR_ORDER) -> DataFrame:
+    """Topic records turned into collection rows with their ``order`` columns, null keys rejected.
 
     Columns are renamed to lower case and then mapped onto the collection by position, as
     an ``INSERT INTO collection SELECT ...`` does, which is how ``stockid`` becomes ``_id``.
     """
     if date_text is not None:
         topic = filter_date_like(topic, date_text, column="DATE")
-    rows = align_to_target(rename_to_collection(topic, keep=BAR_ORDER), schemas.STOCK_DOCS.fieldNames() + BAR_ORDER)
+    rows = align_to_target(rename_to_collection(topic, keep=order), [*schemas.STOCK_DOCS.fieldNames(), *order])
     return rows.where(F.col("_id").isNotNull())
 
 

@@ -8,11 +8,12 @@ broker instead of a folder of Parquet files changes nothing downstream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bursa import schemas
+from bursa.functions.columns import epoch_micros
 from bursa.operators.joins import COMPANY_JOIN_COLUMNS, STOCK_JOIN_COLUMNS, join_on_ticker
 from bursa.operators.relational import filter_date_equals, filter_date_like
 from bursa.operators.split_write import read_part, write_split
@@ -118,21 +119,21 @@ def upsert_raw_bars(
     registry_path: str,
     table: KeyedTable,
     work_dir: str,
-    date_text: str,
+    date_text: str | None,
     available_now: bool = True,
-    **order: int,
+    **order: Column,
 ) -> None:
     """Drain a stream of raw stock values into ``table``; bad values go to ``<work_dir>/quarantine``.
 
     With ``available_now=False`` it goes on with new values until it is stopped.
-    ``order`` gives constant values for ordering columns that the records lack.
+    ``order`` computes the table's ordering columns that the records lack.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = _decode_batch(batch, registry_path).persist()
         try:
             good = _split_batch(batch, f"{work_dir}/quarantine", batch_id)
-            bars = bar_upserts(good, date_text).withColumns({c: F.lit(v).cast("long") for c, v in order.items()})
+            bars = bar_upserts(good.withColumns(order), date_text, table.order_columns)
             table.merge(bars, batch_id, f"{work_dir}/checkpoint")
         finally:
             batch.unpersist()
@@ -178,10 +179,38 @@ def ingest_two_topics_one_collection(
     drain(table.upsert_stream(bars, checkpoint=f"{work_dir}/decoded/checkpoint"))
 
     values, _ = _inputs(spark, tables_dir, stream=True)
-    upsert_raw_bars(values, table_path(tables_dir, "schema_registry"), table, f"{work_dir}/raw", date_text, **{SOURCE_RANK: 2})
+    upsert_raw_bars(values, table_path(tables_dir, "schema_registry"), table, f"{work_dir}/raw", date_text, **{SOURCE_RANK: F.lit(2).cast("long")})
     return table.read()
 
 
+PUBLISHED = "published"
+
+
+def ingest_two_topics_at_once(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The ingest jobs of the decoded topic and of the raw values, running at the same time on one bar collection.
+
+    The record that was published last wins its bar, whichever job it comes from. Each job has its own checkpoint
+    under ``work_dir`` and goes on from there when started again.
+    """
+    work_dir = work_dir or new_job_folder(spark, "ingest_two_topics_at_once")
+    collection = read_keyed_collection(spark, table_path(tables_dir, "stock_docs"))
+    key, order = schemas.STOCK_DOCS_KEY, [PUBLISHED, SOURCE_RANK, *BAR_ORDER]
+    open_table = lambda: KeyedTable(
+        spark, f"{work_dir}/collection", key, schemas.STOCK_DOCS.fieldNames(), order, key_month_partition(key)
+    ).create(collection)
+    ranked = lambda rank: {PUBLISHED: epoch_micros(F.col("EVENT_TIME")), SOURCE_RANK: F.lit(rank).cast("long")}
+
+    topic = read_stock_topic(spark, table_path(tables_dir, "stock_topic"), stream=True).withColumns(ranked(1))
+    decoded = open_table().upsert_stream(bar_upserts(topic, None, order), checkpoint=f"{work_dir}/decoded/checkpoint")
+    try:
+        values, _ = _inputs(spark, tables_dir, stream=True)
+        upsert_raw_bars(values, table_path(tables_dir, "schema_registry"), open_table(), f"{work_dir}/raw", None, **ranked(2))
+        drain(decoded)
+    finally:
+        decoded.stop()
+    return open_table().read()
+
+
 MONITOR_COLUMNS = ["STOCKID", "DATE", "TICKER", "CLOSE"]
 
 

@@ -3,8 +3,8 @@
 Storage is plain Parquet written in versions, plus two small logs:
 
 * ``data/<version>-<id>/_part=<p>/``: the rows of partition ``p`` as of ``version``;
-* ``_log``: one row per committed version with the partitions it rewrote, the writer and the
-  writer's batch, appended only after its data is written.
+* ``_log/<version>``: the partitions that the version rewrote, the writer and the writer's batch,
+  put there only after its data is written.
 
 A row's partition comes from an integer expression of the key (for bars, the month of the
 day in the key), so a micro-batch of recent bars touches only the partitions of its days.
@@ -17,9 +17,11 @@ reader never sees a half-written version, and a writer never overwrites what it
 
 Every stored row keeps its ordering columns (topic offset and partition) and a merge keeps
 the greatest ordering per key. Every merge builds on the newest committed version and writes
-to a folder of its own, so several jobs can write the table one after another. A batch that
-its writer has already committed is skipped when Structured Streaming replays it. No record
-is lost or applied twice, whatever order or grouping the micro-batches come in.
+to a folder of its own. Several jobs can write the table at the same time: a version's log
+folder can be put in place only once, and a job that comes second merges again with what the
+first one wrote. A batch that its writer has already committed is skipped when Structured
+Streaming replays it. No record is lost or applied twice, whatever order or grouping the
+micro-batches come in.
 
 On a store with a native keyed upsert (MongoDB ``replaceOne`` by ``_id``, a Delta
 ``MERGE``), a deployment writes each reduced batch there instead; the reduction and its
@@ -31,6 +33,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +77,7 @@ def key_month_partition(key: str, buckets: int = 64) -> Column:
 class KeyedTable:
     """A keyed table of ``columns`` (key first) ordered for upserts by ``order_columns``.
 
-    One streaming query writes a table at a time; any number of readers may read it.
+    Each streaming query that writes a table has a ``KeyedTable`` of its own; any number of readers may read it.
     """
 
     def __init__(
@@ -99,11 +102,11 @@ class KeyedTable:
     # ---------------------------------------------------------------- state
     # The committed state is the newest version and, per partition, the folder of the
     # version that last rewrote it. It is metadata (one entry per partition), kept on the
-    # driver after the first load and advanced by every commit.
+    # driver as long as no other job commits, and advanced by every commit.
 
     def _read_log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log")
+            return self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{self.root}/_log")
         except AnalysisException:
             return None
 
@@ -121,10 +124,37 @@ class KeyedTable:
         return latest, {int(r["part"]): f"{r['folder']}/{PART}={r['part']}" for r in per_part}
 
     def _state(self) -> tuple[int | None, dict[int, str]]:
-        if getattr(self, "_cached", None) is None:
+        cached = getattr(self, "_cached", None)
+        if cached is None or self._is_taken(0 if cached[0] is None else cached[0] + 1):
             self._cached = self._load()
         return self._cached
 
+    def _log_files(self):
+        """The store that holds the log, and a function that makes paths for it."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        conf = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return hadoop.FileContext.getFileContext(hadoop.Path(self.root).getFileSystem(conf).getUri(), conf), hadoop.Path
+
+    def _is_taken(self, version: int) -> bool:
+        store, path = self._log_files()
+        return store.util().exists(path(f"{self.root}/_log/{version}"))
+
+    def _commit(self, entry: DataFrame, version: int) -> bool:
+        """Put the log entry of ``version`` in place, unless another job was first."""
+        staged = f"{self.root}/_staged/{uuid.uuid4().hex}"
+        entry.coalesce(1).write.parquet(staged)
+        store, path = self._log_files()
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        store.mkdir(path(f"{self.root}/_log"), hadoop.permission.FsPermission.getDirDefault(), True)
+        try:
+            # A rename without options fails where the target exists.
+            store.rename(path(staged), path(f"{self.root}/_log/{version}"), self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0))
+        except Py4JJavaError:
+            if not self._is_taken(version):
+                raise
+            return False
+        return True
+
     def _is_committed(self, writer: str, batch: int) -> bool:
         """Whether ``writer`` has committed ``batch``; its batches come in order, so only the last counts."""
         last = getattr(self, "_last_batches", {}).get(writer)
@@ -139,13 +169,13 @@ class KeyedTable:
         return self._state()[0]
 
     # --------------------------------------------------------------- write
-    def _write_version(self, rows: DataFrame, parts: list[int] | None, writer: str, batch: int) -> None:
-        """Write ``rows`` as the next version and commit.
+    def _write_version(self, rows: DataFrame, parts: list[int] | None, writer: str, batch: int, base: tuple) -> bool:
+        """Write ``rows`` as the version after ``base`` and commit; False if another job has taken that version.
 
         ``parts`` are the partitions they hold; None looks them up in what was written, which
         spares a scan of the rows' source.
         """
-        latest, base = self._state()
+        latest, paths = base
         version = 0 if latest is None else latest + 1
         folder = f"{self.root}/data/{version}-{uuid.uuid4().hex[:12]}"
         if parts is None or parts:
@@ -156,9 +186,11 @@ class KeyedTable:
             written = T.StructType([*self._schema().fields, T.StructField(PART, T.LongType())])
             parts = self._parts_of(self.spark.read.schema(written).parquet(folder))
         entry = self.spark.createDataFrame([(version, parts, folder, writer, batch)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
-        self._cached = (version, {**base, **{p: f"{folder}/{PART}={p}" for p in parts}})
+        if not self._commit(entry, version):
+            return False
+        self._cached = (version, {**paths, **{p: f"{folder}/{PART}={p}" for p in parts}})
         self._last_batches = {**getattr(self, "_last_batches", {}), writer: batch}
+        return True
 
     @staticmethod
     def _parts_of(rows: DataFrame) -> list[int]:
@@ -225,30 +257,34 @@ class KeyedTable:
         """Apply ``updates`` (key, columns and ordering columns) unless ``writer`` has committed ``batch_id``."""
         if self._is_committed(writer, batch_id):
             return
-        previous, paths = self._state()
-        seed = getattr(self, "_seed", None)
-        if previous is None and seed is None:
-            raise RuntimeError(f"keyed table at {self.root} was not created")
         payload = self.columns + self.order_columns
         batch = latest_per_key(updates.select(*[F.col(f"`{c}`") for c in payload]), self.key, self._order(), payload)
         batch = self._stored(batch).persist()
         try:
-            if previous is None:
-                # First version: the seed and the batch, merged and written in one pass.
-                merged = latest_per_key(seed.unionByName(batch), self.key, self._order(), payload + [PART])
-                self._write_version(merged, None, writer, batch_id)
-                return
-            parts = self._parts_of(batch)
-            # Later versions: only the partitions the batch touches are read, merged and
-            # rewritten. The partition is a function of the key, so keys never move.
-            merged = batch
-            if parts:
-                base = self._stored(self._read_parts(paths, parts).select(*[F.col(f"`{c}`") for c in payload]))
-                merged = latest_per_key(base.unionByName(batch), self.key, self._order(), payload + [PART])
-            self._write_version(merged, parts, writer, batch_id)
+            while not self._merge_into(self._state(), batch, payload, batch_id, writer):
+                pass
         finally:
             batch.unpersist()
 
+    def _merge_into(self, base: tuple, batch: DataFrame, payload: list[str], batch_id: int, writer: str) -> bool:
+        """Merge ``batch`` with the version ``base``; False if another job has committed meanwhile."""
+        previous, paths = base
+        seed = getattr(self, "_seed", None)
+        if previous is None:
+            if seed is None:
+                raise RuntimeError(f"keyed table at {self.root} was not created")
+            # First version: the seed and the batch, merged and written in one pass.
+            merged = latest_per_key(seed.unionByName(batch), self.key, self._order(), payload + [PART])
+            return self._write_version(merged, None, writer, batch_id, base)
+        parts = self._parts_of(batch)
+        # Later versions: only the partitions the batch touches are read, merged and
+        # rewritten. The partition is a function of the key, so keys never move.
+        merged = batch
+        if parts:
+            stored = self._stored(self._read_parts(paths, parts).select(*[F.col(f"`{c}`") for c in payload]))
+            merged = latest_per_key(stored.unionByName(batch), self.key, self._order(), payload + [PART])
+        return self._write_version(merged, parts, writer, batch_id, base)
+
     def upsert_stream(
         self,
         stream: DataFrame,

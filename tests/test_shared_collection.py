@@ -4,8 +4,10 @@ import pytest
 
 from bursa.__main__ import main
 from bursa.operators.joins import join_with_small_side
+from bursa.plans import raw_values
 from bursa.plans.ingest import collection_to_update, read_bar_collection
 from bursa.schemas import STOCK_DOCS, STOCK_TOPIC
+from bursa.streaming.keyed_table import KeyedTable
 from tests.conftest import data_dir
 from tests.test_streams import stock_rows, write_files
 
@@ -70,3 +72,35 @@ def test_join_types_that_return_rows_of_the_small_side_are_refused(spark):
     one = spark.range(1)
     with pytest.raises(ValueError):
         join_with_small_side(one, one, "id", "full")
+
+
+def test_jobs_that_commit_at_the_same_time_keep_each_others_rows(spark, scratch, monkeypatch):
+    schema = spark.createDataFrame([], "k string, v int").schema
+    one, two = (KeyedTable(spark, f"{scratch}/table", "k", ["k", "v"], ["at"]).create(schema=schema) for _ in range(2))
+    rows = lambda *r: spark.createDataFrame(list(r), "k string, v int, at long")
+    before = [one._state()]
+    current = one._state
+    monkeypatch.setattr(one, "_state", lambda: before.pop() if before else current())
+    two.merge(rows(("a", 1, 1), ("b", 1, 5)), 0, "two")
+    one.merge(rows(("b", 2, 4), ("c", 2, 1)), 0, "one")  # starts from the empty table, and again from the other's
+    assert not before
+    two.merge(rows(("c", 3, 2)), 1, "two")
+    one.merge(rows(("a", 9, 9)), 0, "one")  # replayed
+    assert sorted(map(tuple, one.read().collect())) == [("a", 1), ("b", 1), ("c", 3)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_two_ingest_jobs_at_once_keep_the_last_published_bars(spark, folder, scratch):
+    tables = data_dir(folder)
+    fields = ["TICKER", "DATE", "OPEN", "HIGH", "LOW", "CLOSE", "VOLUME"]
+    topic = spark.read.parquet(f"{tables}/stock_topic.parquet").select("STOCKID", "EVENT_TIME", "kafka_offset", "kafka_partition", *fields)
+    raw = raw_values.decode_stock_values(spark, tables).select("STOCKID", "EVENT_TIME", "offset", "partition", *fields)
+    want = {r[0]: ((), tuple(r)[1:]) for r in spark.read.parquet(f"{tables}/stock_docs.parquet").collect()}
+    for source, records in enumerate((topic, raw)):
+        for key, at, offset, partition, *bar in records.collect():
+            place = (at, source, offset, partition)
+            if key is not None and place >= want.get(key, ((), None))[0]:
+                want[key] = (place, tuple(bar))
+    for _ in range(2):  # the second run resumes and changes nothing
+        got = raw_values.ingest_two_topics_at_once(spark, tables, f"{scratch}/work").collect()
+        assert len(got) == len(want) and {r[0]: tuple(r)[1:] for r in got} == {k: bar for k, (_, bar) in want.items()}
