@@ -1,9 +1,9 @@
 """Token ids of a corpus in binary files that training jobs read at any document.
 
 A file holds some documents in ascending order of ``doc_id``: their token ids end to end (two bytes each where
-all ids of the file are below 65,536, else four), and where each
-document ends and which ``doc_id`` it has as Elias-Fano codes, which take a few bits a document and still give
-any one of them at once. A table beside the files lists those that belong to the corpus, in order.
+all ids of the file are below 65,536, else four), and where each document ends and which ``doc_id`` it has as
+Elias-Fano codes, which take a few bits a document and still give any one of them at once. A table beside the
+files lists those that belong to the corpus, in order.
 
 Null and empty texts have no ids but the end id. Rows without ``doc_id`` come first. Repeated rows and rows
 that share a ``doc_id`` all stay, next to each other. An empty table gives no file. Other columns are ignored.
