@@ -190,7 +190,7 @@ def test_merge_rewrites_only_the_partitions_it_touches(spark, scratch):
         schema,
     )
     table.merge(update, 1, "job")
-    log = {r["version"]: sorted(r["parts"]) for r in spark.read.parquet(f"{scratch}/bars/_log").collect()}
+    log = {r["version"]: sorted(r["parts"]) for r in spark.read.parquet(f"{scratch}/bars/_log/*").collect()}
     assert len(log[0]) == 3  # the first version writes every partition of the seed
     assert log[1] == [202306]  # later versions rewrite only what they touch
     got = {r["_id"]: r["close"] for r in table.read().collect()}
@@ -200,7 +200,7 @@ def test_merge_rewrites_only_the_partitions_it_touches(spark, scratch):
     # A replayed batch is skipped after a restart; another job's first batch builds on what is there.
     again = bar_collection(spark, f"{scratch}/bars").create(docs)
     again.merge(first, 0, "job")
-    assert len(spark.read.parquet(f"{scratch}/bars/_log").collect()) == 2
+    assert len(spark.read.parquet(f"{scratch}/bars/_log/*").collect()) == 2
     other = spark.createDataFrame([("BBBB_2023-06-06", "BBBB", "2023-06-06", 1.0, 1.0, 1.0, 7.0, 5, 1, 0)], schema)
     again.merge(other, 0, "other job")
     got["BBBB_2023-06-06"] = 7.0
