@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bursa.session import shared_folder
+from bursa.session import new_job_folder, shared_folder
 from bursa.sources.tables import table_path
 
 ROW = "_row"
@@ -18,13 +18,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def on_file(df: DataFrame) -> DataFrame:
+    """``df`` itself if it only selects from Parquet files, or else a copy of it in the shared folder."""
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    if plan.nodeName() == "LogicalRelation" and plan.simpleString(1).endswith(" parquet"):
+        return df
+    folder = new_job_folder(df.sparkSession, "rows")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def numbered(df: DataFrame) -> DataFrame:
     """``df`` with a number per row, so that repeated rows and repeated ids stay apart.
 
-    The number follows from the input partition and the position in it: a task that is run
-    again gives the same numbers as long as it reads the same files.
+    The number follows from the row's file and its place there. So it is the same in every scan, whichever
+    columns are read and however Spark cuts the files. To number a table twice alike, pass it through
+    ``on_file`` first. Files are told apart by 63 bits of a hash: among a million files of 100,000 rows,
+    two rows share a number with a chance of about one in a hundred.
     """
-    return df.withColumn(ROW, F.monotonically_increasing_id())
+    df = on_file(df)
+    place = df.metadataColumn("_metadata")
+    return df.withColumn(ROW, F.shiftrightunsigned(F.xxhash64(place["file_path"]), 1) + place["row_index"])
 
 
 def stored(df: DataFrame) -> DataFrame:

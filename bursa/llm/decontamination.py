@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bursa.llm.corpus import ROW, numbered, read_table, stored, without
+from bursa.llm.corpus import ROW, numbered, on_file, read_table, stored, without
 from bursa.llm.text_arrays import Stretches, Texts, slices
 
 WINDOW_WORDS = 10
@@ -168,6 +168,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no window of any item. Columns stay as they are."""
+    docs = on_file(docs)
     dirty = benchmark_hits(docs, items).where("contaminated").select(ROW)
     return numbered(docs).join(dirty, ROW, "left_anti").select(*without(docs, [ROW]))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bursa.llm.corpus import ROW, numbered, read_table, stored, without
+from bursa.llm.corpus import ROW, numbered, on_file, read_table, stored, without
 
 #: White space within a line that isn't a single space.
 ODD_SPACE = r"\x20*[\x09\x0B-\x0D][\x20\x09\x0B-\x0D]*|\x20{2,}"
@@ -71,6 +71,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     and lines of up to three numbers stay. A null text stays null with no lines. Result columns replace input columns of
     the same name.
     """
+    docs = on_file(docs)
     lines = _lines(numbered(docs.select("text")))
     leaves = lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.min(ROW).alias("a"), F.max(ROW).alias("b"))
     leaves = stored(leaves.where((F.col("n") >= min_documents) & (F.col("a") != F.col("b"))).select("leaf"))

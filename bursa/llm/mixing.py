@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bursa.llm.corpus import ROW, numbered, read_table, running_total, stored, without
+from bursa.llm.corpus import ROW, numbered, on_file, read_table, running_total, stored, without
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -111,6 +111,7 @@ def mix_sources(
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: each document as often as it is taken, with a last copy cut after the words taken of it."""
+    docs = on_file(docs)
     taken = mix_sources(docs, **settings).where("taken > 0").select(ROW, F.col("size").alias("_size"), F.col("taken").alias("_taken"))
     copies = numbered(docs).join(taken, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")))))
     left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")

@@ -14,12 +14,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from bursa.llm.corpus import read_table, stored, without
+from bursa.llm.corpus import read_table, without
 from bursa.llm.text_arrays import Stretches, Texts, group_totals, slices
+from bursa.session import new_job_folder
 
 BUCKET_BITS = 16
 KINDS = 3
@@ -128,32 +131,44 @@ def quality_column(text: str, model: QualityModel) -> Column:
     return F.arrow_udf(measures, RESULT)(F.col(text)).alias("_quality")
 
 
+#: A stored vector; type 0 is a sparse one.
+VECTOR_PARTS = pa.struct([("type", pa.int8()), ("size", pa.int32()), ("indices", pa.list_(pa.int32())), ("values", pa.list_(pa.float64()))])
+
+
+def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (text, label, fold), each text's n-gram shares as a sparse vector's parts; a few texts at a time."""
+    for batch in batches:
+        done = 0
+        for some in slices(batch.column("text")):
+            texts = Texts(some)
+            ngrams = hashed_ngrams(texts, texts.stretches().hashes(texts.starts, texts.ends))
+            rows = []
+            for i in range(texts.n):
+                buckets = [b[first[i] : first[i + 1]] for b, first in ngrams]
+                shares = np.concatenate([np.full(len(b), 1 / max(1, len(b))) for b in buckets])
+                used, where = np.unique(np.concatenate(buckets), return_inverse=True)
+                rows.append({"type": 0, "size": 1 << BUCKET_BITS, "indices": used, "values": np.bincount(where, shares, len(used))})
+            rest = batch.slice(done, texts.n)
+            yield pa.RecordBatch.from_arrays([pa.array(rows, VECTOR_PARTS), rest.column("label"), rest.column("fold")], ["features", "label", "fold"])
+            done += texts.n
+
+
 def _training_rows(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """(features, label, fold) of a bounded sample of labelled documents."""
+    """(features, label, fold) of a bounded sample of labelled documents.
+
+    They are written with the parts of a vector and read back as vectors, which takes no second Python step.
+    """
     labels = labels.where("quality is not null and doc_id is not null").select("doc_id", F.col("quality").cast("double").alias("label"))
     share = min(1.0, most / max(1, labels.count()))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20))
     sample = labels.where(draw < math.ceil(share * (1 << 20))).dropDuplicates(["doc_id"])
 
-    def ngrams(batch: pa.Array) -> pa.Array:
-        rows = []
-        for part in slices(batch):
-            texts = Texts(part)
-            kinds = hashed_ngrams(texts, texts.stretches().hashes(texts.starts, texts.ends))
-            for i in range(texts.n):
-                buckets = [b[first[i] : first[i + 1]] for b, first in kinds]
-                shares = np.concatenate([np.full(len(b), 1 / max(1, len(b))) for b in buckets])
-                used, where = np.unique(np.concatenate(buckets), return_inverse=True)
-                rows.append({"buckets": used, "shares": np.bincount(where, shares, len(used))})
-        return pa.array(rows, pa.struct([("buckets", pa.list_(pa.int32())), ("shares", pa.list_(pa.float64()))]))
-
-    features = F.arrow_udf(ngrams, "buckets array<int>, shares array<double>")
-    vector = F.udf(lambda x: Vectors.sparse(1 << BUCKET_BITS, x["buckets"], x["shares"]), VectorUDT())
-    return (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")
-        .select(vector(features("text")).alias("features"), "label", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(5)).alias("fold"))
-    )
+    fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(5)).alias("fold")
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label", fold)
+    folder = new_job_folder(docs.sparkSession, "training")
+    kinds = [T.StructField("label", T.DoubleType()), T.StructField("fold", T.LongType())]
+    texts.mapInArrow(_vectors, T.StructType([T.StructField("features", VectorUDT.sqlType()), *kinds])).write.parquet(folder)
+    return docs.sparkSession.read.schema(T.StructType([T.StructField("features", VectorUDT()), *kinds])).parquet(folder)
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> QualityModel | None:
@@ -161,14 +176,15 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_
 
     ``labels`` has (doc_id, quality): 1 for good, 0 for bad. Rows without a label are left out.
     """
-    rows = stored(_training_rows(docs, labels, max_rows).coalesce(docs.sparkSession.sparkContext.defaultParallelism))
+    rows = _training_rows(docs, labels, max_rows)
     fit, rest = rows.where("fold > 0"), rows.where("fold = 0")
     if any(part.select("label").distinct().count() < 2 for part in (fit, rest)):
         return None
     first = LogisticRegression(regParam=0.01, maxIter=40).fit(fit)
     weights, intercept = first.coefficients.toArray(), float(first.intercept)
-    margin = F.udf(lambda v: Vectors.dense([float(v.dot(weights)) + intercept]), VectorUDT())
-    second = LogisticRegression(regParam=0.001, maxIter=40).fit(rest.select(margin("features").alias("features"), "label"))
+    margin = VectorSlicer(inputCol="rawPrediction", outputCol="margin", indices=[1])
+    second = LogisticRegression(featuresCol="margin", regParam=0.001, maxIter=40)
+    second = second.fit(margin.transform(first.transform(rest)).select("margin", "label"))
     return QualityModel(weights, intercept, float(second.coefficients[0]), float(second.intercept))
 
 

@@ -214,7 +214,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """(_row, doc_id, n_bytes, kept, n_removed, n_spans) for every row of ``docs`` (doc_id, text).
 
     ``kept`` holds the remaining UTF-8 bytes, where a cut may split a character. The first occurrence of
-    a passage stays. Rows with equal doc_id follow their order in the table. A null text has no bytes.
+    a passage stays. Rows with equal doc_id follow an order of files, and in each file their own. A null text has no bytes.
     """
     rows = numbered(docs.select("doc_id", "text"))
     repeated = stored(marker_counts(rows).where("times > 1"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bursa.llm.corpus import ROW, numbered, read_table, stored
+from bursa.llm.corpus import ROW, numbered, on_file, read_table, stored
 
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kinds in the order in which spans with the same start are listed. The last one depends on ownership.
@@ -66,6 +66,7 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     ``random`` kind. ``n_live`` counts spans whose value has fewer than three owners, ``n_examples`` the
     others. A null owner is an owner of its own. A null or empty text has no spans.
     """
+    docs = on_file(docs)
     spans = candidate_spans(docs.select(F.col(owner).alias("owner"), F.col(repository).alias("repository"), "text"))
     spans = stored(spans.withColumn("secret", F.sha2("value", 256)).drop("value"))
     judged = spans.join(ownership(spans).where(F.col("owners") >= EXAMPLE_OWNERS).select("secret", F.lit(True).alias("_example")), "secret", "left")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bursa.llm.corpus import ROW, numbered, read_table, running_total, stored, without
+from bursa.llm.corpus import ROW, numbered, on_file, read_table, running_total, stored, without
 
 SHARDS = 8
 #: Groups with more than this part of a shard are placed first, the largest before all others. They are few.
@@ -57,7 +57,7 @@ def _spread(left: list[tuple[str, int]], room: list[int]) -> list[tuple[str, int
 
 
 def propagate(linked: DataFrame, quotas: list[int], few: int = FEW_GROUPS) -> DataFrame:
-    """(_row, shard) for the rows of ``linked`` (_row, link, shard), whose groups come together within ``quotas``.
+    """(_row, doc_id, shard) for the rows of ``linked`` (_row, doc_id, link, shard), whose groups come together within ``quotas``.
 
     Groups that don't fit anywhere are fewer than the shards: together they find room, but none in one shard.
     """
@@ -80,30 +80,30 @@ def propagate(linked: DataFrame, quotas: list[int], few: int = FEW_GROUPS) -> Da
     more, rest = _settle(groups.collect(), room)
     parts = spark.createDataFrame(_spread(sorted(left + rest, key=lambda g: (g[1], g[0])), room), "link string, shard int, first long, end long")
     few_links = F.broadcast(spark.createDataFrame(placed + more, "link string, shard int"))
-    members = linked.select(ROW, "link")
-    found = members.join(few_links, "link").select(ROW, "shard")
+    members = linked.select(ROW, "doc_id", "link")
+    found = members.join(few_links, "link").select(ROW, "doc_id", "shard")
     for settled in rounds:
-        found = found.union(members.join(settled, "link").select(ROW, "shard"))
+        found = found.union(members.join(settled, "link").select(ROW, "doc_id", "shard"))
     split = members.join(F.broadcast(parts.select("link").distinct()), "link", "left_semi").withColumn("_one", F.lit(1))
-    split = running_total(split, sum(quotas), "_one", [ROW], "link", "_at").join(F.broadcast(parts), "link")
-    return found.union(split.where("_at >= first and _at < end").select(ROW, "shard"))
+    split = running_total(split, sum(quotas), "_one", ["doc_id"], "link", "_at").join(F.broadcast(parts), "link")
+    return found.union(split.where("_at >= first and _at < end").select(ROW, "doc_id", "shard"))
 
 
 def balanced_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """(_row, shard, slot) for every row of ``rows`` (_row, link); equal ``link`` values are linked.
+    """(_row, shard, slot) for every row of ``rows`` (_row, doc_id, link); equal ``link`` values are linked.
 
     Shard sizes differ by one row at most, and slots count from 0 in each shard without gaps.
     """
     count = rows.count()
     quotas = [count // shards + (k < count % shards) for k in range(shards)]
     linked_keys = rows.groupBy("link").count().where("count > 1").select("link")
-    start = F.pmod(F.xxhash64(ROW, F.lit("start")), F.lit(shards)).cast("int")
-    linked = propagate(stored(rows.join(linked_keys, "link", "left_semi").select(ROW, "link", start.alias("shard"))), quotas)
-    kept = stored(running_total(linked.withColumn("_one", F.lit(1)), count, "_one", [ROW], "shard", "slot").select(ROW, "shard", "slot"))
+    start = F.pmod(F.xxhash64("doc_id", F.lit("start")), F.lit(shards)).cast("int")
+    linked = propagate(stored(rows.join(linked_keys, "link", "left_semi").select(ROW, "doc_id", "link", start.alias("shard"))), quotas)
+    kept = stored(running_total(linked.withColumn("_one", F.lit(1)), count, "_one", ["doc_id"], "shard", "slot").select(ROW, "shard", "slot"))
     found = dict(map(tuple, kept.groupBy("shard").count().collect()))
     loads = [found.get(k, 0) for k in range(shards)]
-    rest = rows.join(kept, ROW, "left_anti").select(ROW, F.lit(1).alias("_one"))
-    rest = running_total(rest, count, "_one", [ROW], name="_at")
+    rest = rows.join(kept, ROW, "left_anti").select(ROW, "doc_id", "link", F.lit(1).alias("_one"))
+    rest = running_total(rest, count, "_one", ["doc_id", "link"], name="_at")
     ends = [sum(q - n for q, n in zip(quotas[: k + 1], loads)) for k in range(shards)]
     shard = sum((F.when(F.col("_at") >= end, 1).otherwise(0) for end in ends), F.lit(0)).cast("int")
     starts = _by_shard([n - end for n, end in zip(loads, [0, *ends])])
@@ -126,14 +126,15 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     has room for all of them, larger groups first. Repeated rows are placed one by one; an empty table gives an empty result.
     """
     rows = _rows(docs)
-    return rows.join(balanced_shards(rows.select(ROW, "link"), shards), ROW).select(
+    return rows.join(balanced_shards(rows.select(ROW, "doc_id", "link"), shards), ROW).select(
         ROW, "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
 
 def sharded_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``docs`` with their ``shard`` and ``slot``, which replace columns of the same name."""
-    placed = balanced_shards(_rows(docs).select(ROW, "link"), shards)
+    docs = on_file(docs)
+    placed = balanced_shards(_rows(docs).select(ROW, "doc_id", "link"), shards)
     columns = docs.select(*without(docs, ["shard", "slot", ROW]))
     return numbered(columns).join(placed, ROW).drop(ROW)
 

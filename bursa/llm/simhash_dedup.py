@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from bursa.llm.corpus import ROW, numbered, read_table, stored, without
+from bursa.llm.corpus import ROW, numbered, on_file, read_table, stored, without
 from bursa.llm.graph import component_roots
 
 SHINGLE_WORDS = 4
@@ -171,6 +171,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row of each near-duplicate group: the first with the smallest doc_id. Columns stay as they are."""
+    docs = on_file(docs)
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     best = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("_group").agg(F.min(ROW).alias(ROW))
     return numbered(docs).join(best.select(ROW), ROW, "left_semi").select(without(docs, [ROW]))

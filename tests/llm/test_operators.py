@@ -10,6 +10,7 @@ import pytest
 
 from bursa.llm import decontamination, html_extraction, line_templates, mixing, quality, repeated_passages
 from bursa.llm import secrets, sharding, simhash_dedup, suffix_tree_lm
+from bursa.llm.corpus import numbered, on_file
 from bursa.llm.graph import component_roots
 
 WORDS = ["the", "of", "grün", "Tree", "stone,", "river", "x1", "light.", "über", "and", "cloud", "seven"]
@@ -63,10 +64,30 @@ def test_copies_stay_together_beside_a_group_larger_than_a_shard(spark):
     assert got[got.text == "everywhere"].shard.nunique() < 8
 
 
+def test_row_numbers_do_not_depend_on_how_files_are_cut(spark, tmp_path):
+    texts = [f"line {i}\ntoken = value{i:06}" if i % 3 else None for i in range(300)]
+    table = spark.createDataFrame([(i // 2, t, f"s{i % 5}", i) for i, t in enumerate(texts)], "doc_id long, text string, source string, _metadata int")
+    table.repartition(7).write.parquet(str(tmp_path / "docs"))
+    files = spark.read.parquet(str(tmp_path / "docs"))
+    whole = {r["_metadata"]: r["_row"] for r in numbered(files).collect()}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    found = secrets.scan_secrets(files)
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+        part = {r["_metadata"]: r["_row"] for r in numbered(files.where("_metadata > 100")).collect()}
+        got = found.join(numbered(files.select("text")), "_row").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(set(whole.values())) == 300 and part == {k: v for k, v in whole.items() if k > 100}
+    assert len(got) == 300 and all(r["n_assign"] == (r["text"] is not None) for r in got)
+    shuffled = on_file(table.repartition(5))
+    assert rows_of(numbered(shuffled).select("_row", "text").join(numbered(shuffled.select("text")), ["_row", "text"])) == rows_of(shuffled.select("text"))
+
+
 def test_groups_settle_in_rounds(spark):
     links = [("large", i % 3) for i in range(4000)] + [(f"pair {i // 2}", i % 3) for i in range(5000)]
-    linked = spark.createDataFrame([(i, *r) for i, r in enumerate(links)], "_row long, link string, shard int")
-    got = sharding.propagate(linked, [3000] * 3, few=0).join(linked.drop("shard"), "_row").toPandas()
+    linked = spark.createDataFrame([(i, i, *r) for i, r in enumerate(links)], "_row long, doc_id long, link string, shard int")
+    got = sharding.propagate(linked, [3000] * 3, few=0).join(linked.drop("shard", "doc_id"), "_row").toPandas()
     assert len(got) == len(links) and (got.shard.value_counts() == 3000).all()
     assert (got[got.link != "large"].groupby("link").shard.nunique() == 1).all()
 
