@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from bursa.llm.corpus import read_table, without
 
-#: Comments, elements whose text nobody reads, and tags, in which a quoted value may hold a bracket.
+#: Comments, elements whose text nobody reads, and tags. A value that begins with a quote may hold a bracket; other
+#: quotes in a tag mean nothing. What is left open goes on to the page's end, so no part of a page is searched twice.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|textarea|select|button|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[/!?]?[a-z](?:[^>\"']|\"[^\"]*\"|'[^']*')*>",
+    r"|<(script|style|noscript|template|title|textarea|select|button|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*+>|\Z)"
+    r"|<[/!?]?[a-z](?:[^>\"'=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+|[\"'])*+(?:>|\Z)",
     re.S | re.I,
 )
 NAME = re.compile(r"<(/?)([a-z][a-z0-9-]*)", re.I)
@@ -41,7 +42,7 @@ HEADER_MARKS = {"banner", "header", "masthead"}
 #: Words in names such as has-sidebar or comments-open, which tell a state and don't name a part.
 STATE_WORDS = set("closed disabled enabled has no not open with without".split())
 
-IN_BOILERPLATE, IN_ARTICLE, BESIDE_ARTICLE = -10.0, 4.0, -6.0
+IN_BOILERPLATE, IN_ARTICLE, BESIDE_ARTICLE, NO_ARTICLE = -10.0, 6.0, -6.0, 1.5
 PARAGRAPH, SENTENCE_END, LINKED, PER_WORD, MOST_FOR_WORDS, START = 1.0, 0.5, -4.0, 0.1, 2.5, -1.5
 NEXT_BLOCK, SAME_CONTAINER = 0.5, 1.0
 
@@ -58,6 +59,10 @@ class Tag:
 
 
 @lru_cache(maxsize=20_000)
+def _short_tag(markup: str) -> Tag:
+    return _tag(markup)
+
+
 def _tag(markup: str) -> Tag:
     found = NAME.match(markup)
     if not found:
@@ -134,7 +139,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float]]:
         markup = found[0]
         if found[1] or markup.startswith("<!"):
             continue
-        tag = _tag(markup)
+        tag = _short_tag(markup) if len(markup) < 500 else _tag(markup)
         closes, name = tag.closes, tag.name
         if name == "a":
             if closes and link_from is not None:
@@ -163,7 +168,8 @@ def text_blocks(html: str) -> list[tuple[str, int, float]]:
     close_block()
     boilerplate = boilerplate_containers(containers, headings)
     has_article = any(c.article and not gone for c, gone in zip(containers, boilerplate))
-    place = [IN_BOILERPLATE * gone + (IN_ARTICLE if c.article else BESIDE_ARTICLE * has_article) for c, gone in zip(containers, boilerplate)]
+    elsewhere = BESIDE_ARTICLE if has_article else NO_ARTICLE
+    place = [IN_BOILERPLATE * gone + (IN_ARTICLE if c.article else elsewhere) for c, gone in zip(containers, boilerplate)]
     return [(text, number, score + place[number]) for text, number, score in blocks]
 
 
@@ -243,7 +249,8 @@ def main_text_column(html: str) -> Column:
 def extract_pages(pages: DataFrame, html: str = "html") -> DataFrame:
     """``pages`` with ``text`` and its length ``n_chars`` in place of ``html``.
 
-    Null and empty pages give an empty text. Result columns replace input columns of the same name.
+    Null and empty pages give an empty text, and an empty table an empty result. Repeated rows are read one by
+    one. The time for a page grows with its length. Result columns replace input columns of the same name.
     """
     kept = without(pages, [html, "text", "n_chars"])
     return pages.select(*kept, main_text_column(html).alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -80,7 +81,7 @@ def test_row_numbers_do_not_depend_on_how_files_are_cut(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert len(set(whole.values())) == 300 and part == {k: v for k, v in whole.items() if k > 100}
     assert len(got) == 300 and all(r["n_assign"] == (r["text"] is not None) for r in got)
-    shuffled = on_file(table.repartition(5))
+    shuffled = on_file(table.fillna("none").repartition(5))
     assert rows_of(numbered(shuffled).select("_row", "text").join(numbered(shuffled.select("text")), ["_row", "text"])) == rows_of(shuffled.select("text"))
 
 
@@ -186,6 +187,40 @@ def test_layout_classes_around_an_article_do_not_hide_it(page):
     assert html_extraction.main_text(page.format(text) + beside) == want
 
 
+@pytest.mark.parametrize(
+    "page, want",
+    [
+        ("<body><p>Short.</p><p>Yes</p>", "Short.\nYes"),
+        ("plain words alone", "plain words alone"),
+        ("<p class=a'>The river's edge is wide.</p>", "The river's edge is wide."),
+        ("<article><p>See these:<ul><li><a href=a>One</a><li><a href=b>Two</a><li><a href=c>Three</a></ul></article>", "See these:\nOne\nTwo\nThree"),
+        ("<ul><li><a href=/>Home</a><li><a href=/about>About</a></ul><p>The text is here.</p>", "The text is here."),
+    ],
+)
+def test_short_blocks_and_lists_of_links_stay(page, want):
+    assert html_extraction.main_text(page) == want
+
+
+@pytest.mark.parametrize("opened", ["<a ", "<a b=\"", "<script ", "</script ", "<!--", "<a x='\"", "<"])
+def test_unclosed_markup_is_read_once(opened):
+    before = time.process_time()
+    html_extraction.main_text("<p>Text.</p>" + opened * (1_000_000 // len(opened)))
+    assert time.process_time() - before < 5
+
+
+def test_articles_of_made_up_pages_block_by_block():
+    rng = random.Random(5)
+    words = lambda n: " ".join(rng.choice(["river", "stone", "sea", "old", "wall"]) for _ in range(n))
+    around = ["<nav><a href=/>{}</a></nav>", "<aside><p>{}.</p></aside>", "<div class=ad>{}.</div>", "<form><p>{}</p></form>", "<footer>{}</footer>"]
+    for _ in range(200):
+        blocks = [words(rng.randint(1, 30)) + rng.choice(["", "."]) for _ in range(rng.randint(1, 8))]
+        kinds = [rng.choice(["<p>{}</p>", "<h2>{}</h2>", "<ul><li>{}</li></ul>", "<blockquote>{}</blockquote>"]) for _ in blocks]
+        beside = [rng.choice(around).format(words(rng.randint(1, 30))) for _ in range(4)]
+        article = "".join(kind.format(block) for kind, block in zip(kinds, blocks))
+        page = "".join(beside[:2]) + f"<article>{article}</article>" + "".join(beside[2:])
+        assert html_extraction.main_text(page) == "\n".join(blocks)
+
+
 def test_near_duplicates_equal_all_pairs(docs, empty):
     got = simhash_dedup.near_duplicate_groups(docs).toPandas()
     prints = [int(p, 16) for p in got.fingerprint]
