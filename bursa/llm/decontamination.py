@@ -135,17 +135,22 @@ def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     sizes = [r[0] for r in windows.select(F.least("length", F.lit(SHINGLE_WORDS))).distinct().collect()] or [SHINGLE_WORDS]
     found = passage_column("text", shingle_filter(shingles), sorted(sizes))
     scanned = stored(numbered(docs.select("doc_id", "text")).select(ROW, "doc_id", found).select(ROW, "doc_id", "_found.*"))
-    passages = scanned.select(ROW, F.explode("passages").alias("_p")).select(ROW, F.col("_p.first").alias("first"), F.col("_p.words").alias("text_words"), F.explode("_p.shingles").alias("_s"))
-    places = passages.select(ROW, "first", "text_words", F.col("_s.at").alias("place"), F.col("_s.shingle").alias("shingle"))
+    passages = scanned.select(ROW, F.explode("passages").alias("_p")).select(ROW, "_p.*")
+    places = passages.select(ROW, "first", F.size("words").alias("n"), "shingles").select(ROW, "first", "n", F.explode("shingles").alias("_s"))
+    places = places.select(ROW, "first", "n", F.col("_s.at").alias("place"), F.col("_s.shingle").alias("shingle"))
 
     rarity = places.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"))
     rarest = shingles.join(rarity, "shingle").groupBy("words", "length").agg(F.min(F.struct("times", "shingle", "at")).alias("_r"))
     prefixes = rarest.select("words", "length", F.col("_r.shingle").alias("shingle"), F.col("_r.at").alias("at"))
     start = F.col("place") - F.col("at")
-    inside = (start >= F.col("first")) & (start + F.col("length") <= F.col("first") + F.size("text_words"))
-    same = F.array_join(F.slice("text_words", F.greatest(F.lit(1), start - F.col("first") + 1), F.col("length")), " ") == F.col("words")
-    hits = places.join(prefixes, (places["shingle"] == prefixes["shingle"]) & inside & same)
-    hits = stored(hits.select(ROW, start.alias("start"), (start + F.col("length")).alias("end"), "words").distinct())
+    inside = (start >= F.col("first")) & (start + F.col("length") <= F.col("first") + F.col("n"))
+    likely = places.join(prefixes, (places["shingle"] == prefixes["shingle"]) & inside)
+    likely = likely.select(ROW, "first", F.struct(start.alias("start"), (start + F.col("length")).alias("end"), "words").alias("_w"))
+    likely = likely.groupBy(ROW, "first").agg(F.collect_list("_w").alias("_likely"))
+    # A passage's words come only now and once, however many windows it may hold.
+    same = lambda w: F.array_join(F.slice("words", w["start"] - F.col("first") + 1, w["end"] - w["start"]), " ") == w["words"]
+    hits = likely.join(passages.select(ROW, "first", "words"), [ROW, "first"]).select(ROW, F.explode(F.filter("_likely", same)).alias("_w"))
+    hits = stored(hits.select(ROW, "_w.*").distinct())
 
     by_place = Window.partitionBy(ROW).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(by_place), F.lit(0))))

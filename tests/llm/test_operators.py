@@ -65,6 +65,14 @@ def test_copies_stay_together_beside_a_group_larger_than_a_shard(spark):
     assert got[got.text == "everywhere"].shard.nunique() < 8
 
 
+def test_text_that_is_one_long_item(spark):
+    rng = random.Random(3)
+    text = " ".join(str(rng.randrange(10**6)) for _ in range(100_000))
+    words = len(re.findall("[0-9]+", text))
+    got = decontamination.benchmark_hits(spark.createDataFrame([(1, text)], "doc_id int, text string"), spark.createDataFrame([("a", text)], "item_id string, text string"))
+    assert [(r["n_words"], r["n_hit"], r["n_items"]) for r in got.collect()] == [(words, words, 1)]
+
+
 def test_row_numbers_do_not_depend_on_how_files_are_cut(spark, tmp_path):
     texts = [f"line {i}\ntoken = value{i:06}" if i % 3 else None for i in range(300)]
     table = spark.createDataFrame([(i // 2, t, f"s{i % 5}", i) for i, t in enumerate(texts)], "doc_id long, text string, source string, _metadata int")
