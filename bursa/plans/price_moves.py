@@ -20,7 +20,7 @@ SKETCH_SIZE = 2000
 PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
-def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock records whose key has a ticker and a day."""
     topic = read_stock_topic(spark, table_path(tables_dir, "stock_topic"), stream=False).where(F.col("STOCKID").contains("_"))
     ticker, day = bar_ticker_and_day()
@@ -55,7 +55,7 @@ def monthly_percentiles(sketches: DataFrame) -> DataFrame:
 def monthly_move_percentiles(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """How far each ticker's price moves within a day, as monthly percentiles drawn from stored daily sketches."""
     work_dir = work_dir or new_job_folder(spark, "monthly_move_percentiles")
-    daily_move_sketches(_bars(spark, tables_dir)).write.parquet(f"{work_dir}/daily_moves")
+    daily_move_sketches(keyed_records(spark, tables_dir)).write.parquet(f"{work_dir}/daily_moves")
     return monthly_percentiles(spark.read.parquet(f"{work_dir}/daily_moves"))
 
 
@@ -64,7 +64,7 @@ def updates_outside_previous_band(spark: SparkSession, tables_dir: str) -> DataF
 
     Bands are found among one row per bar, so a record meets a single band and no pairs are made.
     """
-    records = _bars(spark, tables_dir)
+    records = keyed_records(spark, tables_dir)
     bars = latest_per_key(records, "STOCKID", position_order(), ["LOW", "HIGH"])
     ticker, day = bar_ticker_and_day()
     sound = (F.col("LOW") <= F.col("HIGH")) & ~F.isnan("LOW") & ~F.isnan("HIGH")
@@ -95,7 +95,7 @@ def daily_top_movers(spark: SparkSession, tables_dir: str, movers: int = 10) ->
     A filter on a row number lets Spark keep only each task's own ``movers`` rows of a day before it shuffles.
     """
     place = F.row_number().over(Window.partitionBy("day").orderBy(F.abs("change").desc(), "ticker"))
-    ranked = daily_changes(_bars(spark, tables_dir)).withColumn("rank", place).where(F.col("rank") <= movers)
+    ranked = daily_changes(keyed_records(spark, tables_dir)).withColumn("rank", place).where(F.col("rank") <= movers)
     return ranked.select("day", "rank", "ticker", "close", "previous_close", "change")
 
 
@@ -119,7 +119,7 @@ FROM stock_topic s JOIN previous p ON p.STOCKID = s.STOCKID
 WHERE NOT isnan(CLOSE) AND (CLOSE < band_low OR CLOSE > band_high)
 """
 
-_CHANGES = f"""{_LATEST_BARS}, closes AS (
+CHANGES_SQL = f"""{_LATEST_BARS}, closes AS (
   SELECT t AS ticker, day, CLOSE AS close, lag(CLOSE) OVER (PARTITION BY t ORDER BY day) AS previous_close
   FROM latest WHERE CLOSE > 0 AND isfinite(CLOSE)
 ), changes AS (
@@ -127,7 +127,7 @@ _CHANGES = f"""{_LATEST_BARS}, closes AS (
 )"""
 
 TOP_MOVERS_SQL = f"""
-WITH {_CHANGES}
+WITH {CHANGES_SQL}
 SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY abs(change) DESC, ticker) AS INTEGER) AS rank, ticker, close, previous_close, change
 FROM changes QUALIFY rank <= 10
 """

@@ -3,7 +3,7 @@
 import pytest
 
 from bursa.plans import bar_reports, explore, forecast, ingest, monitor, monthly_models, price_model, price_moves
-from bursa.plans import profile_history, ticker_activity, topic_hygiene
+from bursa.plans import profile_history, ticker_activity, ticker_peers, topic_hygiene
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duck
 
@@ -41,6 +41,7 @@ CASES = [
     (ticker_activity.ticker_silences, ticker_activity.SILENCES_SQL),
     (price_moves.updates_outside_previous_band, price_moves.OUTSIDE_BAND_SQL),
     (price_moves.daily_top_movers, price_moves.TOP_MOVERS_SQL),
+    (ticker_peers.ticker_peers, ticker_peers.TICKER_PEERS_SQL),
     (monthly_models.score_with_stored_monthly_models, monthly_models.MONTHLY_SCORES_SQL),
     (monthly_models.tune_price_model_over_time, monthly_models.TUNED_PENALTIES_SQL),
 ]
