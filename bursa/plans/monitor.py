@@ -23,18 +23,21 @@ MONITOR_COLUMNS = ["STOCKID", "DATE", "TICKER", "CLOSE"]
 
 
 # The monitor's query, over the topic named as a view; ``:text`` is the date text sought.
-CLOSES_QUERY = "SELECT STOCKID, `DATE`, TICKER, CLOSE FROM {view} WHERE `DATE` LIKE concat('%', :text, '%')"
+CLOSES_QUERY = "SELECT STOCKID, `DATE`, TICKER, CLOSE FROM {view} WHERE contains(`DATE`, :text)"
 
 
 def closes_matching(topic: DataFrame, date_text: str) -> DataFrame:
     """``STOCKID, DATE, TICKER, CLOSE`` of records whose DATE contains ``date_text``.
 
-    Written as SQL over a view of the topic; the pattern folds to a constant, so Catalyst
-    still turns it into a ``Contains`` filter. Works on streams and tables alike.
+    Written as SQL over a view of the topic, which is only needed until the query is resolved. The filter
+    still reaches the Parquet scan. Works on streams and tables alike.
     """
     view = f"stock_topic_{uuid.uuid4().hex[:12]}"
     topic.createOrReplaceTempView(view)
-    return topic.sparkSession.sql(CLOSES_QUERY.format(view=view), args={"text": date_text})
+    try:
+        return topic.sparkSession.sql(CLOSES_QUERY.format(view=view), args={"text": date_text})
+    finally:
+        topic.sparkSession.catalog.dropTempView(view)
 
 
 def monitor_closes(

@@ -37,6 +37,11 @@ STOCK_DECODED_COLUMNS = ["partition", "offset", "EVENT_TIME"] + schemas.STOCK_PA
 COMPANY_DECODED_COLUMNS = ["partition", "offset", "EVENT_TIME"] + schemas.COMPANY_PAYLOAD.fieldNames()
 
 
+def utc_wall_time(instant: Column) -> Column:
+    """A broker's record time as a zone-less UTC timestamp, whatever the session's time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def read_raw_values(spark: SparkSession, path: str | None, stream: bool, fmt: str = "parquet", **options) -> DataFrame:
     """Raw topic records with the Kafka source's columns.
 
@@ -49,9 +54,8 @@ def read_raw_values(spark: SparkSession, path: str | None, stream: bool, fmt: st
         return read_topic(spark, path, schemas.RAW_VALUES, stream=stream, fmt=fmt, **options)
     reader = spark.readStream if stream else spark.read
     df = reader.format("kafka").options(**options).load()
-    wall = F.to_utc_timestamp(F.col("timestamp"), spark.conf.get("spark.sql.session.timeZone")).cast("timestamp_ntz")
     return df.select(
-        *[wall.alias("timestamp") if c == "timestamp" else F.col(c) for c in schemas.RAW_VALUES.fieldNames()]
+        *[utc_wall_time(F.col("timestamp")).alias("timestamp") if c == "timestamp" else F.col(c) for c in schemas.RAW_VALUES.fieldNames()]
     )
 
 
@@ -261,10 +265,15 @@ def join_raw_bars_companies_on_day(
     )
     joined = join_on_ticker(filter_date_equals(stock, day, column="DATE"), company, salt_buckets=salt_buckets)
     pairs = start_stateful(spark, lambda: write_append(joined, f"{work_dir}/checkpoint", path=f"{work_dir}/pairs"))
-    bad = quarantined_rows(
-        decode_framed(values, registry, [STOCK_TOPIC_NAME, COMPANY_TOPIC_NAME], T.StructType([]))
-    )
-    quarantine = write_append(bad, f"{work_dir}/quarantine_checkpoint", path=f"{work_dir}/quarantine")
-    drain(pairs)
-    drain(quarantine)
+    running = [pairs]
+    try:
+        bad = quarantined_rows(
+            decode_framed(values, registry, [STOCK_TOPIC_NAME, COMPANY_TOPIC_NAME], T.StructType([]))
+        )
+        running.append(write_append(bad, f"{work_dir}/quarantine_checkpoint", path=f"{work_dir}/quarantine"))
+        for query in running:
+            drain(query)
+    finally:
+        for query in running:
+            query.stop()
     return spark.read.parquet(f"{work_dir}/pairs").select(*STOCK_JOIN_COLUMNS, *COMPANY_JOIN_COLUMNS)
