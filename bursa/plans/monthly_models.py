@@ -39,6 +39,15 @@ def stored_months(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], MODEL_SCHEMA)
 
 
+def fitted_models(slots: DataFrame, reg: float) -> DataFrame:
+    """A row of coefficients per month of ``slots``, in one partition so that they make one file.
+
+    Months are fitted in as many tasks as hold their slots; only the finished rows come together.
+    """
+    models = best_slots(slots).withColumn("slope", slope(reg))
+    return models.select("month", "slot", "source", "category", "mean_x", "mean_y", "slope").repartition(1)
+
+
 def store_monthly_models(bars: DataFrame, path: str, reg: float = 0.3) -> None:
     """Fit a model for each month of ``bars`` that has none at ``path`` yet, and store it there.
 
@@ -50,8 +59,7 @@ def store_monthly_models(bars: DataFrame, path: str, reg: float = 0.3) -> None:
     try:
         slots = slot_statistics(monthly_moments(fresh)).persist()
         slots.select("month", "slot", "source", "category").write.mode("append").parquet(f"{path}/layout")
-        models = best_slots(slots).withColumn("slope", slope(reg)).select("month", "slot", "source", "category", "mean_x", "mean_y", "slope")
-        models.coalesce(1).write.mode("append").parquet(f"{path}/models")
+        fitted_models(slots, reg).write.mode("append").parquet(f"{path}/models")
         slots.unpersist()
     finally:
         fresh.unpersist()

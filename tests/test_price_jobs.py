@@ -89,3 +89,12 @@ def test_bands_skip_days_without_one(spark, scratch):
     got = price_moves.updates_outside_previous_band(spark, scratch).toPandas()
     assert_same_rows(got, duck(scratch, ["stock_topic"]).execute(price_moves.OUTSIDE_BAND_SQL).fetchdf())
     assert sorted(zip(got.kafka_offset, got.band_day, got.side)) == [(2, "2024-01-02", "below"), (3, "2024-01-02", "below")]
+
+
+def test_months_are_fitted_in_many_tasks_and_stored_in_one_file(spark):
+    rows = [("2024-01", t, 10.0 + i, 12.0 + i, 9.0, 11.0 + i) for i, t in enumerate("AABBC")]
+    bars = spark.createDataFrame(rows, "month string, ticker string, open double, high double, low double, close double")
+    models = monthly_models.fitted_models(monthly_models.slot_statistics(monthly_models.monthly_moments(bars)), 0.3)
+    plan = models._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange SinglePartition, REPARTITION_BY_NUM" in plan and "Coalesce" not in plan
+    assert models.rdd.getNumPartitions() == 1 and models.count() == 1
