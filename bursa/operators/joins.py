@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +14,45 @@ from bursa.schemas import OFFSET, PARTITION
 
 STOCK_JOIN_COLUMNS = ["STOCKID", "TICKER", "DATE", "OPEN", "HIGH", "LOW", "CLOSE", "VOLUME"]
 COMPANY_JOIN_COLUMNS = ["NAME", "LOGO"]
+#: Records read before they are packed, and the most that one pack holds.
+PACKED_ROWS = 100_000
+PACK_SIZE = 1000
+
+
+def packed_by_ticker(stock: DataFrame, read_rows: int = PACKED_ROWS, most: int = PACK_SIZE) -> DataFrame:
+    """(TICKER, _salt, _records): neighbouring records of equal non-null ``TICKER`` in one row, in their order.
+
+    ``stock`` has TICKER, _salt and the columns that go into ``_records``; a pack has its first record's salt.
+    """
+    columns = [c for c in stock.columns if c not in ("TICKER", "_salt")]
+
+    def packs(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(batches).combine_chunks()
+        codes = table.column("TICKER").combine_chunks().dictionary_encode().indices.to_numpy()
+        order = np.argsort(codes, kind="stable")
+        codes, rows = codes[order], table.take(pa.array(order)).combine_chunks().to_batches()[0]
+        new = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+        place = np.arange(len(codes)) - np.repeat(new, np.diff(np.append(new, len(codes))))
+        first = np.flatnonzero(place % most == 0)
+        records = pa.StructArray.from_arrays([rows.column(c) for c in columns], columns)
+        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(codes)), pa.int32()), records)
+        at = pa.array(first)
+        return pa.RecordBatch.from_arrays([rows.column("TICKER").take(at), rows.column("_salt").take(at), lists], ["TICKER", "_salt", "_records"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            if batch.num_rows:
+                waiting.append(batch)
+            if sum(b.num_rows for b in waiting) >= read_rows:
+                yield packs(waiting)
+                waiting = []
+        if waiting:
+            yield packs(waiting)
+
+    records = T.ArrayType(T.StructType([stock.schema[c] for c in columns]))
+    kinds = T.StructType().add("TICKER", T.StringType()).add("_salt", T.IntegerType()).add("_records", records)
+    return stock.where(F.col("TICKER").isNotNull()).mapInArrow(pack, kinds)
 
 
 def join_on_ticker(
@@ -30,12 +71,13 @@ def join_on_ticker(
     task. Each stock record therefore gets a salt from its topic position, and the company
     side, which is small (one row per profile version), is replicated once per salt; the
     join key becomes (ticker, salt) and a hot ticker spreads over ``salt_buckets`` tasks.
-    The salt is a pure function of the record, so replays and restarts land identically.
+
+    Neighbouring stock records of one ticker cross the join as one row and are taken apart
+    after it, since a join of streams reads and writes its state once or more for every row.
     """
-    salted_stock = stock.select(
-        *[F.col(c) for c in stock_columns],
-        F.pmod(F.xxhash64(F.col(PARTITION), F.col(OFFSET)), F.lit(salt_buckets)).cast("int").alias("_salt"),
-    ).where(F.col("TICKER").isNotNull())
+    salted_stock = packed_by_ticker(
+        stock.select(*stock_columns, F.pmod(F.xxhash64(F.col(PARTITION), F.col(OFFSET)), F.lit(salt_buckets)).cast("int").alias("_salt"))
+    )
     salted_company = company.select(
         F.col("TICKER").alias("_company_ticker"),
         *[F.col(c) for c in company_columns],
@@ -47,7 +89,8 @@ def join_on_ticker(
         & (salted_stock["_salt"] == salted_company["_company_salt"]),
         "inner",
     )
-    return joined.select(*[F.col(c) for c in stock_columns], *[F.col(c) for c in company_columns])
+    each = joined.select("TICKER", F.explode("_records").alias("_record"), *[F.col(c) for c in company_columns])
+    return each.select(*[F.col("TICKER") if c == "TICKER" else F.col(f"_record.{c}") for c in stock_columns], *[F.col(c) for c in company_columns])
 
 
 def estimated_size(df: DataFrame) -> tuple[int, int]:

@@ -9,7 +9,7 @@ import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from bursa.operators.joins import join_on_ticker
+from bursa.operators.joins import join_on_ticker, packed_by_ticker
 from bursa.operators.relational import filter_date_equals, filter_date_like
 from bursa.plans.explore import join_topics
 from bursa.plans.ingest import ingest_bars
@@ -83,6 +83,15 @@ def test_join_on_edge_rows_multiplies_versions(spark):
     assert sorted(out.NAME) == ["Alpha", "Alpha Tbk"]
 
 
+def test_neighbouring_records_of_a_ticker_cross_the_join_as_one_row(spark):
+    rows = [("AB"[i % 2] if i % 7 else None, i % 3, i, None if i % 5 else f"bar {i}") for i in range(40)]
+    stock = spark.createDataFrame(rows, "TICKER string, _salt int, n long, STOCKID string").coalesce(1)
+    packs = packed_by_ticker(stock, most=10).collect()
+    assert sorted((p["TICKER"], len(p["_records"])) for p in packs) == [("A", 7), ("A", 10), ("B", 7), ("B", 10)]
+    got = [(p["TICKER"], r["n"], r["STOCKID"]) for p in packs for r in p["_records"]]
+    assert sorted(got, key=lambda r: r[1]) == [(t, n, s) for t, _, n, s in rows if t]
+
+
 def _ingest(spark, topic_dir, work, docs_dir, pattern="2023-06-2"):
     return ingest_bars(spark, topic_dir, docs_dir, work, pattern, max_files_per_trigger=1).read()
 
