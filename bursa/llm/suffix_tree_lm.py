@@ -1,9 +1,10 @@
 """Scoring texts with a probabilistic suffix tree learned from the corpus.
 
 The model reads lower-cased words joined by single spaces, byte by byte, with a line break as the end.
-Its states are contexts of up to four symbols. A context becomes a state if its next-symbol
-distribution diverges enough from that of the context one symbol shorter. Distributions are smoothed
-with those of the longest shorter state, and every symbol is scored in the longest state that matches.
+Its states are contexts of up to five symbols. A context becomes a state if its next-symbol
+distribution diverges from that of the context one symbol shorter by more than its own counts explain, so
+a larger corpus gives more states. Distributions are smoothed with those of the longest shorter state, and
+every symbol is scored in the longest state that matches.
 The product over a word's symbols is smoothed once more, with the frequency of the whole word, which
 contexts of a few symbols can't know. A word-frequency score of the same texts comes with it.
 """
@@ -23,15 +24,16 @@ from bursa.llm.corpus import ROW, numbered, read_table, stored
 from bursa.llm.text_arrays import Texts, group_totals, mixed, slices
 
 FOLDS = 10
-DEPTH = 4
+DEPTH = 5
 SYMBOL_BITS = 6
-#: A context must save this share of a nat per corpus symbol. All contexts of one length together can't save
-#: more than log(256) nats a symbol, so there are at most log(256) / MIN_GAIN states of each length.
-MIN_GAIN = 2e-5
-PRIOR_WEIGHT = 8.0
+#: Nats that a context must save for each next byte seen in it, as a multiple of the logarithm of its count.
+#: One half is the Bayesian information criterion, with a free parameter for each of these bytes.
+PENALTY = 0.5
+#: Taken off every count of a next byte and given to the shorter state's distribution.
+DISCOUNT = 0.75
 WORD_PRIOR = 0.1
 #: Weight of whole-word frequencies beside the spelling by symbols.
-WORD_WEIGHT = 0.9
+WORD_WEIGHT = 0.5
 #: Words with at least this share of all tokens, so at most its inverse, are sent to every task.
 FREQUENT_SHARE = 2e-6
 SPACE, END = 32, 10
@@ -41,7 +43,7 @@ LOG10_E = math.log10(math.e)
 
 def _symbol_classes() -> np.ndarray:
     """Bytes as context symbols: letters, space, end, comma, full stop, digits, other ASCII, and 32 beyond ASCII."""
-    classes = np.full(256, 31, np.uint32)
+    classes = np.full(256, 31, np.int64)
     classes[97:123] = np.arange(26)
     classes[[SPACE, END, 44, 46]] = [26, 27, 28, 29]
     classes[48:58] = 30
@@ -50,7 +52,12 @@ def _symbol_classes() -> np.ndarray:
 
 
 CLASSES = _symbol_classes()
-CONTEXTS = 1 << (SYMBOL_BITS * DEPTH)
+#: Stands for all next bytes that were not seen in a context.
+UNSEEN = 256
+
+
+def _suffix_bits(depth: int) -> int:
+    return (1 << (SYMBOL_BITS * depth)) - 1
 
 
 def symbol_stream(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -70,15 +77,15 @@ def symbol_stream(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     stream[first[1:] - 1] = END
 
     symbols = np.concatenate([np.full(DEPTH, CLASSES[END]), CLASSES[stream]])
-    contexts = np.zeros(len(stream), np.uint32)
+    contexts = np.zeros(len(stream), np.int64)
     for back in range(DEPTH):
-        contexts |= symbols[DEPTH - 1 - back : len(symbols) - 1 - back] << np.uint32(SYMBOL_BITS * back)
+        contexts |= symbols[DEPTH - 1 - back : len(symbols) - 1 - back] << (SYMBOL_BITS * back)
     lengths = np.diff(first)
     for position in range(DEPTH):  # nothing is read from before a text's start
         at = first[:-1][lengths > position] + position
-        known = np.uint32((1 << (SYMBOL_BITS * position)) - 1)
+        known = _suffix_bits(position)
         padding = sum(int(CLASSES[END]) << (SYMBOL_BITS * b) for b in range(position, DEPTH))
-        contexts[at] = (contexts[at] & known) | np.uint32(padding)
+        contexts[at] = (contexts[at] & known) | padding
     return contexts, stream, edges, first_stretch
 
 
@@ -126,7 +133,7 @@ def corpus_counts(training: DataFrame) -> DataFrame:
                 texts = Texts(part, lower=True)
                 contexts, following, _, _ = symbol_stream(texts)
                 tallies[WORDS].add(word_keys(texts))
-                tallies[GRAMS].add(contexts << np.uint32(8) | following)
+                tallies[GRAMS].add(contexts << 8 | following)
                 if max(len(t.keys) for t in tallies) > 1 << 22:
                     yield from drained()
         yield from drained()
@@ -136,55 +143,84 @@ def corpus_counts(training: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """States by (depth, context), shortest first, and each one's log10 probabilities of the next byte."""
-
-    depths: np.ndarray
-    contexts: np.ndarray
-    log_probabilities: np.ndarray
-
-    def longest_states(self) -> np.ndarray:
-        """For every possible context the number of the longest state that is a suffix of it."""
-        state = np.zeros(CONTEXTS, np.int32)
-        for number, (depth, context) in enumerate(zip(self.depths, self.contexts)):
-            state.reshape(-1, 1 << (SYMBOL_BITS * int(depth)))[:, context] = number
-        return state
+    """For each depth the sorted keys (context, next byte) of its states, and their shares.
 
+    A state's share under ``UNSEEN`` is the part of its distribution that it leaves to the shorter state.
+    """
 
-def learn_tree(grams: DataFrame, min_gain: float = MIN_GAIN) -> SuffixTree:
-    """Keep the contexts that pass the divergence test. ``grams`` has (key, times) of contexts with their next byte."""
+    keys: list[np.ndarray]
+    shares: list[np.ndarray]
+
+    def log_probabilities(self, contexts: np.ndarray, following: np.ndarray) -> np.ndarray:
+        """The log10 probability of each next byte in the longest state that is a suffix of its context.
+
+        Most pairs come up several times in a text, so each is looked up once.
+        """
+        pairs = contexts << 8 | following
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]])) if len(pairs) else order
+        result = np.zeros(len(pairs))
+        result[order] = np.repeat(self._looked_up(pairs[first] >> 8, pairs[first] & 255), np.diff(np.append(first, len(pairs))))
+        return result
+
+    def _looked_up(self, contexts: np.ndarray, following: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(contexts))
+        left = np.arange(len(contexts))
+        for depth in reversed(range(len(self.keys))):
+            keys, shares = self.keys[depth], self.shares[depth]
+            if not len(keys) or not len(left):
+                continue
+            state = (contexts[left] & _suffix_bits(depth)) << 9
+            wanted = state | following[left]
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            seen = keys[at] == wanted
+            found[left[seen]] += shares[at[seen]]
+            left, wanted = left[~seen], state[~seen] | UNSEEN
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            seen = keys[at] == wanted
+            found[left[seen]] += shares[at[seen]]
+        return found
+
+
+def learn_tree(grams: DataFrame, penalty: float = PENALTY) -> SuffixTree:
+    """Keep all contexts that pass the divergence test. ``grams`` has (key, times) of contexts with their next byte.
+
+    The test weighs a context's gain against its own counts alone, whatever the size of the corpus.
+    """
     context, following = F.shiftright("key", 8), F.col("key").bitwiseAND(F.lit(255))
-    depths = F.array(*[F.struct(F.lit(d).alias("depth"), context.bitwiseAND(F.lit((1 << (SYMBOL_BITS * d)) - 1)).alias("context")) for d in range(DEPTH + 1)])
+    depths = F.array(*[F.struct(F.lit(d).alias("depth"), context.bitwiseAND(F.lit(_suffix_bits(d))).alias("context")) for d in range(DEPTH + 1)])
     seen = grams.select(F.explode(depths).alias("_d"), following.alias("byte"), "times").select("_d.*", "byte", "times")
     seen = stored(seen.groupBy("depth", "context", "byte").agg(F.sum("times").alias("times")))
     totals = seen.groupBy("depth", "context").agg(F.sum("times").alias("total"))
     shares = stored(seen.join(totals, ["depth", "context"]).withColumn("share", F.col("times") / F.col("total")))
-    total = shares.where("depth = 0").agg(F.max("total")).first()[0] or 0
     shorter = shares.select((F.col("depth") + 1).alias("depth"), F.col("context").alias("suffix"), "byte", F.col("share").alias("suffix_share"))
-    masks = F.array(*[F.lit((1 << (SYMBOL_BITS * d)) - 1) for d in range(DEPTH)])
+    masks = F.array(*[F.lit(_suffix_bits(d)).cast("long") for d in range(DEPTH)])
     suffix = F.col("context").bitwiseAND(F.element_at(masks, F.col("depth")))
     gains = shares.where("depth > 0").withColumn("suffix", suffix).join(shorter, ["depth", "suffix", "byte"])
-    gains = gains.groupBy("depth", "context").agg(F.sum(F.col("times") * F.log(F.col("share") / F.col("suffix_share"))).alias("gain"))
-    states = gains.where(F.col("gain") >= min_gain * total).select("depth", "context")
+    gain = F.sum(F.col("times") * F.log(F.col("share") / F.col("suffix_share")))
+    states = gains.groupBy("depth", "context").agg(gain.alias("gain"), (F.count(F.lit(1)) * F.log(F.max("total"))).alias("size"))
+    states = states.where(F.col("gain") > penalty * F.col("size")).select("depth", "context")
     kept = shares.join(states, ["depth", "context"], "left_semi").union(shares.where("depth = 0"))
     rows = kept.select("depth", "context", "byte", "times").orderBy("depth", "context", "byte").toArrow()
     depth, context, byte, times = (rows.column(i).to_numpy() for i in range(4))
 
-    names, state = np.unique(depth.astype(np.int64) << 32 | context, return_inverse=True)
-    if not len(names):
-        names, state = np.zeros(1, np.int64), np.zeros(0, np.int64)
-    counts = np.zeros((len(names), 256), np.float32)
-    counts[state, byte] = times
-    number = {int(name): i for i, name in enumerate(names)}
-    counts[0] = (counts[0] + 0.5) / (counts[0].sum() + 128)
-    for i, name in enumerate(names[1:].tolist(), 1):
-        d, c = name >> 32, name & 0xFFFFFFFF
-        parents = (number.get(k << 32 | c & ((1 << (SYMBOL_BITS * k)) - 1)) for k in range(d - 1, -1, -1))
-        parent = next(p for p in parents if p is not None)
-        counts[i] = (counts[i] + PRIOR_WEIGHT * counts[parent]) / (counts[i].sum() + PRIOR_WEIGHT)
-    return SuffixTree((names >> 32).astype(np.int8), (names & 0xFFFFFFFF).astype(np.int32), np.log10(counts))
-
-
-def score_texts(docs: DataFrame, training: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
+    root = np.bincount(byte[depth == 0], times[depth == 0], 256) + 0.5
+    tree = SuffixTree([np.arange(256)], [np.log10(root / root.sum()).astype(np.float32)])
+    for d in range(1, DEPTH + 1):
+        here = depth == d
+        state, place, kinds = np.unique(context[here], return_inverse=True, return_counts=True)
+        total = np.bincount(place, times[here], len(state))
+        rest = DISCOUNT * kinds / total
+        known = (times[here] - DISCOUNT) / total[place] + rest[place] * 10.0 ** tree.log_probabilities(context[here], byte[here])
+        keys = np.concatenate([context[here] << 9 | byte[here], state << 9 | UNSEEN])
+        order = np.argsort(keys)
+        tree.keys.append(keys[order])
+        tree.shares.append(np.log10(np.concatenate([known, rest]))[order].astype(np.float32))
+    return tree
+
+
+def score_texts(docs: DataFrame, training: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """(_row, doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs`` (doc_id, text).
 
     ``training`` holds the texts to learn from. Tokens are lower-cased words and one end for each text;
@@ -203,12 +239,11 @@ def score_texts(docs: DataFrame, training: DataFrame, min_gain: float = MIN_GAIN
     space_share = math.log10((seen + 1) / (tokens + 2))
     spark = docs.sparkSession
     known = spark.sparkContext.broadcast((frequent.column(0).to_numpy(), frequent.column(1).to_numpy()))
-    tree = spark.sparkContext.broadcast(learn_tree(counts.where(F.col("kind") == GRAMS), min_gain))
+    tree = spark.sparkContext.broadcast(learn_tree(counts.where(F.col("kind") == GRAMS), penalty))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, times = known.value
-        states, table = tree.value.longest_states(), tree.value.log_probabilities
         for batch in batches:
             at = 0
             for part in slices(batch.column(2)):
@@ -216,7 +251,7 @@ def score_texts(docs: DataFrame, training: DataFrame, min_gain: float = MIN_GAIN
                 at += len(part)
                 texts_here = Texts(part, lower=True)
                 contexts, following, edges, first = symbol_stream(texts_here)
-                spelled = group_totals(table[states[contexts], following].astype(np.float64), edges)
+                spelled = group_totals(tree.value.log_probabilities(contexts, following), edges)
                 word = word_keys(texts_here)
                 place = np.minimum(np.searchsorted(keys, word), max(0, len(keys) - 1))
                 found = keys[place] == word if len(keys) else np.zeros(len(word), bool)

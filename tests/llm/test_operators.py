@@ -341,9 +341,24 @@ def test_tree_scores(docs, empty):
     assert suffix_tree_lm.score_texts(docs, empty).count() == docs.count()
 
 
+def _states(tree):
+    return [(d, k >> 9) for d, keys in enumerate(tree.keys) for k in (keys[keys & 511 == suffix_tree_lm.UNSEEN] if d else [0])]
+
+
 def test_tree_distributions_add_up(docs):
     tree = suffix_tree_lm.learn_tree(suffix_tree_lm.corpus_counts(docs).where("kind = 1"))
-    assert len(tree.depths) > 10 and np.allclose((10.0**tree.log_probabilities).sum(axis=1), 1, atol=1e-4)
+    contexts = np.array([c for _, c in _states(tree)], np.int64)
+    logs = tree.log_probabilities(np.repeat(contexts, 256), np.tile(np.arange(256), len(contexts))).reshape(-1, 256)
+    assert len(contexts) > 10 and np.allclose((10.0**logs).sum(axis=1), 1, atol=1e-4)
+
+
+def test_tree_keeps_rare_contexts_of_a_large_corpus(spark):
+    # Made up: x is followed by y or z evenly, but always by z after q, in 100 of 200 million places.
+    x, q, y, z = (ord(c) - 97 for c in "xqyz")
+    rows = [(x << 8 | 97 + y, 10**8), (x << 8 | 97 + z, 10**8), ((q << 6 | x) << 8 | 97 + z, 100)]
+    tree = suffix_tree_lm.learn_tree(spark.createDataFrame(rows, "key long, times long"))
+    assert (2, q << 6 | x) in _states(tree)
+    assert tree.log_probabilities(np.array([q << 6 | x]), np.array([97 + z]))[0] > np.log10(0.95)
 
 
 def test_repeated_passages(docs, empty):
