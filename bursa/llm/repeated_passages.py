@@ -3,7 +3,8 @@
 A byte goes if a 100-byte string over it also starts earlier, in a smaller doc_id or further up in the
 same text. Each such window has a marker: the 50-byte gram with the smallest hash in it. Equal windows
 have equal markers, so windows only need comparing with those of the same marker. Markers that
-occur once are left out before any text is sent.
+occur once are left out before any text is sent, and so are the bytes of the marker itself. Texts
+without a repeated passage stay where they are read.
 """
 
 from __future__ import annotations
@@ -20,19 +21,21 @@ from bursa.llm.text_arrays import Texts, slices
 
 WINDOW = 100
 GRAM = 50
-#: Bits of the filter that tells repeated markers. What it lets through by chance is compared all the same.
-FILTER_BITS = 27
+#: Bits in a filter for each value it holds, and the most it has in all, as a power of two (128 megabytes).
+#: What it lets through by chance is compared all the same.
+BITS_PER_VALUE = 8
+MOST_BITS = 30
 #: A marker with more than this share of all occurrences is split over several tasks first.
 HOT_SHARE = 1e-4
 HOT_PARTS = 64
 SPANS = f"{ROW} long, start long, end long"
 
 
-def marked_windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with the same marker: its hash, and the starts of the first and the last window."""
+def marked_windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with the same marker: its hash and start, and the starts of the first and the last window."""
     count = len(texts.data) - GRAM + 1
     if count <= WINDOW - GRAM:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
     at = np.arange(count)
     grams = texts.stretches().hashes(at, at + GRAM)
     least = (grams & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
@@ -51,7 +54,7 @@ def marked_windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     marker = marker[starts]
     first = np.flatnonzero(np.concatenate([[True], marker[1:] != marker[:-1]])) if len(marker) else np.zeros(0, np.int64)
     last = np.append(first[1:], len(marker))[: len(first)] - 1
-    return grams[marker[first]], starts[first], starts[last]
+    return grams[marker[first]], marker[first], starts[first], starts[last]
 
 
 def marker_counts(docs: DataFrame) -> DataFrame:
@@ -67,25 +70,31 @@ def marker_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "marker long, times long").groupBy("marker").agg(F.sum("times").alias("times"))
 
 
-def _filter_place(markers: np.ndarray) -> np.ndarray:
-    return markers & np.uint64((1 << FILTER_BITS) - 1)
-
-
-def marker_filter(markers: DataFrame) -> np.ndarray:
-    """A bit for each possible end of a hash, set if a marker has it: 16 megabytes however many there are.
+def value_filter(values: DataFrame, column: str) -> np.ndarray:
+    """A bit for each possible end of a 64-bit value, set if ``column`` has it. Its size follows the number of values.
 
     Tasks send the eight-byte words that they set, and no word is sent twice.
     """
-    place = F.col("marker").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    bit = F.expr("shiftleft(1L, cast(marker & 63 as int))")
-    words = markers.groupBy(F.shiftright(place, 6).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    found = np.zeros((1 << FILTER_BITS) // 64, np.uint64)
+    size = 1 << min(MOST_BITS, max(6, (BITS_PER_VALUE * values.count()).bit_length()))
+    place = F.col(column).bitwiseAND(F.lit(size - 1))
+    bit = F.expr(f"shiftleft(1L, cast({column} & 63 as int))")
+    words = values.groupBy(F.shiftright(place, 6).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    found = np.zeros(size // 64, np.uint64)
     found[words.column(0).to_numpy()] = words.column(1).to_numpy().view(np.uint64)
     return found
 
 
+def passes(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each value may be one of those that the filter ``bits`` was made from."""
+    place = values & np.uint64(64 * len(bits) - 1)
+    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+
 def marked_slices(docs: DataFrame, bits: np.ndarray) -> DataFrame:
-    """(marker, _row, doc_id, start, slice): the bytes under each run of windows whose marker passes the filter."""
+    """(marker, _row, doc_id, start, gram, slice) for each run of windows whose marker passes the filter.
+
+    ``slice`` holds the bytes under the run without the marker's own, which began ``gram`` bytes into it.
+    """
     known = docs.sparkSession.sparkContext.broadcast(bits)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,14 +103,14 @@ def marked_slices(docs: DataFrame, bits: np.ndarray) -> DataFrame:
             for part in slices(batch.column(2)):
                 here, texts = batch.slice(at, len(part)), Texts(part)
                 at += len(part)
-                markers, first, last = marked_windows(texts)
-                place = _filter_place(markers)
-                there = (known.value[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-                markers, first, last = markers[there], first[there], last[there]
+                found = marked_windows(texts)
+                there = passes(known.value, found[0])
+                markers, gram, first, last = (x[there] for x in found)
                 owner = np.searchsorted(texts.bounds, first, "right") - 1
-                lengths = last - first + WINDOW
+                lengths = last - first + WINDOW - GRAM
                 offsets = np.concatenate([[0], np.cumsum(lengths)])
                 source = np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], lengths)
+                source += GRAM * (source >= np.repeat(gram, lengths))
                 buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(texts.data[source])]
                 rows = pa.array(owner)
                 yield pa.RecordBatch.from_arrays(
@@ -110,23 +119,30 @@ def marked_slices(docs: DataFrame, bits: np.ndarray) -> DataFrame:
                         here.column(0).take(rows),
                         here.column(1).take(rows),
                         pa.array(first - texts.bounds[owner]),
+                        pa.array((gram - first).astype(np.int32)),
                         pa.Array.from_buffers(pa.binary(), len(markers), buffers),
                     ],
-                    ["marker", ROW, "doc_id", "start", "slice"],
+                    ["marker", ROW, "doc_id", "start", "gram", "slice"],
                 )
 
-    kinds = f"marker long, {ROW} long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, slice binary"
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    kinds = f"marker long, {ROW} long, doc_id {id_type}, start long, gram int, slice binary"
     return docs.select(ROW, "doc_id", "text").mapInArrow(cut, kinds)
 
 
-def _later_windows(group: np.ndarray, slices_: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For whole groups in corpus order: each window's slice, and whether an earlier slice of its group has it."""
+def _later_windows(group: np.ndarray, gram: np.ndarray, slices_: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For whole groups in corpus order: each window's slice, and whether an earlier slice of its group has it.
+
+    Windows of a group are equal if the marker stands at the same place in them and the other bytes are equal.
+    """
     texts = Texts(slices_)
-    counts = np.diff(texts.bounds) - WINDOW + 1
+    counts = np.diff(texts.bounds) - (WINDOW - GRAM) + 1
     owner = np.repeat(np.arange(len(counts)), counts)
     begins = np.concatenate([[0], np.cumsum(counts)])
-    at = texts.bounds[owner] + np.arange(len(owner)) - begins[owner]
-    keys = texts.stretches().hashes(at, at + WINDOW) + group[owner].astype(np.uint64) * np.uint64(0xA24BAED4963EE407)
+    within = np.arange(len(owner)) - begins[owner]
+    at = texts.bounds[owner] + within
+    keys = texts.stretches().hashes(at, at + WINDOW - GRAM)
+    keys += (group[owner] * (WINDOW + 1) + gram[owner] - within).astype(np.uint64) * np.uint64(0xA24BAED4963EE407)
     order = np.argsort(keys, kind="stable")
     later = np.zeros(len(keys), bool)
     later[order[1:][keys[order[1:]] == keys[order[:-1]]]] = True
@@ -144,9 +160,9 @@ def repeated_spans(marked: DataFrame, survivors: bool) -> DataFrame:
         waiting: list[pa.RecordBatch] = []
 
         def compared(table: pa.Table) -> pa.RecordBatch:
-            marker, part, row, start = (table.column(c).to_numpy() for c in ("marker", "part", ROW, "start"))
+            marker, part, row, start, gram = (table.column(c).to_numpy() for c in ("marker", "part", ROW, "start", "gram"))
             new = np.concatenate([[False], (marker[1:] != marker[:-1]) | (part[1:] != part[:-1])])
-            owner, later = _later_windows(np.cumsum(new), table.column("slice").combine_chunks())
+            owner, later = _later_windows(np.cumsum(new), gram, table.column("slice").combine_chunks())
             where = np.arange(len(owner)) - np.searchsorted(owner, owner) + start[owner]
             same = owner[1:] == owner[:-1]
             begins = np.flatnonzero(later & ~np.concatenate([[False], later[:-1] & same]))
@@ -163,9 +179,9 @@ def repeated_spans(marked: DataFrame, survivors: bool) -> DataFrame:
                     pa.array(np.concatenate([found[0], row[kept]])),
                     pa.array(np.concatenate([found[1], start[kept]])),
                     pa.concat_arrays([pa.array(found[2]), pa.nulls(m, pa.int64())]),
-                    *(pa.concat_arrays([pa.nulls(n, column(c).type), column(c)]) for c in ("marker", "doc_id", "slice")),
+                    *(pa.concat_arrays([pa.nulls(n, column(c).type), column(c)]) for c in ("marker", "doc_id", "gram", "slice")),
                 ],
-                [ROW, "start", "end", "marker", "doc_id", "slice"],
+                [ROW, "start", "end", "marker", "doc_id", "gram", "slice"],
             )
 
         for batch in batches:
@@ -185,7 +201,7 @@ def repeated_spans(marked: DataFrame, survivors: bool) -> DataFrame:
             yield compared(pa.Table.from_batches(waiting))
 
     id_type = marked.schema["doc_id"].dataType.simpleString()
-    kinds = SPANS + (f", marker long, doc_id {id_type}, slice binary" if survivors else "")
+    kinds = SPANS + (f", marker long, doc_id {id_type}, gram int, slice binary" if survivors else "")
     ordered = marked.repartition("marker", "part").sortWithinPartitions("marker", "part", "doc_id", ROW, "start")
     return ordered.mapInArrow(spans, kinds)
 
@@ -210,6 +226,17 @@ def remove_spans_column(text: str, spans: str) -> Column:
     return F.arrow_udf(removed, kinds)(F.col(text), F.col(spans)).alias("_rest")
 
 
+def parted(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` that may be in ``listed`` (_row), among them all that are, and the others, without a shuffle."""
+    known = rows.sparkSession.sparkContext.broadcast(value_filter(listed, ROW))
+
+    def may_be(numbers: pa.Array) -> pa.Array:
+        return pa.array(passes(known.value, numbers.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    there = F.arrow_udf(may_be, "boolean")(ROW)
+    return rows.where(there), rows.where(~there)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(_row, doc_id, n_bytes, kept, n_removed, n_spans) for every row of ``docs`` (doc_id, text).
 
@@ -221,13 +248,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     total = repeated.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
     hot = repeated.where(F.col("times") > max(1000, HOT_SHARE * total)).select("marker", F.lit(True).alias("hot"))
     part = F.when(F.col("hot"), F.pmod(F.xxhash64(ROW), F.lit(HOT_PARTS))).otherwise(-1).cast("int")
-    marked = marked_slices(rows, marker_filter(repeated)).join(F.broadcast(hot), "marker", "left").withColumn("part", part).drop("hot")
+    marked = marked_slices(rows, value_filter(repeated, "marker"))
+    marked = marked.join(F.broadcast(hot), "marker", "left").withColumn("part", part).drop("hot")
     found = stored(repeated_spans(marked, survivors=True))
     across = repeated_spans(found.where("end is null").withColumn("part", F.lit(-1)), survivors=False)
     spans = found.where("end is not null").select(ROW, "start", "end").union(across)
-    by_row = spans.groupBy(ROW).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+    by_row = stored(spans.groupBy(ROW).agg(F.collect_list(F.struct("start", "end")).alias("_spans")))
+    cut, whole = parted(rows, by_row)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
-    return rows.join(by_row, ROW, "left").select(ROW, "doc_id", size, remove_spans_column("text", "_spans")).select(ROW, "doc_id", "n_bytes", "_rest.*")
+    rest = cut.join(by_row, ROW, "left").select(ROW, "doc_id", size, remove_spans_column("text", "_spans"))
+    kept = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("kept")
+    none = F.lit(0).cast("long")
+    same = whole.select(ROW, "doc_id", size, kept, none.alias("n_removed"), none.alias("n_spans"))
+    return rest.select(ROW, "doc_id", "n_bytes", "_rest.*").union(same)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -374,3 +374,19 @@ def test_repeated_passages(docs, empty):
     got = [(a, b, bytes(c), d, e) for a, b, c, d, e in repeated_passages.remove_repeats(docs).drop("_row").collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert repeated_passages.remove_repeats(empty).count() == 0
+
+
+def test_repeated_passages_send_little_text(spark):
+    rng = random.Random(8)
+    say = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = say(400)
+    texts = [say(900) for _ in range(40)] + [say(300) + passage + say(300) for _ in range(3)]
+    rows = numbered(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    repeated = repeated_passages.marker_counts(rows).where("times > 1")
+    bits = repeated_passages.value_filter(repeated, "marker")
+    assert 8 * repeated.count() <= 64 * len(bits) <= max(64, 16 * repeated.count())
+    sizes = [len(r.slice) for r in repeated_passages.marked_slices(rows, bits).collect()]
+    assert sizes and max(sizes) <= 2 * (repeated_passages.WINDOW - repeated_passages.GRAM)
+    listed = rows.where("doc_id >= 41").select("_row")
+    cut, whole = (sorted(r.doc_id for r in part.collect()) for part in repeated_passages.parted(rows, listed))
+    assert sorted(cut + whole) == list(range(43)) and {41, 42} <= set(cut) and len(whole) > 20
